@@ -1,0 +1,48 @@
+"""Aligned power-of-two blocks of positions.
+
+Any range of positions is a handful of blocks, and any position lies in one block per size. Meeting
+on blocks matches ranges with positions in logarithmic space, where a range join would pair them all.
+A block is a struct of ``level`` and ``index`` and spans the ``2**level`` positions from ``index << level``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def blocks_covering(start: Column, stop: Column, size: int) -> Column:
+    """The disjoint blocks that make up ``[start, stop)``, a range of at most ``size`` positions from 0 up."""
+
+    def ends(level: Column) -> Column:
+        low = -_shift_right(-start, level)
+        high = _shift_right(stop, level)
+        return F.array(
+            F.when((low < high) & (low % 2 == 1), _block(level, low)),
+            F.when((low < high) & (high % 2 == 1), _block(level, high - 1)),
+        )
+
+    return F.array_compact(F.flatten(F.transform(_levels(size), ends)))
+
+
+def blocks_containing(position: Column, size: int) -> Column:
+    """The blocks of at most ``size`` positions, one per level, that hold ``position``."""
+    return F.transform(_levels(size), lambda level: _block(level, _shift_right(position, level)))
+
+
+def positions_in(block: Column) -> Column:
+    """All positions of a block."""
+    first, after = (F.call_function("shiftleft", block["index"] + offset, block["level"]) for offset in (0, 1))
+    return F.sequence(first, after - 1)
+
+
+def _levels(size: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(max(size, 1).bit_length() - 1))
+
+
+def _shift_right(position: Column, level: Column) -> Column:
+    return F.call_function("shiftright", position.cast("long"), level)
+
+
+def _block(level: Column, index: Column) -> Column:
+    return F.struct(level.alias("level"), index.alias("index"))

@@ -1,0 +1,26 @@
+"""Mirroring a live feed into a synthetic one."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from ebbtide.sources.synthetic import Traffic, stand_in
+from ebbtide.sources.tables import TRANSACTION_SCHEMA
+from ebbtide.streaming.job import StreamingJob
+
+
+class StandInJob(StreamingJob):
+    """Appends one synthetic transaction per arrival to ``transactions``: real load without real users or amounts."""
+
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike, traffic: Traffic) -> None:
+        super().__init__(spark, folder)
+        self.traffic = traffic
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stand_in(stream, self.traffic).writeStream.format("parquet").option("path", self.folder.child("transactions"))
+
+    def transactions(self) -> DataFrame:
+        return self.spark.read.schema(TRANSACTION_SCHEMA).parquet(self.folder.child("transactions"))
