@@ -9,6 +9,7 @@ import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +59,10 @@ _JOBS_THAT_HOLD_BACK = ("event-time", "timers", "lookups")
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Check the options, then start Spark and run the command."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if "input" in options and options.input and PurePosixPath(options.output).is_relative_to(options.input):
+        parser.error("--output must not lie inside --input, or the job would read its own results")
     options.run(get_session(f"ebbtide {options.command}"), options)
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import DAY_MS, HOUR_MS
@@ -41,12 +41,10 @@ class FraudModel:
     def train(cls, figures: DataFrame, labels: DataFrame) -> FraudModel:
         """Fit on the rows of ``figures`` that have a label."""
         examples = figures.join(labels, "seq").select(_inputs(), F.col("is_fraud").cast("double").alias("label"))
-        # One neutral example of each label keeps the fit finite while verdicts are few, one-sided or absent.
-        input_count = sum(len(knots) - 1 for knots in _RAMPS.values())
-        prior = figures.sparkSession.range(2).selectExpr(f"array_repeat(0D, {input_count})", "double(id)")
-        examples = materialize(examples.union(prior)).withColumn("features", array_to_vector("inputs"))
+        examples = materialize(examples.union(_prior(figures.sparkSession)))
+        examples = examples.withColumn("features", array_to_vector("inputs"))
         # Newton steps need a handful of passes over the data, where gradient methods need dozens.
-        estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4, predictionCol="fraud_score")
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-5, predictionCol="fraud_score")
         return cls(estimator.fit(examples))
 
     @classmethod
@@ -82,3 +80,13 @@ def _inputs() -> Column:
         for low, high in zip(knots, knots[1:])
     ]
     return F.expr(f"array({', '.join(ramps)})").alias("inputs")
+
+
+def _prior(spark: SparkSession) -> DataFrame:
+    """For each input alone, and for none, one example of either label.
+
+    They say that nothing is known, which gives the fit one finite answer while verdicts are few, one-sided or absent.
+    """
+    input_count = sum(len(knots) - 1 for knots in _RAMPS.values())
+    inputs = f"transform(sequence(1, {input_count}), n -> double(n = id div 2))"
+    return spark.range(2 * (input_count + 1), numPartitions=1).selectExpr(inputs, "double(id % 2)")

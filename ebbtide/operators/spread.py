@@ -65,7 +65,8 @@ def rolling_spread(rows: DataFrame, window: TtlWindow) -> DataFrame:
     """Add ``live_count``, ``min_amount``, ``max_amount`` and the population ``stddev_amount`` to finite rows."""
     seen = profile(rows)
     events = window_events(rows, [window], until_ms=seen.last_ms)
-    slices = Slices.plan(events, window.keys, EVENT_ORDER, 2 * seen.row_count)
+    # Cuts fall before both events of a stale row, whose departure may precede its arrival, and never between them.
+    slices = Slices.plan(events.withColumn(EVENT, F.lit(-OPENING)), window.keys, EVENT_ORDER, 2 * seen.row_count)
     assigned = slices.assign(events)
     if slices.any_hot:
         outlasting = _outlasting(events, window, slices, seen.last_ms)

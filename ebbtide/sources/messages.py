@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ebbtide.functions.evaluation import once
 from ebbtide.sources.records import RECORD_COLUMNS
 
-# Members are read as variants, which keep their JSON type: "7", 7 and 7.0 stay different things.
-_ENVELOPE = "items array<struct<userId: variant, amount: variant, timestamp: variant>>, error string"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_ENVELOPE = "items array<struct<_userId: string, _amount: string, _timestamp: string, seal: boolean>>, error string"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 _STATUS = """
@@ -32,9 +32,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     typed = _with_message(messages).selectExpr(
         "*",
-        f"{_member('userId', 'string', 'STRING')} AS user_id",
-        f"{_member('amount', 'double', 'BIGINT|DECIMAL|DOUBLE')} AS amount",
-        f"{_member('timestamp', 'bigint', 'BIGINT')} AS ts_ms",
+        "if(startswith(message._userId, '_'), substr(message._userId, 2), NULL) AS user_id",
+        "try_cast(message._amount AS double) AS amount",
+        "try_cast(message._timestamp AS bigint) AS ts_ms",
     )
     judged = typed.withColumn("status", once(F.expr(_STATUS)))
     fields = [f"if(status = 'ok', {name}, NULL) AS {name}" for name in ("user_id", "amount", "ts_ms")]
@@ -64,20 +64,15 @@ def last_valid(parsed: DataFrame) -> DataFrame:
 def _with_message(messages: DataFrame) -> DataFrame:
     """Add the payload's members as ``message``, or null unless the payload is exactly one JSON object.
 
-    The JSON reader ignores whatever follows the first value. So the payload is read between two seals,
-    made from its own hash: anything before or after a single object breaks the array or displaces a seal.
+    Spark's JSON reader gives the same text for "7" and 7, and ignores whatever follows the first value. So
+    every string in the payload, names included, is first marked with a leading underscore, and the payload is
+    read as the first of two items. The second is a seal with an unmarked name, which no payload can forge.
     """
-    seal = F.concat(F.lit('{"timestamp":'), F.xxhash64("payload").cast("string"), F.lit("}"))
-    text = F.concat(F.lit('{"items":['), seal, F.lit(","), "payload", F.lit(","), seal, F.lit("]}"))
-    seals = [f"try_variant_get(get(envelope.items, {n}).timestamp, '$', 'bigint') = xxhash64(payload)" for n in (0, 2)]
-    intact = " AND ".join(["envelope.error IS NULL", "array_size(envelope.items) = 3", *seals])
+    marked = F.regexp_replace("payload", _JSON_STRING, '"_$1')
+    text = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":true}]}'))
+    intact = "envelope.error IS NULL AND get(envelope.items, 1).seal"
     opened = messages.withColumn("envelope", F.from_json(text, _ENVELOPE, _STANDARD_JSON))
-    return opened.withColumn("message", F.expr(f"if({intact}, get(envelope.items, 1), NULL)"))
-
-
-def _member(name: str, sql_type: str, json_types: str) -> str:
-    matches = f"schema_of_variant(message.{name}) RLIKE '^({json_types})'"
-    return f"if({matches}, try_variant_get(message.{name}, '$', '{sql_type}'), NULL)"
+    return opened.withColumn("message", F.expr(f"if({intact}, get(envelope.items, 0), NULL)"))
 
 
 def _delivery() -> Column:

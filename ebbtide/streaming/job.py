@@ -100,7 +100,7 @@ class MicroBatchJob(StreamingJob):
         """Write the step's outputs and new state. The same rows and saved state must give the same result."""
 
     def has_timers_due(self, saved: Version, now_ms: int) -> bool:
-        """Whether a heartbeat without input is worth a step."""
+        """Whether a heartbeat at ``now_ms`` should move the clock even if no row is accepted with it."""
         return True
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -114,9 +114,10 @@ class MicroBatchJob(StreamingJob):
         if batch_id <= saved.facts.get("batch_id", -1):
             return
         if IS_HEARTBEAT in batch.columns:
-            [(now_ms, row_count)] = batch.selectExpr("max(arrival_ms)", f"count_if({IS_HEARTBEAT} IS NULL)").collect()
-            is_idle = saved.number is not None and not row_count
-            if is_idle and (now_ms is None or not self.has_timers_due(saved, now_ms)):
+            [(beat_ms, row_count)] = batch.selectExpr("max(arrival_ms)", f"count_if({IS_HEARTBEAT} IS NULL)").collect()
+            if beat_ms is not None and self.has_timers_due(saved, beat_ms):
+                now_ms = beat_ms
+            elif not row_count and saved.number is not None:
                 return
             batch = batch.where(F.isnull(IS_HEARTBEAT)).drop(IS_HEARTBEAT)
         self._run_step(batch, now_ms, batch_id=batch_id)

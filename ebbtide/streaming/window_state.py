@@ -132,12 +132,12 @@ class WindowState:
     def _carried_changes(self, saved: Version, sweep: Sweep, now_ms: int) -> DataFrame:
         """What earlier batches contribute: each key's opening totals, and the held rows that expire by ``now_ms``."""
         before = _Progress.of(saved)
-        held = self.held(saved).withColumn(self.clock, instant(before.swept_ms))
+        held = self.held(saved).withColumn("_held_at", instant(before.swept_ms))
         if before.lifetimes != self._lifetimes:
             # There are no totals for these windows, so every held row enters them anew.
-            return as_carried(window_events(held, self.windows, self.clock, now_ms).withColumns(sweep.changes()))
+            return as_carried(window_events(held, self.windows, "_held_at", now_ms).withColumns(sweep.changes()))
         is_due = reduce(or_, (window.is_live(before.swept_ms) & ~window.is_live(now_ms) for window in self.windows))
-        events = window_events(held.where(is_due), self.windows, self.clock, now_ms)
+        events = window_events(held.where(is_due), self.windows, "_held_at", now_ms)
         departures = events.where(F.col(AT) > instant(before.swept_ms)).withColumns(sweep.changes())
         return as_carried(departures).unionByName(as_opening(saved.read("totals")), allowMissingColumns=True)
 
