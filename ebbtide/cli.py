@@ -119,7 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ebbtide", description="Rolling time-to-live analytics on transactions.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    jobs = commands.add_parser("stream", help="run a streaming job").add_subparsers(dest="job", required=True, metavar="JOB")
+    stream = commands.add_parser("stream", help="run a streaming job")
+    jobs = stream.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (job_class, arguments) in _STREAMING_JOBS.items():
         _add_stream_options(jobs.add_parser(name, help=_summary(job_class)), name, arguments)
 
@@ -150,13 +151,16 @@ def _add_stream_options(parser: argparse.ArgumentParser, job: str, arguments: di
     parser.add_argument("--interval", default="1 second", help="the time between micro-batches")
     parser.add_argument("--once", action="store_true", help="process the input that is there, then stop")
     for name, default in arguments.items():
-        kind = {"type": _path, "required": True} if default is None else {"type": _positive, "help": f"default: {default}"}
-        parser.add_argument(f"--{name.replace('_', '-')}", default=default, **kind)
+        flag = f"--{name.replace('_', '-')}"
+        if default is None:
+            parser.add_argument(flag, type=_path, required=True)
+        else:
+            parser.add_argument(flag, type=_positive, default=default, help="default: %(default)s")
     if job in _DEMO_TRAFFIC:
         source.add_argument("--demo", action="store_true", help="generate the input")
-        parser.add_argument("--wall-clock", action="store_true", help="tell time by the machine's clock, not by arrival_ms")
+        parser.add_argument("--wall-clock", action="store_true", help="use the machine's clock instead of arrival_ms")
     if job in _JOBS_THAT_HOLD_BACK:
-        parser.add_argument("--finish", action="store_true", help="like --once, then release all that waits and close the job")
+        parser.add_argument("--finish", action="store_true", help="like --once, then emit all that waits, for good")
     if job == "table":
         parser.add_argument("--saved-windows", type=_path, help="a Parquet table of saved windows to start from")
     if job == "lookups":

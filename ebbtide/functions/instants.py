@@ -16,9 +16,14 @@ EARLIEST_MS = -(2**63)
 LATEST_MS = 2**63 - 1
 
 
+def instant_sql(ms: int) -> str:
+    """A bigint literal in SQL, held within the 64-bit range."""
+    return f"{min(max(ms, EARLIEST_MS), LATEST_MS):d}L"
+
+
 def instant(ms: int) -> Column:
-    """A bigint literal, held within the 64-bit range."""
-    return F.expr(f"{min(max(ms, EARLIEST_MS), LATEST_MS):d}L")
+    """The same literal as a column."""
+    return F.expr(instant_sql(ms))
 
 
 def floor_div(ms: Column, step_ms: int) -> Column:

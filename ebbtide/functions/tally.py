@@ -91,7 +91,7 @@ class Tally:
 
     def count(self, prefix: str = "_") -> Column:
         """The number of rows tallied."""
-        return F.col(f"{prefix}count")
+        return F.expr(f"`{prefix}count`")
 
     def total(self, value: str, prefix: str = "_") -> Column:
         """The sum as a double. NaN and infinities follow IEEE arithmetic while they are in the tally."""

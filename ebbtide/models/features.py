@@ -28,7 +28,7 @@ def with_levels(rows: DataFrame) -> DataFrame:
 
 
 def with_figures(totals: DataFrame) -> DataFrame:
-    """Derive ``usual_count``, ``usual_level``, ``usual_variance`` and ``recent_level`` from the history windows' totals.
+    """Derive ``usual_count``, ``usual_level``, ``usual_variance`` and ``recent_level`` from the windows' totals.
 
     Levels and the variance are null where there are no rows to take them from.
     """
@@ -44,4 +44,5 @@ def with_figures(totals: DataFrame) -> DataFrame:
 def rolling_figures(rows: DataFrame) -> DataFrame:
     """Finite rows with their ``level``, ``hour_count`` and the figures of :func:`with_figures`, as known on arrival."""
     figures = with_figures(window_totals(with_levels(rows), *HISTORY_WINDOWS, values=LEVEL_VALUES))
-    return figures.select(*rows.columns, "level", "hour_count", "usual_count", "usual_level", "usual_variance", "recent_level")
+    added = ("level", "hour_count", "usual_count", "usual_level", "usual_variance", "recent_level")
+    return figures.select(*rows.columns, *added)

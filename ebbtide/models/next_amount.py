@@ -64,8 +64,9 @@ def _examples(rows: DataFrame) -> DataFrame:
     known = materialize(totals.select("seq", "user_id", "arrival_ms", "amount", afterwards.alias("afterwards")))
     slices = Slices.plan(known, ["user_id"], ["arrival_ms", "seq"])
     in_burst = f"double(arrival_ms - previous.arrival_ms < {_BURST.ttl_ms})"
-    pulls = [f"(previous.{level} - previous.week_level)" for level in ("level", "burst_level")]
-    inputs = [*pulls, *(f"{pull} * {in_burst}" for pull in pulls), f"{pulls[1]} * least(abs({pulls[1]}), 1.5D) * {in_burst}"]
+    last, burst = (f"(previous.{level} - previous.week_level)" for level in ("level", "burst_level"))
+    unusual_burst = f"{burst} * least(abs({burst}), 1.5D)"
+    inputs = [last, burst, *(f"{pull} * {in_burst}" for pull in (last, burst, unusual_burst))]
     return (
         with_running(known, slices, {"previous": running_max("afterwards")}, inclusive=False)
         .where("previous IS NOT NULL")

@@ -35,7 +35,7 @@ def segment_users(rows: DataFrame, burst_ttl_ms: int, segments: int = 4) -> Data
         )
     )
     [(user_count, *deviations)] = users.agg(F.count("*"), *map(F.stddev_pop, _FIGURES)).collect()
-    scaled = [F.col(name) / spread for name, spread in zip(_FIGURES, deviations) if spread and spread > _LEAST_DEVIATION]
+    scaled = [F.col(name) / spread for name, spread in zip(_FIGURES, deviations) if (spread or 0) > _LEAST_DEVIATION]
     if not scaled:
         return users.withColumn("segment_id", F.lit(0))
 

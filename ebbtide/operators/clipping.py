@@ -109,7 +109,9 @@ def _cumulative_moments(cents: np.ndarray, counts: np.ndarray) -> tuple[list[int
     return cents, [list(accumulate(terms, initial=0)) for terms in (counts, totals, map(mul, cents, totals))]
 
 
-def _moments_in_range(cents: list[int], moments: list[list[int]], clipper: _Clipper, start: int, stop: int) -> list[int]:
+def _moments_in_range(
+    cents: list[int], moments: list[list[int]], clipper: _Clipper, start: int, stop: int
+) -> list[int]:
     first, after = bisect_left(cents, clipper.low, start, stop), bisect_right(cents, clipper.high, start, stop)
     return [prefix[after] - prefix[first] for prefix in moments]
 

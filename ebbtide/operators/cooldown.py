@@ -69,4 +69,5 @@ def _routes(rows: pa.Table, bounds: np.ndarray, group: Sequence[str], pause_ms:
         firsts.append(times[:entries])
         lasts.append(times[last[:entries]])
     routes = rows.select(group).take(np.concatenate(owners))
-    return routes.append_column("_first_ms", [np.concatenate(firsts)]).append_column("_last_ms", [np.concatenate(lasts)])
+    routes = routes.append_column("_first_ms", [np.concatenate(firsts)])
+    return routes.append_column("_last_ms", [np.concatenate(lasts)])

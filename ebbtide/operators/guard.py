@@ -31,7 +31,7 @@ _VERDICT = "admitted boolean, baseline_count bigint, baseline_average double, _m
 
 
 def guarded_baselines(rows: DataFrame, ttl_ms: int, rule: SpikeRule = SpikeRule()) -> DataFrame:
-    """Add ``admitted``, and the ``baseline_count`` and ``baseline_average`` of earlier admitted rows, to finite rows."""
+    """Add to finite rows ``admitted``, and the ``baseline_count`` and ``baseline_average`` they were judged by."""
     window = baseline_window(ttl_ms)
     rows = with_cents(rows)
     seen = profile(rows, ["cents"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.operators.joins import join_per_key
 from ebbtide.operators.running import running_min, with_running
 from ebbtide.operators.slices import Slices
 from ebbtide.storage.scratch import materialize
@@ -17,7 +18,7 @@ def linked_groups(rows: DataFrame) -> DataFrame:
     """
     stars = connected_components(_links(rows))
     sizes = materialize(stars.groupBy("other").agg((F.count("*") + 1).alias("group_size")))
-    members = stars.join(sizes, "other").select("node", "other", "group_size")
+    members = join_per_key(stars, sizes, ["other"]).select("node", "other", "group_size")
     return members.union(sizes.select("other", "other", "group_size")).toDF("user_id", "group_id", "group_size")
 
 
@@ -57,5 +58,5 @@ def _with_least_neighbour(edges: DataFrame, edge_count: int) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.max(F.expr("other < node")).alias("leaf"))
-    return nodes.where("leaf AND degree > 1").isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(F.expr("any(other < node) AND count(*) > 1 AS is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()

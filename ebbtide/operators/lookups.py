@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.blocks import blocks_containing, blocks_covering
 from ebbtide.functions.instants import LATEST_MS, delay_ms
 from ebbtide.functions.tally import Tally
+from ebbtide.operators.blocks import BLOCK, per_containing_block, per_covering_block
 from ebbtide.operators.profile import Profile, profile
 from ebbtide.operators.running import Running, running_max, running_sum, with_running
 from ebbtide.operators.slices import Slices
@@ -117,20 +117,14 @@ def _late_beyond_the_instant(marks: DataFrame, tally: Tally) -> DataFrame:
     """Per request, partial tallies of the rows stamped by its cutoff that arrived after its instant."""
     marks = marks.where("by_stamp AND late_rows > 0")
     [(mark_count, most_late)] = marks.selectExpr("count(*)", "coalesce(max(late_rows), 0)").collect()
-    late_rows = F.col("late_rows")
-    # A range that starts at 0 is covered by blocks with even indexes only.
-    holding = F.filter(blocks_containing(late_rows - 1, most_late), lambda block: block["index"] % 2 == 0)
-    blocks = F.when(F.col("is_request"), blocks_covering(F.lit(0), late_rows, most_late)).otherwise(holding)
-    placed = marks.select(
-        "user_id",
-        F.inline(blocks),
-        F.bitwise_not("clock_ms").alias("latest_first"),
-        F.expr("NOT is_request AS is_row"),
-        "is_request",
-        "id",
-        "amount",
+    marks = marks.selectExpr(
+        "user_id", "late_rows", "~clock_ms AS latest_first", "NOT is_request AS is_row", "is_request", "id", "amount"
     )
-    keys, order = ["user_id", "level", "index"], ["latest_first", "is_row", "id"]
+    asking = per_covering_block(marks.where("is_request"), "0", "late_rows", most_late)
+    # A range that starts at 0 is covered by even blocks only.
+    holding = per_containing_block(marks.where("is_row"), "late_rows - 1", most_late).where("_block % 2 = 0")
+    placed = asking.unionByName(holding)
+    keys, order = ["user_id", *BLOCK], ["latest_first", "is_row", "id"]
     slices = Slices.plan(placed, keys, order, mark_count * most_late.bit_length())
     return with_running(placed, slices, _row_totals(tally)).where("is_request")
 

@@ -71,15 +71,15 @@ def _select(ranks: np.ndarray, weights: np.ndarray, start: np.ndarray, stop: np.
 
     All ranges descend a wavelet matrix together, settling one bit of their answer per step.
     """
-    found = np.zeros(len(k), dtype=np.int64)
+    found, ends = np.zeros(len(k), dtype=np.int64), np.stack([start, stop])
     for bit in reversed(range(int(ranks.max()).bit_length())):
         clear = (ranks >> bit) & 1 == 0
         clear_weight, clear_rows = _prefix_sums(weights * clear), _prefix_sums(clear)
-        below = clear_weight[stop] - clear_weight[start]
+        below = clear_weight[ends[1]] - clear_weight[ends[0]]
         above = k >= below
         k = k - below * above
         found += above * (1 << bit)
-        start, stop = (np.where(above, clear_rows[-1] + end - clear_rows[end], clear_rows[end]) for end in (start, stop))
+        ends = np.where(above, clear_rows[-1] + ends - clear_rows[ends], clear_rows[ends])
         clear_first = np.argsort(~clear, kind="stable")
         ranks, weights = ranks[clear_first], weights[clear_first]
     return found

@@ -12,6 +12,8 @@ from ebbtide.operators.sweep import Sweep, window_events
 from ebbtide.storage.scratch import materialize
 from ebbtide.window import TtlWindow
 
+_COPIES_PER_TASK = 10_000
+
 
 def window_totals(
     rows: DataFrame,
@@ -44,12 +46,12 @@ def window_totals(
 
 def window_mean(window: TtlWindow, value: str = "amount") -> Column:
     """The mean of ``value`` in a result of :func:`window_totals`; null for an empty window."""
-    return F.try_divide(f"{window.name}_{value}", f"{window.name}_count")
+    return F.expr(f"try_divide(`{window.name}_{value}`, `{window.name}_count`)")
 
 
 def to_averages(totals: DataFrame, window: TtlWindow) -> DataFrame:
     """Turn window totals into emitted results: ``<name>_sum`` and ``average_value``, unless the window is empty."""
-    emitted = totals.where(F.col(f"{window.name}_count") > 0).withColumn("average_value", window_mean(window))
+    emitted = totals.where(f"`{window.name}_count` > 0").withColumn("average_value", window_mean(window))
     return emitted.withColumnRenamed(f"{window.name}_amount", f"{window.name}_sum")
 
 
@@ -62,7 +64,8 @@ def rolling_average_with_ties(rows: DataFrame, window: TtlWindow) -> DataFrame:
     """The on-time rolling average for a table whose ``seq`` can repeat.
 
     Rows with the same key, stamp and ``seq`` have no order among them, so they arrive together and
-    see each other. They are summed into one row first, which also disarms a flood of copies.
+    see each other. They are summed into one row first, which also disarms a flood of copies. The result
+    has one row per input row, with those three columns and the figures of :func:`rolling_average`.
     """
     position = [*window.keys, "ts_ms", "seq"]
     seen = profile(rows, ["amount"], "ts_ms")
@@ -70,7 +73,13 @@ def rolling_average_with_ties(rows: DataFrame, window: TtlWindow) -> DataFrame:
     together = materialize(rows.withColumns(seen.tally.parts()).groupBy(*position).agg(*seen.tally.sums()))
     events = window_events(together, [window], "ts_ms", seen.last_ms)
     totals = sweep.totals_at_arrivals(events, sweep.changes(stored=True), event_count=2 * seen.row_count)
-    return rows.join(to_averages(totals, window).drop(*sweep.names(), *seen.tally.names()), position)
+    copies = seen.tally.count()
+    averages = to_averages(totals, window).withColumn("_copies", copies).drop(*sweep.names(), *seen.tally.names())
+    if not together.where(copies > _COPIES_PER_TASK).isEmpty():
+        shares = averages.selectExpr("*", f"explode(sequence(0, _copies - 1, {_COPIES_PER_TASK})) AS _from")
+        averages = shares.repartition(*position, "_from")
+        averages = averages.withColumn("_copies", F.expr(f"least(_copies - _from, {_COPIES_PER_TASK})"))
+    return averages.selectExpr("*", "explode(sequence(1, _copies)) AS _copy").drop("_copies", "_from", "_copy")
 
 
 def to_user_average(averages: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ HOT_KEY_ROWS_SETTING = "spark.ebbtide.hotKeyRows"
 MAX_SLICES = 100_000
 
 _SAMPLES_PER_SLICE = 16
+_CHEAP_SAMPLE_ROWS = 20_000
 _SLICES_PER_TASK = 8
 _HOT_KEY_ROWS_RANGE = (50_000, 4_000_000)
 
@@ -42,6 +43,10 @@ def hot_key_rows(spark: SparkSession, row_count: int) -> int:
     return min(max(row_count // int(spark.conf.get("spark.sql.shuffle.partitions")), least), most)
 
 
+def _slice_rows(spark: SparkSession, row_count: int) -> float:
+    return max(hot_key_rows(spark, row_count) / _SLICES_PER_TASK, row_count / MAX_SLICES, 1)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Where the hot keys are cut. ``cuts`` has one row per hot key, or is None if there is no such key."""
@@ -53,17 +58,17 @@ class Slices:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Slices:
-        """Find the hot keys of ``rows``. A known upper bound on their number saves counting them."""
+        """Find the hot keys of ``rows``. An upper bound on their number, even a loose one, saves counting them."""
         spark = rows.sparkSession
         whole = cls(tuple(keys), tuple(order))
         row_count = rows.count() if row_count is None else row_count
-        hot_rows = hot_key_rows(spark, row_count)
-        if row_count <= hot_rows:
+        if row_count <= hot_key_rows(spark, row_count):
             return whole
-        slice_rows = max(hot_rows / _SLICES_PER_TASK, row_count / MAX_SLICES, 1)
-        stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
-        sample = rows.sample(stride / slice_rows, seed=0).select(whole._key_hash(), *order).toArrow()
-        cuts = _pick_cuts(sample, stride)
+        # Sampling more densely than the bound requires, while that is cheap, keeps a loose bound harmless.
+        needed, finest = (_SAMPLES_PER_SLICE / _slice_rows(spark, count) for count in (row_count, 0))
+        rate = min(max(needed, _CHEAP_SAMPLE_ROWS / row_count), finest, 1.0)
+        sample = rows.sample(rate, seed=0).select(whole._key_hash(), *order).toArrow()
+        cuts = _pick_cuts(sample, stride=max(round(rate * _slice_rows(spark, int(sample.num_rows / rate))), 1))
         if not cuts.num_rows:
             return whole
         return cls(whole.keys, whole.order, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
@@ -81,15 +86,23 @@ class Slices:
         """Add each row's slice number, and the last slice number of its key (0 unless the key is hot)."""
         if not self.any_hot:
             rows = rows.where(F.lit(False)) if hot_only else rows
-            return rows.withColumns({SLICE: F.lit(0) if self.keys else self._zero(), LAST_SLICE: F.lit(0)})
-        located = rows.select("*", self._key_hash(), F.lit(0).alias("_passed"), F.struct(*self.order).alias("_here"))
+            return rows.withColumns({SLICE: F.expr("0" if self.keys else self._zero_sql()), LAST_SLICE: F.lit(0)})
+        here = f"struct({_quoted(self.order)}) AS _here"
+        located = rows.select("*", self._key_hash(), F.expr("0 AS _passed"), F.expr(here))
         located = located.join(F.broadcast(self.cuts), "_key_hash", "inner" if hot_only else "left")
         # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):
             jump = f"if(get(_cuts, _passed + {2**bit - 1}) <= _here, {2**bit}, 0)"
             located = located.withColumn("_passed", F.expr(f"_passed + {jump}"))
-        located = located.withColumn(LAST_SLICE, F.coalesce(F.array_size("_cuts"), F.lit(0)))
-        return located.withColumn(SLICE, once(F.col("_passed"))).drop("_key_hash", "_passed", "_here", "_cuts")
+        numbers = {SLICE: once(F.expr("_passed")), LAST_SLICE: F.expr("coalesce(array_size(_cuts), 0)")}
+        return located.withColumns(numbers).drop("_key_hash", "_passed", "_here", "_cuts")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of hot keys, and all other rows."""
+        if not self.any_hot:
+            return rows.where(F.lit(False)), rows
+        hashed, hot = rows.select("*", self._key_hash()), F.broadcast(self.cuts.select("_key_hash"))
+        return tuple(hashed.join(hot, "_key_hash", how).drop("_key_hash") for how in ("left_semi", "left_anti"))
 
     def arrange(self, assigned: DataFrame) -> DataFrame:
         """Shuffle assigned rows so that each slice lies in one partition, together and in order."""
@@ -97,17 +110,21 @@ class Slices:
 
     def attach(self, assigned: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Left-join a table that has at most one row per slice of a hot key, which makes it safe to broadcast."""
-        group = F.struct(*self.group).alias("_group")
+        group = F.expr(f"struct({_quoted(self.group)}) AS _group")
         per_slice = per_slice.select("*", group).drop(*self.group)
         return assigned.select("*", group).join(F.broadcast(per_slice), "_group", "left").drop("_group")
 
     def _key_hash(self) -> Column:
         # Two keys with one hash merely share their cuts.
-        return (F.xxhash64(*self.keys) if self.keys else self._zero().cast("long")).alias("_key_hash")
+        return F.expr(f"xxhash64({_quoted(self.keys) or self._zero_sql()}) AS _key_hash")
 
-    def _zero(self) -> Column:
+    def _zero_sql(self) -> str:
         # Stands in for the key where there is none. A literal would turn the hash join into a nested loop.
-        return F.hash(self.order[0]) % 1
+        return f"hash(`{self.order[-1]}`) & 0"
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
 
 
 def _pick_cuts(sample: pa.Table, stride: int) -> pa.Table:

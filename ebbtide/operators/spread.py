@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.blocks import blocks_covering, positions_in
 from ebbtide.operators.arrow import extended_schema, extended_table, map_slices
+from ebbtide.operators.blocks import BLOCK, per_covering_block, positions_in_block
 from ebbtide.operators.profile import profile
 from ebbtide.operators.slices import LAST_SLICE, SLICE, Slices
 from ebbtide.operators.sweep import (
@@ -81,14 +81,13 @@ def _outlasting(events: DataFrame, window: TtlWindow, slices: Slices, last_ms: i
     arrived = slices.assign(events.where(is_arrival() & ~window.is_stale()), hot_only=True)
     departed = slices.assign(as_departure(arrived.withColumnRenamed(SLICE, "_arrived_in"), window))
     stop = F.when(window.is_live(last_ms), F.col(LAST_SLICE) + 1).otherwise(F.col(SLICE))
-    spans = departed.withColumns({"_start": F.col("_arrived_in") + 1, "_stop": stop}).where("_start < _stop")
-    blocks = blocks_covering(F.col("_start"), F.col("_stop"), slices.most_cuts + 1)
+    spans = departed.withColumn("_stop", stop).where("_arrived_in + 1 < _stop")
     summary = "array(count(*), min(amount), max(amount), avg(amount) - min(amount), var_pop(amount) * count(*))"
     return (
-        spans.withColumn("_block", F.explode(blocks))
-        .groupBy(*window.keys, "_block")
+        per_covering_block(spans, "_arrived_in + 1", "_stop", slices.most_cuts + 1)
+        .groupBy(*window.keys, *BLOCK)
         .agg(F.expr(summary).alias("_summary"))
-        .select(*window.keys, "_summary", F.explode(positions_in(F.col("_block")).cast("array<int>")).alias(SLICE))
+        .select(*window.keys, "_summary", F.explode(positions_in_block().cast("array<int>")).alias(SLICE))
     )
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.instants import EARLIEST_MS, LATEST_MS, instant
+from ebbtide.functions.instants import EARLIEST_MS, LATEST_MS, instant, instant_sql
 from ebbtide.functions.tally import Tally
 from ebbtide.operators.running import running_sum, with_running
 from ebbtide.operators.slices import Slices
@@ -29,6 +29,7 @@ _OPENING_PHASE, _DUE_PHASE, _ARRIVAL_PHASE = range(3)
 
 # Values of EVENT. A departure from the n-th window is n or -n.
 ARRIVAL = 0
+_REENTRY = 999
 OPENING = 1000
 
 
@@ -38,18 +39,24 @@ def is_arrival() -> Column:
 
 def as_opening(rows: DataFrame) -> DataFrame:
     """Place rows that summarise earlier history before all other events of their key."""
-    return as_carried(rows.withColumns({AT: instant(EARLIEST_MS), "seq": instant(0)}))
+    position = (instant(EARLIEST_MS), F.lit(_OPENING_PHASE), instant(0), F.lit(OPENING))
+    return rows.withColumns(dict(zip(EVENT_ORDER, position)))
 
 
-def as_carried(events: DataFrame) -> DataFrame:
-    """Mark events as coming from earlier history: they go first in their millisecond and produce no result."""
-    return events.withColumns({PHASE: F.lit(_OPENING_PHASE), EVENT: F.lit(OPENING)})
+def as_reentries(events: DataFrame) -> DataFrame:
+    """Let the rows of ``events`` enter their windows first in their millisecond, and produce no result."""
+    return events.withColumns(
+        {
+            PHASE: F.expr(f"if({PHASE} = {_ARRIVAL_PHASE}, {_OPENING_PHASE}, {PHASE})"),
+            EVENT: F.expr(f"if({EVENT} = {ARRIVAL}, {_REENTRY}, {EVENT})"),
+        }
+    )
 
 
 def as_departure(rows: DataFrame, window: TtlWindow) -> DataFrame:
     """Place rows that were live on arrival where they leave ``window``, on a time line of that window alone."""
     [code] = _departure_codes([window])
-    return rows.withColumns({AT: window.expiry(), PHASE: F.lit(_DUE_PHASE), EVENT: F.lit(code)})
+    return rows.withColumns({AT: F.expr(window.expiry_sql), PHASE: F.lit(_DUE_PHASE), EVENT: F.lit(code)})
 
 
 def window_events(
@@ -60,13 +67,14 @@ def window_events(
     A row that is stale on arrival departs right beside its own arrival, so no other row sees it.
     """
     codes = _departure_codes(windows)
-    due = F.when(is_arrival(), F.col(clock))
-    for code, window in zip(codes, windows):
-        due = due.when(F.expr(f"{EVENT} = {code}"), window.expiry())
-    events = rows.selectExpr("*", f"explode(array{(ARRIVAL, *codes)}) AS {EVENT}").withColumn(AT, due)
-    events = events.where(F.col(AT) <= instant(LATEST_MS if until_ms is None else until_ms))
+    expiries = " ".join(f"WHEN {code} THEN {window.expiry_sql}" for code, window in zip(codes, windows))
+    events = (
+        rows.selectExpr("*", f"explode(array{(ARRIVAL, *codes)}) AS {EVENT}")
+        .selectExpr("*", f"CASE {EVENT} {expiries} ELSE `{clock}` END AS {AT}")
+        .where(f"{AT} <= {instant_sql(LATEST_MS if until_ms is None else until_ms)}")
+    )
     phase = F.expr(f"if({AT} > `{clock}`, {_DUE_PHASE}, {_ARRIVAL_PHASE})")
-    return events.withColumns({PHASE: phase, AT: F.greatest(AT, clock)})
+    return events.withColumns({PHASE: phase, AT: F.expr(f"greatest({AT}, `{clock}`)")})
 
 
 def _departure_codes(windows: Sequence[TtlWindow]) -> list[int]:
@@ -104,7 +112,7 @@ class Sweep:
         """What an event adds to each tally column. See :meth:`Tally.parts` for ``stored``."""
         changes = {}
         for code, window in zip(_departure_codes(self.windows), self.windows):
-            sign = f"if({EVENT} = {ARRIVAL}, 1L, if({EVENT} = {code}, -1L, 0L))"
+            sign = f"if({EVENT} IN ({ARRIVAL}, {_REENTRY}), 1L, if({EVENT} = {code}, -1L, 0L))"
             changes.update(self.tally.parts(self.prefix(window), sign, stored))
         return changes
 

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import DAY_MS, arrival_day
 from ebbtide.sources.records import finite
+from ebbtide.storage.folder import Folder
 from ebbtide.storage.scratch import scratch_path
 from ebbtide.storage.versions import VersionedTables
 from ebbtide.streaming.window_state import WindowState
 from ebbtide.window import TtlWindow
 
 _SCHEMA = "seq bigint, user_id string, live_count bigint, average_value double, arrival_day date"
+_DAYS_WRITTEN_AT_ONCE = 3
 
 
 class DailyAverages:
@@ -33,25 +36,40 @@ class DailyAverages:
 
     def load_day(self, feed: DataFrame, day: date) -> None:
         """Load the rows of ``feed`` that arrived on the UTC date ``day``. New days must come oldest first."""
-        number = (day - date(1970, 1, 1)).days
-        loaded = self._state.numbers()
-        if loaded and number < loaded[-1] and number not in loaded:
-            raise ValueError(f"later days were loaded without {day}, so their averages would not include it")
-        rows = finite(feed).where(F.col("arrival_ms").between(number * DAY_MS, (number + 1) * DAY_MS - 1))
-        with self._state.update(number) as state:
-            averages = self._windows.advance(state, rows).averages().select("seq", "user_id", "live_count", "average_value")
-            averages.write.mode("overwrite").parquet(f"{self._averages}/arrival_day={day}")
+        self._write(self._advance(feed, day))
 
     def backfill(self, feed: DataFrame) -> None:
         """Load every day of ``feed``. It is split by day once, so that no day's load scans the other days."""
         rows = finite(feed)
-        by_day = scratch_path(self._spark, "days")
-        rows.select("*", arrival_day()).write.partitionBy("arrival_day").parquet(by_day)
-        for (day,) in sorted(rows.select(arrival_day()).distinct().collect()):
-            self.load_day(self._spark.read.schema(rows.schema).parquet(f"{by_day}/arrival_day={day}"), day)
+        by_day = Folder(self._spark, scratch_path(self._spark, "days"))
+        rows.select("*", arrival_day()).write.partitionBy("arrival_day").parquet(by_day.path)
+        # A day needs only the state of the day before, so earlier averages can still be in the writing.
+        with ThreadPoolExecutor(_DAYS_WRITTEN_AT_ONCE) as pool:
+            writes = []
+            for partition in by_day.names():
+                day = date.fromisoformat(partition.removeprefix("arrival_day="))
+                averages = self._advance(self._spark.read.schema(rows.schema).parquet(by_day.child(partition)), day)
+                writes.append(pool.submit(inheritable_thread_target(self._spark)(self._write), averages))
+            for write in writes:
+                write.result()
 
     def read(self) -> DataFrame:
         """The averages of all loaded days."""
         if not self._state.numbers():
             return self._spark.createDataFrame([], _SCHEMA)
         return self._spark.read.schema(_SCHEMA).parquet(self._averages)
+
+    def _advance(self, feed: DataFrame, day: date) -> DataFrame:
+        """Save the windows as ``day`` leaves them, and return its averages."""
+        number = (day - date(1970, 1, 1)).days
+        loaded = self._state.numbers()
+        if loaded and number < loaded[-1] and number not in loaded:
+            raise ValueError(f"later days were loaded without {day}, so their averages would not include it")
+        rows = finite(feed).where(f"arrival_ms >= {number * DAY_MS} AND arrival_ms < {(number + 1) * DAY_MS}")
+        with self._state.update(number) as state:
+            averages = self._windows.advance(state, rows).averages()
+        return averages.selectExpr("seq", "user_id", "live_count", "average_value", f"DATE '{day}' AS arrival_day")
+
+    def _write(self, averages: DataFrame) -> None:
+        writer = averages.write.partitionBy("arrival_day").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self._averages)

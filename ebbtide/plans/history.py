@@ -53,8 +53,10 @@ class TransactionHistory:
         )
         with self._tables.update() as update:
             refused, earlier = quarantined(parsed), update.saved.read("quarantine")
-            unseen = refused if earlier is None else refused.exceptAll(earlier)
-            update.replace("quarantine", unseen, keeping=update.saved.parts("quarantine"))
+            if earlier is not None:
+                is_same = [refused[name].eqNullSafe(earlier[name]) for name in refused.columns]
+                refused = refused.join(earlier, is_same, "left_anti")
+            update.replace("quarantine", refused, keeping=update.saved.parts("quarantine"))
             update.upsert("history", changes, "seq")
 
     def read(self) -> DataFrame:

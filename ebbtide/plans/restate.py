@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import elapsed
+from ebbtide.operators.joins import join_per_key
 from ebbtide.operators.rolling import rolling_average
 from ebbtide.storage.scratch import materialize
 from ebbtide.storage.versions import VersionedTables
@@ -36,7 +37,8 @@ class PublishedAverages:
         """
         stored = self.read()
         new = materialize(rows.select(*_INPUT).join(stored, "seq", "left_anti"))
-        nearby = self._within_reach(stored, new).selectExpr(*_INPUT, "live_count AS old_count", "average_value AS old_average")
+        old_figures = ("live_count AS old_count", "average_value AS old_average")
+        nearby = self._within_reach(stored, new).selectExpr(*_INPUT, *old_figures)
         affected = materialize(new.unionByName(nearby, allowMissingColumns=True))
         # The earliest nearby rows are there only to fill later windows. Their own are cut short, so they never grow.
         recomputed = rolling_average(affected, self._window, clock="ts_ms")
@@ -53,7 +55,6 @@ class PublishedAverages:
 
     def _within_reach(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         """The stored rows within one TTL of the span of their user's new stamps."""
-        # Stored rather than computed in place, which lets Spark split a hot user's side of the join.
-        spans = materialize(new.groupBy("user_id").agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")))
+        spans = new.groupBy("user_id").agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
         distance = F.greatest(elapsed(F.col("ts_ms"), F.col("first_ms")), elapsed(F.col("last_ms"), F.col("ts_ms")))
-        return stored.join(spans, "user_id").where(distance < self._window.ttl_ms)
+        return join_per_key(stored, materialize(spans), ["user_id"]).where(distance < self._window.ttl_ms)

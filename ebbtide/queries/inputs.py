@@ -86,7 +86,6 @@ def baselines_sql(ttl_ms: int) -> str:
 def ticks_sql(rows: str, step_ms: int) -> str:
     """Each multiple of ``step_ms`` from the first to the last arrival of ``rows``, as ``as_of_ms``."""
     return f"""
-        SELECT unnest(generate_series(ceil(min(arrival_ms) / {step_ms})::BIGINT * {step_ms}, max(arrival_ms), {step_ms}))
-               AS as_of_ms
-        FROM ({rows})
+        SELECT unnest(generate_series(ceil(first_ms / {step_ms})::BIGINT * {step_ms}, last_ms, {step_ms})) AS as_of_ms
+        FROM (SELECT min(arrival_ms) AS first_ms, max(arrival_ms) AS last_ms FROM ({rows}))
     """

@@ -67,7 +67,8 @@ def ingest_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sink_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exports every transaction as the text line that the per-user job prints."""
-    return write_transaction_lines(complete_txns(spark, sf_dir), scratch_path(spark, "lines")).select("seq", "line_text")
+    written = write_transaction_lines(complete_txns(spark, sf_dir), scratch_path(spark, "lines"))
+    return written.select("seq", "line_text")
 
 
 def sink_averages(spark: SparkSession, sf_dir: str) -> DataFrame:

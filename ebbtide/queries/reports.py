@@ -112,7 +112,8 @@ def ttl_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 TTL_SWEEP_SQL = "UNION ALL".join(
     f"""
     SELECT {ttl_ms}::BIGINT AS ttl_ms, count(*) AS txn_count,
-           count(*) FILTER (arrival_ms - ts_ms >= {ttl_ms}) AS stale_count, count(*) FILTER (live_count = 1) AS alone_count,
+           count(*) FILTER (arrival_ms - ts_ms >= {ttl_ms}) AS stale_count,
+           count(*) FILTER (live_count = 1) AS alone_count,
            avg(live_count) AS mean_window_rows, max(live_count) AS max_window_rows
     FROM ({per_user_windows_sql(COMPLETE_TXNS_SQL, ttl_ms)})
     HAVING txn_count > 0
@@ -143,7 +144,8 @@ ALERT_THRESHOLD_BACKTEST_SQL = f"""
            count(*) FILTER (alerts AND NOT is_fraud) AS false_alerts,
            count(*) FILTER (is_fraud AND NOT alerts) AS missed_frauds
     FROM (
-        SELECT *, baseline_count >= 5 AND baseline_cents > 0 AND cents * baseline_count > multiplier * baseline_cents AS alerts
+        SELECT *, baseline_count >= 5 AND baseline_cents > 0
+                  AND cents * baseline_count > multiplier * baseline_cents AS alerts
         FROM (SELECT unnest({list(_CANDIDATE_MULTIPLES)}) AS multiplier) LEFT JOIN ({baselines_sql(WEEK_MS)}) ON true
     )
     LEFT JOIN verdicts USING (seq)

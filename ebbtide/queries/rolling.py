@@ -112,14 +112,16 @@ ROLLING_AVG_BY_EVENT_TYPE_SQL = f"""
     )
     SELECT a.event_id, a.event_type, a.ts_ms, avg(b.value) AS average_value
     FROM used a JOIN used b
-      ON b.event_type = a.event_type AND (b.ts_ms, b.event_id) <= (a.ts_ms, a.event_id) AND b.ts_ms > a.ts_ms - {WEEK_MS}
+      ON b.event_type = a.event_type AND (b.ts_ms, b.event_id) <= (a.ts_ms, a.event_id)
+    WHERE b.ts_ms > a.ts_ms - {WEEK_MS}
     GROUP BY a.row_no, a.event_id, a.event_type, a.ts_ms
 """
 
 
 def multi_ttl_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes a feature table of each transaction's counts and averages over 9 seconds, an hour, a day and a week."""
-    return write_table(averages.ttl_features(finite_txns(spark, sf_dir), _FEATURE_TTLS), scratch_path(spark, "features"))
+    features = averages.ttl_features(finite_txns(spark, sf_dir), _FEATURE_TTLS)
+    return write_table(features, scratch_path(spark, "features"))
 
 
 MULTI_TTL_FEATURES_SQL = f"""

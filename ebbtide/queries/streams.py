@@ -49,7 +49,7 @@ KEYED_AVERAGE_JOB_SQL = f"""
 
 
 def global_average_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The all-user job on the fast feed: prints each transaction, the 3-second average of everybody, and each expiry."""
+    """The all-user job on the fast feed: prints each transaction, everybody's 3-second average, and each expiry."""
     job = GlobalAverageJob(spark, scratch_folder(spark))
     replay(job, read_table(spark, sf_dir, "txn_ticks"))
     return job.read("averages").select("seq", "user_id", "average_value")

@@ -9,7 +9,13 @@ from ebbtide.functions.instants import WEEK_MS
 from ebbtide.plans.daily import DailyAverages
 from ebbtide.plans.history import TransactionHistory
 from ebbtide.plans.restate import PublishedAverages
-from ebbtide.queries.inputs import ARRIVAL_DAY_SQL, FINITE_TXNS_SQL, finite_txns, last_week_cutoff_ms, per_user_windows_sql
+from ebbtide.queries.inputs import (
+    ARRIVAL_DAY_SQL,
+    FINITE_TXNS_SQL,
+    finite_txns,
+    last_week_cutoff_ms,
+    per_user_windows_sql,
+)
 from ebbtide.sources.tables import read_table
 from ebbtide.storage.scratch import scratch_folder
 
@@ -30,7 +36,7 @@ DAILY_INCREMENTAL_AVERAGES_SQL = f"""
 
 
 def restate_after_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publishes stamp-ordered 7-day averages without the last week's arrivals, merges those in, and lists the changes."""
+    """Merges the last week's arrivals into a published table of stamp-ordered 7-day averages; lists the changes."""
     rows = finite_txns(spark, sf_dir)
     is_early = F.col("arrival_ms") <= last_week_cutoff_ms(rows)
     table = PublishedAverages(spark, scratch_folder(spark), WEEK_MS)

@@ -129,7 +129,8 @@ EXPIRY_LOG_KEYED_SQL = f"""
 
 def expiry_log_global(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The arrival at which the all-user job evicts each row of the fast feed."""
-    return expiry.arrival_expiries(complete_ticks(spark, sf_dir), TtlWindow.all_users(ALL_USER_TTL_MS)).drop("arrival_ms")
+    window = TtlWindow.all_users(ALL_USER_TTL_MS)
+    return expiry.arrival_expiries(complete_ticks(spark, sf_dir), window).drop("arrival_ms")
 
 
 EXPIRY_LOG_GLOBAL_SQL = f"""
@@ -169,7 +170,8 @@ DAILY_TOP_USERS_SQL = f"""
             FROM ({FINITE_TXNS_SQL})
         )
     )
-    SELECT report_day, (row_number() OVER (PARTITION BY report_day ORDER BY sum(cents) DESC, user_id))::INTEGER AS place,
+    SELECT report_day,
+           (row_number() OVER (PARTITION BY report_day ORDER BY sum(cents) DESC, user_id))::INTEGER AS place,
            user_id, sum(cents)::BIGINT AS live_cents, count(*) AS live_count
     FROM days JOIN ({TXNS_IN_CENTS_SQL}) ON arrival_ms <= as_of_ms AND ts_ms > as_of_ms - {WEEK_MS}
     GROUP BY report_day, user_id

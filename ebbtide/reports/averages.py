@@ -79,7 +79,8 @@ def top_users_by_day(rows: DataFrame, ttl_ms: int, places: int = 10) -> DataFram
         .agg(*tally.sums())
     )
     # Null if the total doesn't fit a bigint; the double still ranks it.
-    whole_cents = F.aggregate(tally.exact_terms("cents"), instant(0), lambda total, term: F.try_add(total, term.try_cast("long")))
+    terms = tally.exact_terms("cents")
+    whole_cents = F.aggregate(terms, instant(0), lambda total, term: F.try_add(total, term.try_cast("long")))
     best_first = Window.partitionBy("day").orderBy(tally.total("cents").desc(), F.desc("live_cents"), "user_id")
     # Spark applies the limit on the row number in every task before it shuffles by day.
     return (

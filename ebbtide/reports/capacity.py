@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.blocks import blocks_containing, blocks_covering, positions_in
 from ebbtide.functions.instants import ceil_div, delay_ms, instant
+from ebbtide.operators.blocks import BLOCK, per_containing_block, per_covering_block, positions_in_block
 from ebbtide.operators.live import tick_changes, with_live_ticks
 from ebbtide.operators.profile import profile
 from ebbtide.operators.rolling import window_totals
@@ -41,7 +41,8 @@ def state_sizes(rows: DataFrame, ttl_ms: int, step_ms: int) -> DataFrame:
     ticks = profile(rows).ticks(step_ms)
     changes = tick_changes(with_live_ticks(rows, TtlWindow(ttl_ms), step_ms, ticks))
     # After this aggregation even the busiest user has at most one row per tick.
-    per_user = changes.groupBy("user_id", (F.col("tick") - ticks.start).alias("start")).agg(F.sum("sign").alias("change"))
+    start = (F.col("tick") - ticks.start).alias("start")
+    per_user = changes.groupBy("user_id", start).agg(F.sum("sign").alias("change"))
     in_time = Window.partitionBy("user_id").orderBy("start")
     periods = per_user.select(
         "start",
@@ -55,15 +56,17 @@ def state_sizes(rows: DataFrame, ttl_ms: int, step_ms: int) -> DataFrame:
         F.expr(f"coalesce({'max' if name == 'largest_window' else 'sum'}({name}), 0) AS {name}")
         for name in ("live_rows", "live_users", "largest_window", "users_seen")
     ]
-    return (
+    spans = (
         periods.selectExpr("start", f"inline(array(if(held > 0, {holding}, NULL), if(is_first, {known}, NULL)))")
         .where("start < stop")
         .groupBy("start", "stop")
         .agg(*combined)
-        .withColumn("block", F.explode(blocks_covering(F.col("start"), F.col("stop"), len(ticks))))
-        .groupBy("block")
+    )
+    return (
+        per_covering_block(spans, "start", "stop", len(ticks))
+        .groupBy(*BLOCK)
         .agg(*combined)
-        .withColumn("id", F.explode(positions_in(F.col("block"))))
+        .withColumn("id", F.explode(positions_in_block()))
         .unionByName(rows.sparkSession.range(len(ticks)), allowMissingColumns=True)
         .groupBy(((F.col("id") + ticks.start) * step_ms).alias("as_of_ms"))
         .agg(*combined)
@@ -80,23 +83,21 @@ def distinct_user_estimates(rows: DataFrame, ttls: Sequence[int], step_ms: int)
     ticks = profile(rows).ticks(step_ms)
     longest = max(ttls) // step_ms
     origin = ticks.start - longest + 1
-    # Hashed first, because the sketch would ignore an empty user id.
-    sketches = (
-        rows.select((ceil_div(F.col("ts_ms"), step_ms) - origin).alias("step"), F.xxhash64("user_id").alias("user"))
-        .where(F.col("step").between(0, ticks.stop - origin - 1))
+    step = ceil_div(F.col("ts_ms"), step_ms) - origin
+    per_step = (
+        rows.withColumn("step", step)
+        .where(f"step >= 0 AND step < {ticks.stop - origin}")
         .groupBy("step")
-        .agg(F.hll_sketch_agg("user", _SKETCH_BITS).alias("sketch"))
-        .withColumn("block", F.explode(blocks_containing(F.col("step"), longest)))
-        .groupBy("block")
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        # Hashed first, because the sketch would ignore an empty user id.
+        .agg(F.hll_sketch_agg(F.xxhash64("user_id"), _SKETCH_BITS).alias("sketch"))
+    )
+    per_block = per_containing_block(per_step, "step", longest).groupBy(*BLOCK)
+    windows = rows.sparkSession.range(ticks.start, ticks.stop).select(
+        "id", F.expr(f"id - {origin - 1} AS stop"), F.explode(F.array(*map(instant, ttls))).alias("ttl_ms")
     )
-    stop = F.col("id") - origin + 1
-    steps_in_window = F.expr(f"ttl_ms div {step_ms:d}")
     return (
-        rows.sparkSession.range(ticks.start, ticks.stop)
-        .withColumn("ttl_ms", F.explode(F.array(*map(instant, ttls))))
-        .withColumn("block", F.explode(blocks_covering(stop - steps_in_window, stop, longest)))
-        .join(sketches, "block", "left")
+        per_covering_block(windows, f"stop - ttl_ms div {step_ms:d}", "stop", longest)
+        .join(per_block.agg(F.hll_union_agg("sketch").alias("sketch")), list(BLOCK), "left")
         .groupBy((F.col("id") * step_ms).alias("as_of_ms"), "ttl_ms")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("user_count"))
     )

@@ -54,19 +54,21 @@ def repeated_records(rows: DataFrame) -> DataFrame:
             F.count("*").alias("copy_count"),
         )
         .where("copy_count > 1")
-        .selectExpr("first.seq AS first_seq", "user_id", "amount", "ts_ms", "copy_count", "last_ms - first.arrival_ms AS span_ms")
+        .withColumn("span_ms", elapsed(F.col("first.arrival_ms"), F.col("last_ms")))
+        .selectExpr("first.seq AS first_seq", "user_id", "amount", "ts_ms", "copy_count", "span_ms")
     )
 
 
 def silences(rows: DataFrame, longer_than_ms: int) -> DataFrame:
-    """The gaps between neighbouring arrivals, each with the ``backlog_count`` of rows stamped in it but sent after it."""
+    """The long gaps between arrivals, each with the ``backlog_count`` of rows stamped in it but sent after it."""
     # No gap fits inside a bucket this narrow, so only each bucket's first and last arrival matter.
     bursts = rows.groupBy(floor_div(F.col("arrival_ms"), longer_than_ms).alias("bucket")).agg(
         F.min("arrival_ms").alias("at_ms"), F.max("arrival_ms").alias("last_ms")
     )
     stamps = rows.where("ts_ms < arrival_ms").groupBy(F.col("ts_ms").alias("at_ms")).agg(F.count("*").alias("stamped"))
     marks = bursts.selectExpr("at_ms", "last_ms", "0L AS stamped").unionByName(stamps, allowMissingColumns=True)
-    slices = Slices.plan(rows.selectExpr("arrival_ms AS at_ms", "0L AS stamped"), [], ["at_ms", "stamped"])
+    instants = rows.selectExpr("explode(array(arrival_ms, ts_ms)) AS at_ms", "0L AS stamped")
+    slices = Slices.plan(instants, [], ["at_ms", "stamped"])
     return (
         with_running(marks, slices, {"gap_start_ms": running_max("last_ms")}, inclusive=False)
         .where("at_ms > gap_start_ms")
@@ -78,11 +80,11 @@ def silences(rows: DataFrame, longer_than_ms: int) -> DataFrame:
 
 def delay_quantiles(rows: DataFrame, per_milles: Sequence[int]) -> DataFrame:
     """Each arrival day's delay at every given per-mille rank, from a mergeable sketch with a rank error of 0.02%."""
-    ranks = [per_mille / 1000 for per_mille in per_milles]
+    delays = F.percentile_approx("delay_ms", [per_mille / 1000 for per_mille in per_milles], _QUANTILE_ACCURACY)
     return (
         rows.select(arrival_day(), delay_ms().alias("delay_ms"))
         .groupBy("arrival_day")
-        .agg(F.count("*").alias("txn_count"), F.percentile_approx("delay_ms", ranks, _QUANTILE_ACCURACY).alias("delays"))
+        .agg(F.count("*").alias("txn_count"), delays.alias("delays"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(per_milles)), "delays")).alias("per_mille", "delay_ms"))
         .select("arrival_day", "per_mille", "txn_count", "delay_ms")
     )

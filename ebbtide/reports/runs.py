@@ -15,7 +15,9 @@ from ebbtide.storage.scratch import materialize
 from ebbtide.window import ALL_USER_TTL_MS, PER_USER_TTL_MS, TtlWindow
 
 
-def replay_runs(parsed: DataFrame, per_user_ttl_ms: int = PER_USER_TTL_MS, all_user_ttl_ms: int = ALL_USER_TTL_MS) -> DataFrame:
+def replay_runs(
+    parsed: DataFrame, per_user_ttl_ms: int = PER_USER_TTL_MS, all_user_ttl_ms: int = ALL_USER_TTL_MS
+) -> DataFrame:
     """The average that each printed transaction led to, under the rule of the job that printed it.
 
     Lines carry no arrival time, so a run's clock is taken to be the greatest stamp it has printed so far.
@@ -24,7 +26,8 @@ def replay_runs(parsed: DataFrame, per_user_ttl_ms: int = PER_USER_TTL_MS, all_u
     slices = Slices.plan(printed, ["run_id"], ["seq"])
     clocked = materialize(with_running(printed, slices, {"arrival_ms": running_max("ts_ms")}))
     per_user = rolling_average(clocked.where("NOT is_prefixed"), TtlWindow(per_user_ttl_ms, keys=("run_id", "user_id")))
-    all_user = rolling_average(clocked.where("is_prefixed"), replace(TtlWindow.all_users(all_user_ttl_ms), keys=("run_id",)))
+    shared_by_run = replace(TtlWindow.all_users(all_user_ttl_ms), keys=("run_id",))
+    all_user = rolling_average(clocked.where("is_prefixed"), shared_by_run)
     return per_user.unionByName(all_user).selectExpr("run_id", "seq AS line_no", "user_id", "average_value")
 
 

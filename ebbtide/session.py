@@ -12,6 +12,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets adaptive execution size the partitions of what a step caches.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Lets a micro-batch reuse the compiled code of the one before, also across restarts within one application.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

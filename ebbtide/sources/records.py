@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.amounts import is_finite
 from ebbtide.functions.instants import epoch_ms
 
 RECORD_COLUMNS = ("seq", "user_id", "amount", "ts_ms", "arrival_ms")
@@ -36,7 +35,7 @@ def complete(rows: DataFrame) -> DataFrame:
 
 def finite(rows: DataFrame) -> DataFrame:
     """The complete records with a finite amount, which features, alerts and models work on."""
-    return rows.where(is_complete() & is_finite("amount"))
+    return complete(rows).where("abs(amount) < double('inf')")
 
 
 def rejected(rows: DataFrame) -> DataFrame:

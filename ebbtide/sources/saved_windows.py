@@ -24,7 +24,7 @@ def export_windows(rows: DataFrame, ttl_ms: int, piece_entries: int = 1000) -> D
     seen = profile(rows)
     saved_ms = seen.last_ms or 0
     live = rows.where(TtlWindow(ttl_ms).is_live(saved_ms))
-    slices = Slices.plan(live, ["user_id"], ["arrival_ms", "seq"])
+    slices = Slices.plan(live, ["user_id"], ["arrival_ms", "seq"], seen.row_count)
     placed = with_running(live, slices, {"place": running_sum(F.lit(1))}, inclusive=False).selectExpr(
         "user_id", f"int(place div {piece_entries:d}) AS piece_no", "struct(place, ts_ms, amount) AS entry"
     )
@@ -34,7 +34,8 @@ def export_windows(rows: DataFrame, ttl_ms: int, piece_entries: int = 1000) -> D
         placed.unionByName(first_pieces, allowMissingColumns=True)
         .groupBy("user_id", "piece_no")
         .agg(in_order.alias("entries"))
-        .select("user_id", "piece_no", instant(saved_ms).alias("saved_ms"), _total("entries").alias("running_sum"), "entries")
+        .withColumns({"saved_ms": instant(saved_ms), "running_sum": _total("entries")})
+        .select("user_id", "piece_no", "saved_ms", "running_sum", "entries")
     )
 
 

@@ -51,6 +51,16 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.child(name)} was written by someone else")
 
+    def move(self, source: str, target: str) -> None:
+        """Move a subfolder, or the rest of it if an earlier move broke off, as it can on an object store."""
+        if not self.has(source):
+            return
+        self._fs.mkdirs(self._entry(target).getParent())
+        for leaf in self.names(source) if self.has(target) else [""]:
+            moved = f"{target}/{leaf}"
+            if not self.has(moved) and not self._fs.rename(self._entry(f"{source}/{leaf}"), self._entry(moved)):
+                raise OSError(f"could not move {self.child(source)} to {self.child(target)}")
+
     def remove(self, name: str) -> None:
         self._fs.delete(self._entry(name), True)
 

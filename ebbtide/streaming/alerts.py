@@ -20,7 +20,9 @@ from ebbtide.streaming.window_state import WindowState
 class SpikeAlertJob(MicroBatchJob):
     """Alerts on a transaction far above the mean of its user's other live transactions."""
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike, ttl_ms: int, rule: SpikeRule = SpikeRule()) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | os.PathLike, ttl_ms: int, rule: SpikeRule = SpikeRule()
+    ) -> None:
         super().__init__(spark, folder)
         self.windows = WindowState(baseline_window(ttl_ms), values=["cents"])
         self.rule = rule

@@ -52,7 +52,8 @@ class LatestAverageJob(PerUserJob):
         changes = (
             averages.groupBy("user_id")
             .agg(F.max(F.struct("arrival_ms", "seq", "average_value")).alias("last"), F.count("*").alias("txn_count"))
-            .selectExpr("user_id", "last.seq AS last_seq", "last.arrival_ms AS last_arrival_ms", "last.average_value", "txn_count")
+            .select("user_id", "last.seq", "last.arrival_ms", "last.average_value", "txn_count")
+            .withColumnsRenamed({"seq": "last_seq", "arrival_ms": "last_arrival_ms"})
         )
         stored = step.state.saved.read("latest")
         if stored is not None:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.instants import EARLIEST_MS, instant
+from ebbtide.functions.instants import EARLIEST_MS, instant_sql
 from ebbtide.operators.profile import Profile, profile
 from ebbtide.storage.versions import Update, Version
 
@@ -34,7 +34,7 @@ def admit(state: Update, rows: DataFrame, values: Sequence[str] = ()) -> tuple[D
 
     A row that claims to have arrived before an earlier batch ended is taken to arrive at that end.
     """
-    rows = rows.withColumn("arrival_ms", F.greatest("arrival_ms", instant(clock_ms(state.saved))))
+    rows = rows.withColumn("arrival_ms", F.expr(f"greatest(arrival_ms, {instant_sql(clock_ms(state.saved))})"))
     seen = profile(rows, values)
     move_clock(state, seen.last_ms)
     return rows, seen

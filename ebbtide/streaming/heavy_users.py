@@ -19,8 +19,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from ebbtide.functions.instants import arrival_day
 from ebbtide.operators.arrow import ship_with_tasks
@@ -61,11 +63,12 @@ class HeavyUsersJob(StreamingJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         counters = math.ceil(4 / self.share)
+        summarise = partial(_summarise, counters=counters, schema=to_arrow_schema(StructType.fromDDL(_DAY_SUMMARY)))
         ship_with_tasks()
         summaries = (
             complete(stream)
             .select(arrival_day(), "user_id")
-            .mapInArrow(partial(_summarise, counters=counters), _DAY_SUMMARY)
+            .mapInArrow(summarise, _DAY_SUMMARY)
             .groupBy("arrival_day")
             .applyInPandasWithState(
                 lambda day, parts, state: _merge(day, parts, state, counters),
@@ -91,15 +94,14 @@ class HeavyUsersJob(StreamingJob):
         )
 
 
-def _summarise(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+def _summarise(batches: Iterator[pa.RecordBatch], counters: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     days = defaultdict(lambda: _Summary(counters))
     for batch in batches:
         counted = pa.table(batch).group_by(["arrival_day", "user_id"], use_threads=False).aggregate([([], "count_all")])
         for day, users in counted.to_pandas().groupby("arrival_day"):
             days[day].add(users["count_all"].sum(), users["user_id"], users["count_all"])
-    types = {"arrival_day": pa.date32(), "day_count": pa.int64(), "users": pa.list_(pa.string()), "counts": pa.list_(pa.int64())}
     rows = [{"arrival_day": day, **summary.fields()} for day, summary in days.items()]
-    yield pa.RecordBatch.from_pylist(rows, pa.schema(types))
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _merge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState, counters: int) -> Iterator[pd.DataFrame]:

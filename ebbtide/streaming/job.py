@@ -6,16 +6,18 @@ their state in Parquet tables. A job's folder holds::
 
     checkpoint/        Spark's record of which input belongs to which batch
     state/             the state tables, and the number of the last batch applied to them
+    staged/            outputs that are still being written
     <output>/step=N/   what step N appended to an output
 
-A step writes its outputs and its state and then publishes the state. If it fails before that, the
-retry has the same number and writes over its own partial output. If it fails after, the batch is
-recognised and skipped. Either way no row is lost or repeated.
+A step stages its outputs, publishes its state, and only then moves the outputs into place. If it fails
+before publishing, nobody has seen anything and the batch runs again. If it fails after, the batch is
+recognised and only the move is completed. Either way no row is lost or repeated.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -64,7 +66,8 @@ class StreamingJob(ABC):
         self._start(stream, availableNow=True).awaitTermination()
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        return self.writer(stream).option("checkpointLocation", self.folder.child("checkpoint")).trigger(**trigger).start()
+        writer = self.writer(stream).option("checkpointLocation", self.folder.child("checkpoint"))
+        return writer.trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
@@ -78,14 +81,15 @@ class Step:
 
     def append(self, output: str, rows: DataFrame) -> None:
         """Add ``rows`` to a Parquet output."""
-        self.state.submit(lambda: rows.write.mode("overwrite").parquet(self._own_part(output)))
+        self._stage(output, rows, "parquet")
 
     def append_lines(self, output: str, lines: DataFrame) -> None:
         """Add a single string column to a text output."""
-        self.state.submit(lambda: lines.write.mode("overwrite").text(self._own_part(output)))
+        self._stage(output, lines, "text")
 
-    def _own_part(self, output: str) -> str:
-        return self.folder.child(f"{output}/step={self.state.number}")
+    def _stage(self, output: str, rows: DataFrame, file_format: str) -> None:
+        staged = self.state.facts["staged"][output] = f"staged/{output}-{self.state.number}-{uuid.uuid4().hex[:12]}"
+        self.state.submit(lambda: rows.write.format(file_format).save(self.folder.child(staged)))
 
 
 class MicroBatchJob(StreamingJob):
@@ -110,7 +114,7 @@ class MicroBatchJob(StreamingJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a micro-batch, unless one with this number has been applied already."""
-        saved, now_ms = self.state.latest(), None
+        saved, now_ms = self._release_outputs(), None
         if batch_id <= saved.facts.get("batch_id", -1):
             return
         if IS_HEARTBEAT in batch.columns:
@@ -124,26 +128,34 @@ class MicroBatchJob(StreamingJob):
 
     def advance_clock(self, to_ms: int) -> None:
         """Let time pass without input while the job is stopped, so that whatever is due by ``to_ms`` happens."""
+        self._release_outputs()
         self._run_step(self._no_rows(), to_ms)
 
     def finish(self) -> None:
         """Declare the input ended, which releases whatever the job was holding back. No batch can follow."""
-        if not self.state.latest().facts.get("finished"):
+        if not self._release_outputs().facts.get("finished"):
             self._run_step(self._no_rows(), None, finished=True)
 
     def read(self, output: str, file_format: str = "parquet") -> DataFrame:
         """Everything that completed steps have appended to an output."""
-        rows = self.spark.read.format(file_format).load(self.folder.child(output))
-        return rows.where(F.col("step") <= self.state.latest().number).drop("step")
+        return self.spark.read.format(file_format).load(self.folder.child(output)).drop("step")
 
     def _run_step(self, rows: DataFrame, now_ms: int | None, **facts) -> None:
         with self.state.update() as state:
             if state.facts.get("finished"):
                 raise RuntimeError(f"the job in {self.folder.path} has finished and takes no more input")
-            state.facts.update(facts)
+            state.facts.update(facts, staged={})
             move_clock(state, now_ms)
             self.process(Step(rows, state, self.folder, is_final="finished" in facts))
+        self._release_outputs()
+
+    def _release_outputs(self) -> Version:
+        """Move what the last published step staged into place, unless it is there, and return that step's state."""
+        saved = self.state.latest()
+        for output, staged in saved.facts.get("staged", {}).items():
+            self.folder.move(staged, f"{output}/step={saved.number}")
+        return saved
 
     def _no_rows(self) -> DataFrame:
-        fields = StructType.fromDDL(self.input_schema)
-        return self.spark.range(1).where(F.lit(False)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.input_schema)]
+        return self.spark.range(1).where(F.lit(False)).select(*nulls)

@@ -63,7 +63,9 @@ class MessageAverageJob(PerUserJob):
         step.append("averages", averages.select(*AVERAGE_COLUMNS, "amount", "ts_ms"))
 
 
-def _possible_matches(state: Update, history: DataFrame, batch: DataFrame, on: Sequence[str], is_old: Column) -> DataFrame:
+def _possible_matches(
+    state: Update, history: DataFrame, batch: DataFrame, on: Sequence[str], is_old: Column
+) -> DataFrame:
     """A small part of a long ``history`` that includes every row equal to one of ``batch`` in the columns ``on``.
 
     ``is_old`` tests those columns, and should hold for most of the history and little of the batch. The old

@@ -13,7 +13,8 @@ from ebbtide.sources.tables import read_stream
 from ebbtide.storage.scratch import scratch_folder
 from ebbtide.streaming.job import StreamingJob
 
-DELIVERIES = 3
+_LEAST_DELIVERIES = 3
+_ROWS_PER_DELIVERY = 5_000_000_000
 
 
 class Inbox:
@@ -37,16 +38,18 @@ class Inbox:
             self._next_ms = until_ms + 1
 
 
-def delivery_times(table: DataFrame, deliveries: int = DELIVERIES) -> Sequence[int]:
+def delivery_times(table: DataFrame, deliveries: int | None = None) -> Sequence[int]:
     """Instants that cut a table's arrivals into equal stretches of time; the last takes all that remains."""
     seen = profile(table)
     if not seen.row_count:
         return [LATEST_MS]
-    return [*(seen.first_ms + (seen.last_ms - seen.first_ms) * n // deliveries for n in range(1, deliveries)), LATEST_MS]
+    deliveries = deliveries or max(_LEAST_DELIVERIES, seen.row_count // _ROWS_PER_DELIVERY)
+    span_ms = seen.last_ms - seen.first_ms
+    return [*(seen.first_ms + span_ms * n // deliveries for n in range(1, deliveries)), LATEST_MS]
 
 
-def replay(job: StreamingJob, table: DataFrame, deliveries: int = DELIVERIES) -> None:
-    """Stream all of ``table`` through a new ``job``, which stops after each delivery and restarts from its checkpoint."""
+def replay(job: StreamingJob, table: DataFrame, deliveries: int | None = None) -> None:
+    """Stream ``table`` through a new ``job``, which stops after each delivery and restarts from its checkpoint."""
     inbox = Inbox(table)
     for until_ms in delivery_times(table, deliveries):
         inbox.deliver(until_ms)

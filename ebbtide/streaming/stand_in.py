@@ -20,7 +20,8 @@ class StandInJob(StreamingJob):
         self.traffic = traffic
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stand_in(stream, self.traffic).writeStream.format("parquet").option("path", self.folder.child("transactions"))
+        mirrored = stand_in(stream, self.traffic)
+        return mirrored.writeStream.format("parquet").option("path", self.folder.child("transactions"))
 
     def transactions(self) -> DataFrame:
         return self.spark.read.schema(TRANSACTION_SCHEMA).parquet(self.folder.child("transactions"))

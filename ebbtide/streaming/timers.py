@@ -67,4 +67,5 @@ class LiveSpellsJob(PerUserJob):
         first_in_order = {"arrival_ms": instant(EARLIEST_MS), "seq": instant(0)}
         state.replace("open_spells", spells.where(~has_ended).withColumns(first_in_order))
         totals = [tally.count().alias("txn_count"), tally.total("amount").alias("total_amount")]
-        step.append("spells", spells.where(has_ended).select("user_id", "start_ms", "end_ms", *totals, "peak_live_rows"))
+        ended = spells.where(has_ended).select("user_id", "start_ms", "end_ms", *totals, "peak_live_rows")
+        step.append("spells", ended)

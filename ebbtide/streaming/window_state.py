@@ -13,13 +13,13 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.instants import EARLIEST_MS, instant
+from ebbtide.functions.instants import EARLIEST_MS, instant, instant_sql
 from ebbtide.operators.profile import Profile, profile
 from ebbtide.operators.rolling import to_averages
-from ebbtide.operators.sweep import AT, Sweep, as_carried, as_opening, window_events
+from ebbtide.operators.sweep import AT, Sweep, as_opening, as_reentries, window_events
 from ebbtide.storage.versions import Update, Version
 from ebbtide.streaming.clock import admit, clock_ms
 from ebbtide.window import TtlWindow
@@ -27,6 +27,9 @@ from ebbtide.window import TtlWindow
 # This many appends to the log are merged into one, as are this many such merges, to keep its files few.
 _APPENDS_PER_MERGE = 16
 
+# A longer log says too little about how many of its rows a batch touches, so those are counted instead.
+_SHORT_LOG_ROWS = 2_000_000
+
 
 @dataclass
 class _Progress:
@@ -39,6 +42,7 @@ class _Progress:
         places: The layout of the tallies.
         rewritten_ms: When expired rows were last cleared out of the log.
         appends: The number of appends to the log since then.
+        logged_rows: An upper bound on the rows in the log.
     """
 
     swept_ms: int = EARLIEST_MS
@@ -47,6 +51,7 @@ class _Progress:
     places: dict[str, Sequence[int]] = field(default_factory=dict)
     rewritten_ms: int = EARLIEST_MS
     appends: int = 0
+    logged_rows: int = 0
 
     @classmethod
     def of(cls, saved: Version) -> _Progress:
@@ -63,7 +68,7 @@ class Advance:
     sweep: Sweep
 
     def averages(self) -> DataFrame:
-        """The results emitted for the first window, as :func:`~ebbtide.operators.rolling.rolling_average` gives them."""
+        """The results emitted for the first window, in the form that ``rolling_average`` gives them."""
         return to_averages(self.totals.drop(*self.sweep.names()), self.sweep.windows[0])
 
 
@@ -85,18 +90,19 @@ class WindowState:
     def seed(self, state: Update, entries: DataFrame) -> None:
         """Start with ``entries`` already in the windows. They produce no results of their own."""
         entries = state.cache(entries.select(*self._held_columns))
-        state.facts["windows"] = asdict(_Progress(places=dict(profile(entries, self.values, "ts_ms").tally.places)))
+        seen = profile(entries, self.values, "ts_ms")
+        state.facts["windows"] = asdict(_Progress(places=dict(seen.tally.places), logged_rows=seen.row_count))
         state.replace("held", entries.sortWithinPartitions("ts_ms"))
 
     def held(self, saved: Version) -> DataFrame | None:
         """The live rows of a saved state; None before the first batch."""
         log = saved.read("held")
-        return None if log is None else log.where(F.col("ts_ms") >= instant(_Progress.of(saved).oldest_live_ms))
+        return None if log is None else log.where(f"ts_ms >= {instant_sql(_Progress.of(saved).oldest_live_ms)}")
 
     def has_expiries(self, saved: Version, now_ms: int) -> bool:
         """Whether a row of a saved state expires by ``now_ms``."""
         held = self.held(saved)
-        return held is not None and not held.where(~self._longest.is_live(now_ms)).isEmpty()
+        return held is not None and not held.where(self._longest.is_expired(now_ms)).isEmpty()
 
     def advance(self, state: Update, rows: DataFrame) -> Advance:
         """Admit a batch and bring the windows up to the clock."""
@@ -107,39 +113,42 @@ class WindowState:
         """Bring the windows up to ``now_ms``, given the rows since the last batch and a profile that covers them."""
         before, held = _Progress.of(state.saved), self.held(state.saved)
         sweep = Sweep(self.windows, seen.tally.widened(before.places))
-        changes = window_events(rows, self.windows, self.clock, now_ms).withColumns(sweep.changes())
-        event_count = seen.row_count * (1 + len(self.windows))
-        candidates = rows.select(*self._held_columns)
+        events, changes = window_events(rows, self.windows, self.clock, now_ms), sweep.changes()
+        new = known = rows.select(*self._held_columns)
         if held is not None:
-            changes = changes.unionByName(self._carried_changes(state.saved, sweep, now_ms), allowMissingColumns=True)
-            event_count = None
-            candidates = candidates.unionByName(held)
-
-        sums = [total for window in self.windows for total in sweep.tally.sums(sweep.prefix(window))]
-        is_occupied = sweep.tally.count(sweep.prefix(self._longest)) > 0
-        state.replace("totals", changes.groupBy(*sweep.keys).agg(*sums).where(is_occupied))
-        after = _Progress(now_ms, now_ms - self._longest.lifetime_ms + 1, self._lifetimes, dict(sweep.tally.places), now_ms)
+            known = new.unionByName(held)
+            events = events.unionByName(self._held_events(held, before, now_ms), allowMissingColumns=True)
+        if before.lifetimes == self._lifetimes:
+            events, changes = _with_opening_totals(events, changes, state.saved.read("totals"))
+
+        closing = events.groupBy(*sweep.keys).agg(*(F.sum(change).alias(name) for name, change in changes.items()))
+        state.replace("totals", closing.where(f"`{sweep.prefix(self._longest)}count` > 0"))
+        after = _Progress(
+            swept_ms=now_ms,
+            oldest_live_ms=now_ms - self._longest.lifetime_ms + 1,
+            lifetimes=self._lifetimes,
+            places=dict(sweep.tally.places),
+            rewritten_ms=now_ms,
+            logged_rows=before.logged_rows + seen.row_count,
+        )
         if before.lifetimes != self._lifetimes or now_ms - before.rewritten_ms >= self._longest.lifetime_ms:
-            self._write_log(state, candidates, now_ms)
+            self._write_log(state, known, now_ms)
         else:
             after.rewritten_ms, after.appends = before.rewritten_ms, before.appends + 1
-            self._append_to_log(state, rows.select(*self._held_columns), now_ms, after.appends)
+            self._append_to_log(state, new, now_ms, after.appends)
         state.facts["windows"] = asdict(after)
 
-        totals = sweep.totals_at_arrivals(changes, {name: name for name in sweep.names()}, event_count)
-        return Advance(totals, candidates.where(~self._longest.is_live(now_ms)), seen.row_count, sweep)
+        most_events = after.logged_rows * (1 + len(self.windows)) if before.logged_rows <= _SHORT_LOG_ROWS else None
+        totals = sweep.totals_at_arrivals(events, changes, most_events).drop("_opening", "_held_at")
+        return Advance(totals, known.where(self._longest.is_expired(now_ms)), seen.row_count, sweep)
 
-    def _carried_changes(self, saved: Version, sweep: Sweep, now_ms: int) -> DataFrame:
-        """What earlier batches contribute: each key's opening totals, and the held rows that expire by ``now_ms``."""
-        before = _Progress.of(saved)
-        held = self.held(saved).withColumn("_held_at", instant(before.swept_ms))
+    def _held_events(self, held: DataFrame, before: _Progress, now_ms: int) -> DataFrame:
+        """The departures of held rows up to ``now_ms``. If no saved totals count those rows, they also enter anew."""
+        held = held.withColumn("_held_at", instant(before.swept_ms))
         if before.lifetimes != self._lifetimes:
-            # There are no totals for these windows, so every held row enters them anew.
-            return as_carried(window_events(held, self.windows, "_held_at", now_ms).withColumns(sweep.changes()))
-        is_due = reduce(or_, (window.is_live(before.swept_ms) & ~window.is_live(now_ms) for window in self.windows))
-        events = window_events(held.where(is_due), self.windows, "_held_at", now_ms)
-        departures = events.where(F.col(AT) > instant(before.swept_ms)).withColumns(sweep.changes())
-        return as_carried(departures).unionByName(as_opening(saved.read("totals")), allowMissingColumns=True)
+            return as_reentries(window_events(held, self.windows, "_held_at", now_ms))
+        is_due = reduce(or_, (window.is_live(before.swept_ms) & window.is_expired(now_ms) for window in self.windows))
+        return window_events(held.where(is_due), self.windows, "_held_at", now_ms).where(f"{AT} > _held_at")
 
     def _append_to_log(self, state: Update, rows: DataFrame, now_ms: int, appends: int) -> None:
         parts = state.saved.parts("held")
@@ -152,3 +161,13 @@ class WindowState:
 
     def _write_log(self, state: Update, rows: DataFrame, now_ms: int, keeping: Sequence[str] = ()) -> None:
         state.replace("held", rows.where(self._longest.is_live(now_ms)).sortWithinPartitions("ts_ms"), keeping)
+
+
+def _with_opening_totals(
+    events: DataFrame, changes: dict[str, Column], totals: DataFrame
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Add each key's saved totals as its first event. They travel as one column, to keep all other events narrow."""
+    saved = [name for name in totals.columns if name in changes]
+    packed = totals.selectExpr("*", f"struct({', '.join(f'`{name}`' for name in saved)}) AS _opening").drop(*saved)
+    opened = {name: F.coalesce(F.expr(f"_opening.`{name}`"), changes[name]) for name in saved}
+    return events.unionByName(as_opening(packed), allowMissingColumns=True), {**changes, **opened}

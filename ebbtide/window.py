@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbtide.functions.instants import LATEST_MS, SECOND_MS, instant
+from ebbtide.functions.instants import LATEST_MS, SECOND_MS, instant_sql
 
 # The TTLs with which the per-user job and the all-user job run unless told otherwise.
 PER_USER_TTL_MS = 9 * SECOND_MS
@@ -56,16 +56,19 @@ class TtlWindow:
         """The least age at which a row has expired."""
         return self.ttl_ms + (self.closed == "both")
 
-    def expiry(self) -> Column:
-        """The first instant at which the row is no longer live; null if that is beyond the 64-bit range."""
-        return F.try_add("ts_ms", F.lit(self.lifetime_ms))
+    @property
+    def expiry_sql(self) -> str:
+        """The first instant at which a row is no longer live, in SQL; null if that is beyond the 64-bit range."""
+        return f"try_add(ts_ms, {self.lifetime_ms}L)"
+
+    def is_live(self, at_ms: int) -> Column:
+        """Whether a row is young enough at ``at_ms``. As a filter, this reaches the file scan."""
+        return F.expr(f"ts_ms >= {instant_sql(at_ms - self.lifetime_ms + 1)}")
 
-    def is_live(self, at_ms: Column | int) -> Column:
-        """Whether the row is young enough at ``at_ms``. For a fixed instant the test reaches the file scan."""
-        if isinstance(at_ms, Column):
-            return F.coalesce(self.expiry() > at_ms, F.col("ts_ms").isNotNull())
-        return F.col("ts_ms") >= instant(at_ms - self.lifetime_ms + 1)
+    def is_expired(self, at_ms: int) -> Column:
+        """The opposite of :meth:`is_live`."""
+        return F.expr(f"ts_ms < {instant_sql(at_ms - self.lifetime_ms + 1)}")
 
     def is_stale(self) -> Column:
-        """Whether the row had already expired when it arrived."""
-        return ~self.is_live(F.col("arrival_ms"))
+        """Whether a row had already expired when it arrived."""
+        return F.expr(f"coalesce({self.expiry_sql} <= arrival_ms, false)")

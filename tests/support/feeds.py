@@ -50,12 +50,16 @@ def odd_feed(seed: int, size: int = 400, step_ms: int = 500, dirty: bool = False
             [round(rng.uniform(1, 80), 2), 4.0, rng.uniform(100, 300), -12.3456, 0.0, 0.0004, 37_274_643.74, 1e18],
             [70, 12, 8, 4, 2, 2, 1, 1],
         )[0]
-        ts_ms = arrival_ms - step_ms * rng.choices([0, 1, 6, 17, 18, 19, 200, -3, -70], [55, 15, 8, 4, 5, 4, 3, 4, 2])[0]
+        ts_ms = arrival_ms - step_ms * rng.choices(
+            [0, 1, 6, 17, 18, 19, 200, -3, -70], [55, 15, 8, 4, 5, 4, 3, 4, 2]
+        )[0]
         row = Txn(seq, user, amount, ts_ms, arrival_ms)
         if rows and rng.random() < 0.08:
             row = rng.choice(rows[-40:])._replace(seq=seq, arrival_ms=arrival_ms)
         if dirty and rng.random() < 0.06:
-            flaws = [("user_id", None), ("ts_ms", None), *(("amount", x) for x in (None, math.nan, math.inf, -math.inf))]
+            flaws = [
+                ("user_id", None), ("ts_ms", None), *(("amount", x) for x in (None, math.nan, math.inf, -math.inf))
+            ]
             row = row._replace(**dict([rng.choice(flaws)]))
         rows.append(row)
     rng.shuffle(rows)

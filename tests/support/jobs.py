@@ -8,7 +8,9 @@ from ebbtide.streaming.job import MicroBatchJob
 from tests.support.feeds import frame
 
 
-def run_in_batches(new_job: Callable[[], MicroBatchJob], batches: Iterable[Sequence], first_id: int = 0) -> MicroBatchJob:
+def run_in_batches(
+    new_job: Callable[[], MicroBatchJob], batches: Iterable[Sequence], first_id: int = 0
+) -> MicroBatchJob:
     """Apply each batch twice, as a retry would, and each time with a new job object, as a restart would."""
     for batch_id, rows in enumerate(batches, start=first_id):
         for _ in range(2):

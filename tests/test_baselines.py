@@ -37,7 +37,9 @@ def test_spikes_match_brute_force(spark, whole_and_sliced):
     rows = odd_feed(21)
     result = flag_spikes(frame(spark, rows), TTL_MS, {"twice": SpikeRule(2), "fivefold": SpikeRule(5)})
     baselines = {row: brute_force.window_of(row, rows, baseline_window(TTL_MS)) for row in rows}
-    expected = [(row.seq, *(brute_force.is_spike(row, baseline, m) for m in (2, 5))) for row, baseline in baselines.items()]
+    expected = [
+        (row.seq, *(brute_force.is_spike(row, baseline, m) for m in (2, 5))) for row, baseline in baselines.items()
+    ]
     assert any(twice for _, twice, _ in expected)
     assert_rows(result.select("seq", "twice", "fivefold"), expected)
 

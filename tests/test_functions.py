@@ -5,10 +5,11 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from ebbtide.functions import amounts, blocks, instants, lines
+from ebbtide.functions import amounts, instants, lines
 from ebbtide.functions.instants import EARLIEST_MS, LATEST_MS
+from ebbtide.operators import blocks
 from tests.support import brute_force
-from tests.support.compare import rows_of
+from tests.support.compare import assert_rows, rows_of
 from tests.support.feeds import Txn, frame
 
 
@@ -31,7 +32,9 @@ def test_spans_stop_at_the_ends_of_the_range_instead_of_overflowing(spark):
 
 def test_arrival_day_is_the_utc_date(spark):
     rows = frame(spark, zip([-1, 0, instants.DAY_MS - 1]), "arrival_ms bigint")
-    assert rows_of(rows.select(instants.arrival_day())) == [(date(1969, 12, 31),), (date(1970, 1, 1),), (date(1970, 1, 1),)]
+    assert rows_of(rows.select(instants.arrival_day())) == [
+        (date(1969, 12, 31),), (date(1970, 1, 1),), (date(1970, 1, 1),)
+    ]
 
 
 def test_cents_take_halves_away_from_zero(spark):
@@ -42,7 +45,9 @@ def test_cents_take_halves_away_from_zero(spark):
 
 def test_three_figures_stay_within_half_a_percent_or_half_a_cent(spark):
     rng = random.Random(1)
-    values = [0.0, 1.005, 999.5, sys.float_info.max, *(rng.choice([-1, 1]) * 10 ** rng.uniform(-6, 30) for _ in range(2000))]
+    values = [
+        0.0, 1.005, 999.5, sys.float_info.max, *(rng.choice([-1, 1]) * 10 ** rng.uniform(-6, 30) for _ in range(2000))
+    ]
     for value, rounded in rows_of(doubles(spark, values).select("x", amounts.three_figures(F.col("x")))):
         assert abs(rounded - value) <= 0.005001 * max(abs(value), 1)
 
@@ -74,10 +79,9 @@ def test_line_layouts(spark):
 
 
 def test_blocks_cover_every_range_exactly_once(spark):
-    ranges = frame(spark, [(start, start + size) for start in range(20) for size in range(17)], "start int, stop int")
-    covering = blocks.blocks_covering(F.col("start"), F.col("stop"), 16)
-    shared = F.size(F.array_intersect(covering, blocks.blocks_containing(F.lit(13), 16)))
-    result = ranges.select("start", "stop", F.flatten(F.transform(covering, blocks.positions_in)), shared)
-    for start, stop, positions, blocks_with_13 in rows_of(result):
-        assert sorted(positions) == list(range(start, stop))
-        assert blocks_with_13 == (start <= 13 < stop)
+    ranges = [(start, start + size) for start in range(20) for size in range(17)]
+    expected = [(start, stop, position) for start, stop in ranges for position in range(start, stop)]
+    covered = blocks.per_covering_block(frame(spark, ranges, "start int, stop int"), "start", "stop", 16)
+    assert_rows(covered.select("start", "stop", F.explode(blocks.positions_in_block())), expected)
+    positions = blocks.per_containing_block(spark.range(40), "id", 16)
+    assert_rows(covered.join(positions, list(blocks.BLOCK)).select("start", "stop", "id"), expected)

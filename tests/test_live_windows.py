@@ -30,7 +30,9 @@ def test_live_rows_at_an_instant(spark, window):
     rows = odd_feed(31)
     at_ms = next(row for row in rows if row.ts_ms == row.arrival_ms).ts_ms + TTL_MS
     assert held(rows, PER_USER, at_ms) != held(rows, ALL_USERS, at_ms)
-    assert_rows(live.live_rows(frame(spark, rows), window, at_ms), [(*r, at_ms - r.ts_ms) for r in held(rows, window, at_ms)])
+    assert_rows(
+        live.live_rows(frame(spark, rows), window, at_ms), [(*r, at_ms - r.ts_ms) for r in held(rows, window, at_ms)]
+    )
 
 
 def test_live_totals_per_user_and_overall(spark):
@@ -70,13 +72,24 @@ def test_rows_are_evicted_by_the_first_arrival_that_finds_them_too_old(spark, wh
 def test_lookups_with_any_instant_and_ttl(spark, whole_and_sliced):
     rows, rng = odd_feed(36), random.Random(36)
     asked = [
-        (row.user_id, row.arrival_ms + rng.choice([0, 0, -1, -500, 3000]), rng.choice([1, 500, 3000, TTL_MS, rng.randrange(1, 200_000)]))
+        (
+            row.user_id,
+            row.arrival_ms + rng.choice([0, 0, -1, -500, 3000]),
+            rng.choice([1, 500, 3000, TTL_MS, rng.randrange(1, 200_000)]),
+        )
         for row in rows
     ]
-    asked += [("nobody", 5000, TTL_MS), ("busy", EARLIEST_MS, 5), ("busy", -5, LATEST_MS - 1), ("busy", LATEST_MS, LATEST_MS - 1)]
+    asked += [
+        ("nobody", 5000, TTL_MS),
+        ("busy", EARLIEST_MS, 5),
+        ("busy", -5, LATEST_MS - 1),
+        ("busy", LATEST_MS, LATEST_MS - 1),
+    ]
     invalid = [(None, 5, 5), ("busy", None, 5), ("busy", 5, None), ("busy", 5, 0), ("busy", 5, -5)]
     lookups = [(n, *lookup) for n, lookup in enumerate(asked + invalid)]
 
-    expected = [(n, True, *figures(held(rows, TtlWindow(ttl), at_ms, user))) for n, user, at_ms, ttl in lookups[: len(asked)]]
+    expected = [
+        (n, True, *figures(held(rows, TtlWindow(ttl), at_ms, user))) for n, user, at_ms, ttl in lookups[: len(asked)]
+    ]
     expected += [(n, False, None, None, None) for n, *_ in lookups[len(asked) :]]
     assert_rows(totals_at_lookups(frame(spark, rows), frame(spark, lookups + lookups[::7], LOOKUP_SCHEMA)), expected)

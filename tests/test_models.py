@@ -53,7 +53,9 @@ def test_scores_rank_held_out_fraud_first(stored, tmp_path, model, least_area):
 
 def test_later_rows_and_verdicts_do_not_affect_fraud_scores(spark, tmp_path):
     scores = fraud.train_and_score(frame(spark, ROWS), verdict_table(spark, VERDICTS), CUTOFF_MS, tmp_path / "all").rows
-    reversed_later = verdict_table(spark, VERDICTS + [(seq, not verdict, CUTOFF_MS + 1) for seq, verdict, _ in VERDICTS])
+    reversed_later = verdict_table(
+        spark, VERDICTS + [(seq, not verdict, CUTOFF_MS + 1) for seq, verdict, _ in VERDICTS]
+    )
     fewer = fraud.train_and_score(frame(spark, ROWS[:330]), reversed_later, CUTOFF_MS, tmp_path / "fewer").rows
     assert_rows(fewer, rows_of(scores.join(fewer, "seq", "left_semi")), tolerance=1e-7)
 
@@ -65,7 +67,9 @@ def test_the_stream_gives_the_same_scores_as_the_batch(spark, tmp_path, sliced):
     new_job().seed(feed, CUTOFF_MS)
     job = run_in_batches(new_job, awkward_batches(row for row in ROWS if row.arrival_ms > CUTOFF_MS))
     expected = rolling_average(feed, TtlWindow(WEEK_MS)).join(in_batch, ["seq", "user_id"])
-    assert_rows(job.read("scores"), rows_of(expected.select("seq", "user_id", "live_count", "average_value", "fraud_score")))
+    assert_rows(
+        job.read("scores"), rows_of(expected.select("seq", "user_id", "live_count", "average_value", "fraud_score"))
+    )
 
 
 @pytest.mark.parametrize("verdicts", [[], [(seq, True, 0) for seq, *_ in VERDICTS]], ids=["none", "one-sided"])
@@ -86,19 +90,25 @@ def test_next_amounts_are_predicted_better_than_by_the_average(stored, tmp_path)
     amount, average, predicted = np.array(rows_of(predictions.drop("seq", "user_id"))).T
     model_error, average_error = np.median(abs(predicted - amount)), np.median(abs(average - amount))
     assert model_error <= 0.85 * average_error
-    assert [quality["model_median_error"], quality["average_median_error"]] == pytest.approx([model_error, average_error], 0.01)
+    assert [quality["model_median_error"], quality["average_median_error"]] == pytest.approx(
+        [model_error, average_error], 0.01
+    )
 
 
 def test_a_prediction_never_sees_its_own_amount(spark, tmp_path):
     expected, previous = [], {}
     for row in ROWS:
         if row.arrival_ms > CUTOFF_MS and row.user_id in previous:
-            expected.append((*row[:3], brute_force.mean(brute_force.window_of(previous[row.user_id], ROWS, TtlWindow(WEEK_MS)))))
+            expected.append(
+                (*row[:3], brute_force.mean(brute_force.window_of(previous[row.user_id], ROWS, TtlWindow(WEEK_MS))))
+            )
         previous[row.user_id] = row
     predictions = predict_next_amounts(frame(spark, ROWS), CUTOFF_MS, tmp_path / "as is").rows
     assert_rows(predictions.drop("predicted_amount"), expected)
 
-    altered = predict_next_amounts(frame(spark, [*ROWS[:-1], ROWS[-1]._replace(amount=1e9)]), CUTOFF_MS, tmp_path / "altered").rows
+    altered = predict_next_amounts(
+        frame(spark, [*ROWS[:-1], ROWS[-1]._replace(amount=1e9)]), CUTOFF_MS, tmp_path / "altered"
+    ).rows
     assert_rows(altered.drop("amount"), rows_of(predictions.drop("amount")), tolerance=1e-7)
 
 
@@ -118,7 +128,9 @@ def test_segment_figures_match_brute_force_and_identical_users_share_a_segment(s
     for user in {row.user_id for row in rows}:
         own = [row for row in rows if row.user_id == user]
         in_burst = [len(brute_force.window_of(row, own, TtlWindow(TTL_MS))) > 1 for row in own]
-        expected.append((user, math.log(len(own)), np.mean([math.log1p(abs(r.amount)) for r in own]), np.mean(in_burst)))
+        expected.append(
+            (user, math.log(len(own)), np.mean([math.log1p(abs(r.amount)) for r in own]), np.mean(in_burst))
+        )
     assert_rows(segment_users(frame(spark, rows), TTL_MS).drop("segment_id"), expected)
 
     twins = frame(spark, [Txn(n, f"user{n}", 0.1, 0, 0) for n in range(9)])

@@ -25,7 +25,9 @@ def message(seq, arrival_ms, user, amount):
 def test_daily_loads_equal_one_run_and_can_be_repeated(spark, tmp_path):
     rows, window = odd_feed(101, step_ms=10 * MINUTE_MS), TtlWindow(DAY_MS * 3 // 2)
     windows = {row: window_of(row, rows, window) for row in rows}
-    expected = [(r.seq, r.user_id, len(w), mean(w), EPOCH + timedelta(r.arrival_ms // DAY_MS)) for r, w in windows.items()]
+    expected = [
+        (r.seq, r.user_id, len(w), mean(w), EPOCH + timedelta(r.arrival_ms // DAY_MS)) for r, w in windows.items()
+    ]
     table, feed, second_day = DailyAverages(spark, tmp_path, window.ttl_ms), frame(spark, rows), EPOCH + timedelta(1)
     table.backfill(feed)
     assert_rows(table.read(), expected)
@@ -53,9 +55,13 @@ def test_late_rows_restate_the_windows_they_enter(spark, tmp_path, whole_and_sli
 
     table = PublishedAverages(spark, tmp_path, TTL_MS)
     table.publish(frame(spark, early))
-    assert_rows(table.merge(frame(spark, late)), restated + [(r.seq, r.user_id, "inserted", None, mean(new[r])) for r in late])
+    assert_rows(
+        table.merge(frame(spark, late)), restated + [(r.seq, r.user_id, "inserted", None, mean(new[r])) for r in late]
+    )
     assert table.merge(frame(spark, late)).isEmpty()
-    assert_rows(table.read().select("seq", "live_count", "average_value"), [(r.seq, len(w), mean(w)) for r, w in new.items()])
+    assert_rows(
+        table.read().select("seq", "live_count", "average_value"), [(r.seq, len(w), mean(w)) for r, w in new.items()]
+    )
 
 
 def test_ingestion_splits_messages_into_transactions_and_quarantine(spark, tmp_path):

@@ -1,4 +1,7 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from ebbtide.queries import catalog, defining_sql
@@ -7,9 +10,16 @@ from tests.support.compare import assert_rows
 QUERIES = catalog()
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return data_dir / "sf0.001"
+@pytest.fixture(scope="module", params=["stored", "empty"])
+def tables(request, data_dir, tmp_path_factory):
+    """The smallest stored tables, and then the same tables without any rows."""
+    stored = data_dir / "sf0.001"
+    if request.param == "stored":
+        return stored
+    folder = tmp_path_factory.mktemp("empty", numbered=False)
+    for table in stored.glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -20,15 +30,26 @@ def database(tables):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries, run side by side: on tables this small one alone leaves most cores idle."""
+    selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda query: query(spark, str(tables)).toArrow(), QUERIES[name])
+            for name in dict.fromkeys(selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if defining_sql(query)])
-def test_query_returns_what_its_sql_states(spark, tables, database, name):
-    result, expected = QUERIES[name](spark, str(tables)), database.sql(defining_sql(QUERIES[name]))
-    assert result.columns == expected.columns
-    expected_rows = expected.fetchall()
-    assert expected_rows
-    assert_rows(result, expected_rows, tolerance=1e-9)
+def test_query_returns_what_its_sql_states(tables, results, database, name):
+    result, expected = results[name].result(), database.sql(defining_sql(QUERIES[name]))
+    assert result.column_names == expected.columns
+    assert result.num_rows or tables.name == "empty"
+    assert_rows([tuple(row.values()) for row in result.to_pylist()], expected.fetchall(), tolerance=1e-9)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not defining_sql(query)])
-def test_query_without_sql_runs_on_the_stored_tables(spark, tables, name):
-    assert QUERIES[name](spark, str(tables)).toArrow().num_rows
+def test_query_without_sql_returns_rows_unless_the_tables_are_empty(tables, results, name):
+    assert (results[name].result().num_rows == 0) == (tables.name == "empty")

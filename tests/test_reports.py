@@ -19,7 +19,10 @@ def test_user_average_beside_the_global_one(spark, sliced):
     rows = odd_feed(51) + [Txn(-2, "a", 0.1, -90_000, -90_000), Txn(-1, "b", -0.1, -90_000, -90_000)]
     expected = []
     for row in rows:
-        own, shared = (brute_force.mean(brute_force.window_of(row, rows, w)) for w in (TtlWindow(TTL_MS), TtlWindow.all_users(TTL_MS)))
+        own, shared = (
+            brute_force.mean(brute_force.window_of(row, rows, w))
+            for w in (TtlWindow(TTL_MS), TtlWindow.all_users(TTL_MS))
+        )
         expected.append((row.seq, row.user_id, own, shared, own / shared if shared else None))
     assert_rows(averages.user_and_global_averages(frame(spark, rows), TTL_MS), expected)
 
@@ -72,7 +75,9 @@ def test_delay_quantiles_are_delays_of_about_the_right_rank(spark):
     assert [row[:3] for row in result] == [(utc_date(0), 500, len(delays)), (utc_date(0), 990, len(delays))]
     for _, per_mille, count, delay in result:
         assert delay in delays
-        assert sum(d < delay for d in delays) / count - 0.002 <= per_mille / 1000 <= sum(d <= delay for d in delays) / count + 0.002
+        assert sum(d < delay for d in delays) / count - 0.002 <= per_mille / 1000 <= sum(
+            d <= delay for d in delays
+        ) / count + 0.002
 
 
 def test_state_sizes_match_brute_force(spark):
@@ -80,7 +85,9 @@ def test_state_sizes_match_brute_force(spark):
     for at_ms in range(-(-rows[0].arrival_ms // 2000) * 2000, rows[-1].arrival_ms + 1, 2000):
         arrived = [row for row in rows if row.arrival_ms <= at_ms]
         held = Counter(row.user_id for row in arrived if row.ts_ms > at_ms - TTL_MS)
-        expected.append((at_ms, held.total(), len(held), max(held.values(), default=0), len({r.user_id for r in arrived})))
+        expected.append(
+            (at_ms, held.total(), len(held), max(held.values(), default=0), len({r.user_id for r in arrived}))
+        )
     assert_rows(capacity.state_sizes(frame(spark, rows), TTL_MS, 2000), expected)
 
 
@@ -89,7 +96,9 @@ def test_distinct_user_estimates_are_close_and_count_the_empty_id(spark):
     rows = [Txn(n, f"user{rng.randrange(20_000)}", 1.0, rng.randrange(-500, 1500), 0) for n in range(40_000)]
     rows.append(Txn(-1, "", 1.0, 3000, 3100))
     result = rows_of(capacity.distinct_user_estimates(frame(spark, rows), [100, 700, 1200], 100))
-    assert sorted(row[:2] for row in result) == [(at_ms, ttl) for at_ms in range(0, 3101, 100) for ttl in (100, 700, 1200)]
+    assert sorted(row[:2] for row in result) == [
+        (at_ms, ttl) for at_ms in range(0, 3101, 100) for ttl in (100, 700, 1200)
+    ]
     for at_ms, ttl_ms, estimate in result:
         exact = len({row.user_id for row in rows if at_ms - ttl_ms < row.ts_ms <= at_ms})
         assert abs(estimate - exact) <= 0.04 * exact

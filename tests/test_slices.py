@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.operators import slices as slicing
+from ebbtide.operators.joins import join_per_key
 from ebbtide.operators.running import running_max, running_min, running_sum, with_running
 from ebbtide.operators.slices import SLICE, Slices
 from tests.support.compare import assert_rows, rows_of
@@ -41,10 +42,18 @@ def test_the_number_of_slices_is_bounded_whatever_the_setting(skewed, sliced, mo
     assert Slices.plan(skewed, [], ["at_ms", "seq"]).most_cuts < 120
 
 
+def test_a_join_keeps_every_row_of_hot_and_of_ordinary_keys(skewed):
+    sizes = skewed.where("user_id != '1'").groupBy("user_id").count()
+    joined = join_per_key(skewed, sizes, ["user_id"]).groupBy("user_id").agg(F.max("count"), F.count("*"))
+    assert_rows(joined, [(user, size, size) for user, size in rows_of(sizes)])
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_aggregates_cross_slices_also_for_a_null_key(spark, whole_and_sliced, inclusive):
     values = [(n * 37) % 101 - 50 for n in range(150)]
-    rows = frame(spark, [(key, n, x) for key in ("a", None) for n, x in enumerate(values)], "key string, n int, x bigint")
+    rows = frame(
+        spark, [(key, n, x) for key in ("a", None) for n, x in enumerate(values)], "key string, n int, x bigint"
+    )
     columns = {"total": running_sum("x"), "high": running_max("x"), "low": running_min("x")}
     result = with_running(rows, Slices.plan(rows, ["key"], ["n"]), columns, inclusive=inclusive)
 

@@ -25,17 +25,46 @@ MAPPING = ColumnMapping(seq="id", user="who", amount="paid", time="at")
 # Made-up payloads, most of them deliberately broken.
 SOUND = '{"userId":"a","amount":7.25,"timestamp":1741000000000}'
 PAYLOADS = [
-    *(None, "", " ", "null", "5", '"text"', '""', "{}", "[]", f"[{SOUND}]", f" \r\n{SOUND}\t", f"\f{SOUND}", f"﻿{SOUND}"),
+    *(
+        None,
+        "",
+        " ",
+        "null",
+        "5",
+        '"text"',
+        '""',
+        "{}",
+        "[]",
+        f"[{SOUND}]",
+        f" \r\n{SOUND}\t",
+        f"\f{SOUND}",
+        f"﻿{SOUND}",
+    ),
     *(SOUND + tail for tail in ("", " x", SOUND, ",", f",{SOUND}", "]", "]}", ',{"timestamp":0}]}', "// note", "\0")),
     *(head + SOUND for head in (",", '{}],"items":[{},')),
     SOUND.replace('"', "'"),
     SOUND.replace("userId", "userid"),
     SOUND.replace("userId", "\\u0075serId"),
-    *(SOUND.replace('"a"', user) for user in ('""', '" \\u00e9\\n\\ud83d\\udcb3"', "null", "7", "true", '["a"]', '"\t"', '"\\q"')),
-    *(SOUND.replace("7.25", x) for x in ("7", "-0.0", "8.799E+01", "1e-400", "1e999", "9" * 50, "9" * 400, "0.1" + "3" * 60)),
-    *(SOUND.replace("7.25", x) for x in ('"7.25"', '"NaN"', "NaN", "-Infinity", "null", "true", "07", "+7", ".5", "5.", "{}")),
-    *(SOUND.replace("1741000000000", x) for x in ("-0", "1.0", "1e3", '"1"', str(2**63 - 1), str(2**63), str(-(2**63)))),
-    *(SOUND[:-1] + more + "}" for more in (",", ',"amount":1', ',"amount":null', ',"x":{"amount":"b","amount":2}', ',"x":[1,]')),
+    *(
+        SOUND.replace('"a"', user)
+        for user in ('""', '" \\u00e9\\n\\ud83d\\udcb3"', "null", "7", "true", '["a"]', '"\t"', '"\\q"')
+    ),
+    *(
+        SOUND.replace("7.25", x)
+        for x in ("7", "-0.0", "8.799E+01", "1e-400", "1e999", "9" * 50, "9" * 400, "0.1" + "3" * 60)
+    ),
+    *(
+        SOUND.replace("7.25", x)
+        for x in ('"7.25"', '"NaN"', "NaN", "-Infinity", "null", "true", "07", "+7", ".5", "5.", "{}")
+    ),
+    *(
+        SOUND.replace("1741000000000", x)
+        for x in ("-0", "1.0", "1e3", '"1"', str(2**63 - 1), str(2**63), str(-(2**63)))
+    ),
+    *(
+        SOUND[:-1] + more + "}"
+        for more in (",", ',"amount":1', ',"amount":null', ',"x":{"amount":"b","amount":2}', ',"x":[1,]')
+    ),
     '{"amount":"x","userId":7,' + SOUND[1:],
     SOUND.replace("7.25", '{"twice":1,"twice":2}'),
     '{"userId":{"twice":1,"twice":2},' + SOUND[1:],
@@ -68,7 +97,9 @@ def test_times_are_read_as_utc_and_rounded_down(spark, time, expected_ms):
 
 
 def test_incomplete_rows_are_dropped_or_fail_in_strict_mode(spark):
-    source = frame(spark, [(1, "a", 1.0, 5, 8), (2, "a", None, 5, 9)], "id int, who string, paid double, at int, came int")
+    source = frame(
+        spark, [(1, "a", 1.0, 5, 8), (2, "a", None, 5, 9)], "id int, who string, paid double, at int, came int"
+    )
     assert rows_of(to_transactions(source, replace(MAPPING, arrival="came"))) == [(1, "a", 1.0, 5, 8)]
     assert to_transactions(source.where("id = 1"), MAPPING, strict=True).count() == 1
     with pytest.raises(PySparkException, match="seq 2"):
@@ -108,7 +139,9 @@ def test_printed_transactions_read_back_exactly(spark):
     rows = odd_feed(62) + [Txn(-1, "two\nlines", 2e23, -(2**63), 0)]
     printed = frame(spark, rows).selectExpr("*", "1L AS run_id", "seq AS line_no")
     parsed = parse_lines(printed.select("run_id", "line_no", transaction_line(TRANSACTION_PREFIX)))
-    assert_rows(parsed.select("line_no", "user_id", "amount", "ts_ms", "is_prefixed"), [(*row[:4], True) for row in rows], 0)
+    assert_rows(
+        parsed.select("line_no", "user_id", "amount", "ts_ms", "is_prefixed"), [(*row[:4], True) for row in rows], 0
+    )
 
 
 def test_only_whole_lines_with_numbers_in_range_are_recognised(spark):
@@ -149,7 +182,9 @@ def test_runs_are_replayed_and_audited_separately(spark):
         "Expiring transaction = 0 with value 1.0E0",
     ]
     parsed = parse_lines(console(spark, texts).where("line_no != 5").union(console(spark, texts[2:3], run_id=2)))
-    averages = [(1, 1, "a", 1.0), (1, 2, "b", 8.0), (1, 3, "a", 2.0), (1, 4, "c", 5.0), (1, 6, "a", 4.0), (2, 1, "a", 3.0)]
+    averages = [
+        (1, 1, "a", 1.0), (1, 2, "b", 8.0), (1, 3, "a", 2.0), (1, 4, "c", 5.0), (1, 6, "a", 4.0), (2, 1, "a", 3.0)
+    ]
     assert_rows(replay_runs(parsed), averages)
     assert_rows(audit_runs(parsed), [(1, 1, 5, 2, 4, 1), (2, 0, 1, 0, 1, 0)])
 
@@ -172,15 +207,29 @@ def test_exported_windows_hold_the_live_rows_in_order_and_read_back(spark, whole
 
 def test_audit_of_damaged_pieces(spark):
     entries = [(91, 1.0), (91, 1.0), (500, 4.0), (90, 8.0), (None, 1.0), (95, None), (95, math.nan), None]
-    pieces = [(1, "a", 100, 14.004, entries), (2, None, 100, 14.006, entries), (3, "b", 100, 0.0, None), (4, "b", 100, math.nan, [])]
+    pieces = [
+        (1, "a", 100, 14.004, entries),
+        (2, None, 100, 14.006, entries),
+        (3, "b", 100, 0.0, None),
+        (4, "b", 100, math.nan, []),
+    ]
     stored = frame(spark, pieces + pieces[:1], SCHEMAS["saved_windows"])
-    expected = [(1, "a", 4, 1, 3, 2.0, True), (2, None, 4, 1, 3, 2.0, False), (3, "b", 0, 0, 0, None, True), (4, "b", 0, 0, 0, None, False)]
+    expected = [
+        (1, "a", 4, 1, 3, 2.0, True),
+        (2, None, 4, 1, 3, 2.0, False),
+        (3, "b", 0, 0, 0, None, True),
+        (4, "b", 0, 0, 0, None, False),
+    ]
     assert_rows(audit_pieces(stored, 10), expected)
     assert_rows(saved_entries(stored).select("ts_ms", "amount"), entries[:4])
 
 
 def test_the_latest_closed_verdict_counts_and_fraud_wins_ties(spark):
-    verdicts = frame(spark, [(1, True, 1), (1, False, 2), (1, None, 3), (2, False, 2), (2, True, 2), (3, None, 1)], SCHEMAS["fraud_labels"])
+    verdicts = frame(
+        spark,
+        [(1, True, 1), (1, False, 2), (1, None, 3), (2, False, 2), (2, True, 2), (3, None, 1)],
+        SCHEMAS["fraud_labels"],
+    )
     assert_rows(latest_labels(verdicts), [(1, False), (2, True)])
     assert_rows(latest_labels(verdicts, decided_by_ms=1), [(1, True)])
 

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from ebbtide.storage.folder import Folder
 from ebbtide.storage.scratch import materialize, scratch_folder
 from ebbtide.storage.text import write_average_lines, write_transaction_lines
 from ebbtide.storage.versions import VersionedTables
@@ -18,7 +19,9 @@ def test_text_folders_hold_exactly_the_lines(spark, tmp_path):
     rows = frame(spark, [Txn(1, "usér", 2.0, -1, 0), Txn(2, "usér", 2.0, -1, 0)])
     write_transaction_lines(rows, str(tmp_path / "plain"))
     write_transaction_lines(rows, str(tmp_path / "prefixed"), prefixed=True)
-    write_average_lines(rows.selectExpr("user_id", "amount / 8e3 AS average_value"), str(tmp_path / "averages"), prefixed=True)
+    write_average_lines(
+        rows.selectExpr("user_id", "amount / 8e3 AS average_value"), str(tmp_path / "averages"), prefixed=True
+    )
     assert lines_in(tmp_path / "plain") == ["Transaction(userId=usér, amount=2.0, timestamp=-1)"] * 2
     assert lines_in(tmp_path / "prefixed") == ["Transaction: Transaction(userId=usér, amount=2.0, timestamp=-1)"] * 2
     assert lines_in(tmp_path / "averages") == ["User Average: UserAverage(userId=usér, averageValue=2.5E-4)"] * 2
@@ -43,6 +46,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_move_that_broke_off_is_completed(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    for name in ("source/copied", "source/waiting", "target/copied", "target/moved"):
+        folder.publish_text(name, "")
+    folder.move("source", "target")
+    assert folder.names("target") == ["copied", "moved", "waiting"]
+
+
 def test_a_failed_update_changes_nothing(spark, tmp_path):
     tables = VersionedTables(spark, tmp_path)
     with tables.update() as update:

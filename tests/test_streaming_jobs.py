@@ -1,5 +1,4 @@
 import json
-import math
 import random
 from collections import Counter
 from datetime import date
@@ -38,13 +37,17 @@ ACCEPTED, FINITE = brute_force.accepted(FEED), brute_force.finite(FEED)
 def test_every_tenth_row_is_reported(spark, tmp_path):
     job = run_in_batches(partial(ProgressJob, spark, tmp_path), BATCHES)
     tenths = list(enumerate(ACCEPTED, start=1))[9::10]
-    assert_rows(job.read("milestones"), [(n, r.seq, r.arrival_ms, f"Generated {n} transactions so far...") for n, r in tenths])
+    assert_rows(
+        job.read("milestones"), [(n, r.seq, r.arrival_ms, f"Generated {n} transactions so far...") for n, r in tenths]
+    )
 
 
 def test_serving_table_has_each_users_last_average(spark, tmp_path):
     job = run_in_batches(partial(LatestAverageJob, spark, tmp_path, TTL_MS), BATCHES)
     last, counts = {row.user_id: row for row in FINITE}, Counter(row.user_id for row in FINITE)
-    expected = [(user, r.seq, r.arrival_ms, mean(window_of(r, FINITE, WINDOW)), counts[user]) for user, r in last.items()]
+    expected = [
+        (user, r.seq, r.arrival_ms, mean(window_of(r, FINITE, WINDOW)), counts[user]) for user, r in last.items()
+    ]
     assert_rows(job.serving_table(), expected)
 
 
@@ -53,7 +56,9 @@ def test_event_time_rows_are_emitted_once_their_wait_is_over(spark, tmp_path):
     job = run_in_batches(partial(EventTimeAverageJob, spark, tmp_path, TTL_MS, wait_ms), BATCHES)
     in_time = [row for row in FINITE if row.arrival_ms - row.ts_ms <= wait_ms]
     expected = {row: (row.seq, row.user_id, True, None) for row in FINITE}
-    expected.update({row: (row.seq, row.user_id, False, mean(window_of(row, in_time, WINDOW, "ts_ms"))) for row in in_time})
+    expected.update(
+        {row: (row.seq, row.user_id, False, mean(window_of(row, in_time, WINDOW, "ts_ms"))) for row in in_time}
+    )
     waiting = {row for row in in_time if row.ts_ms + wait_ms >= FINITE[-1].arrival_ms}
     assert waiting
     assert_rows(job.read("averages"), [result for row, result in expected.items() if row not in waiting])
@@ -93,7 +98,14 @@ def test_spells_are_chains_of_overlapping_lives(spark, tmp_path):
             spells.append(current[row.user_id])
         current[row.user_id].append(row)
     summaries = [
-        (s[0].user_id, s[0].arrival_ms, max(r.ts_ms for r in s) + TTL_MS, len(s), total(s), max(len(window_of(r, s, WINDOW)) for r in s))
+        (
+            s[0].user_id,
+            s[0].arrival_ms,
+            max(r.ts_ms for r in s) + TTL_MS,
+            len(s),
+            total(s),
+            max(len(window_of(r, s, WINDOW)) for r in s),
+        )
         for s in spells
     ]
     assert_rows(job.read("spells"), [summary for summary in summaries if summary[2] <= FINITE[-1].arrival_ms])
@@ -108,7 +120,10 @@ def test_repeats_of_live_records_are_dropped(spark, tmp_path):
         seen.add(row[1:4])
     assert len(kept) < len(FINITE)
     windows = {row.seq: window_of(row, kept, WINDOW) for row in kept}
-    assert_rows(job.read("averages").select("seq", "live_count", "average_value"), [(s, len(w), mean(w)) for s, w in windows.items()])
+    assert_rows(
+        job.read("averages").select("seq", "live_count", "average_value"),
+        [(s, len(w), mean(w)) for s, w in windows.items()],
+    )
 
 
 def test_repeats_of_old_and_of_future_stamped_records_are_recognised_after_a_restart(spark, tmp_path):
@@ -161,10 +176,16 @@ def test_each_request_is_answered_once(spark, tmp_path, in_step):
 @pytest.mark.parametrize("half_life_ms", [20_000, 150], ids=["one era", "several eras"])
 def test_decayed_average(spark, tmp_path, half_life_ms):
     job = run_in_batches(partial(DecayedAverageJob, spark, tmp_path, half_life_ms), BATCHES)
-    result = {seq: figures for seq, *figures in rows_of(job.read("averages").select("seq", "weight_sum", "average_value"))}
+    result = {
+        seq: figures for seq, *figures in rows_of(job.read("averages").select("seq", "weight_sum", "average_value"))
+    }
     assert job.read("averages").count() == len(FINITE)
     for n, row in enumerate(FINITE):
-        weights = {r: 0.5 ** ((row.arrival_ms - r.arrival_ms) / half_life_ms) for r in FINITE[: n + 1] if r.user_id == row.user_id}
+        weights = {
+            r: 0.5 ** ((row.arrival_ms - r.arrival_ms) / half_life_ms)
+            for r in FINITE[: n + 1]
+            if r.user_id == row.user_id
+        }
         weight_sum, mass = sum(weights.values()), sum(r.amount * weight for r, weight in weights.items())
         assert result[row.seq] == pytest.approx([weight_sum, mass / weight_sum], rel=1e-11, abs=1e-60)
 
@@ -184,7 +205,9 @@ def test_bucketed_average_expires_late_but_never_early_and_keeps_little_state(sp
 def test_spike_alerts(spark, tmp_path):
     job = run_in_batches(partial(SpikeAlertJob, spark, tmp_path, TTL_MS), BATCHES)
     baselines = {row: window_of(row, FINITE, baseline_window(TTL_MS)) for row in FINITE}
-    expected = [(*row[:3], len(b), brute_force.mean_of_cents(b)) for row, b in baselines.items() if brute_force.is_spike(row, b)]
+    expected = [
+        (*row[:3], len(b), brute_force.mean_of_cents(b)) for row, b in baselines.items() if brute_force.is_spike(row, b)
+    ]
     assert expected
     assert_rows(job.read("alerts"), expected)
 
@@ -194,18 +217,25 @@ def test_velocity_alerts_pause_across_batches(spark, tmp_path):
     windows = {row: window_of(row, FINITE, WINDOW) for row in FINITE}
     alerts = brute_force.after_pauses([row for row, inside in windows.items() if len(inside) >= 5], TTL_MS)
     assert alerts
-    assert_rows(job.read("alerts"), [(r.seq, r.user_id, r.arrival_ms, len(windows[r]), total(windows[r])) for r in alerts])
+    assert_rows(
+        job.read("alerts"), [(r.seq, r.user_id, r.arrival_ms, len(windows[r]), total(windows[r])) for r in alerts]
+    )
 
 
 def test_heavy_users_are_found_among_many_light_ones(spark, tmp_path):
     rng = random.Random(93)
     users = [""] * 6000 + ["just heavy"] * 201 + ["too light"] * 99 + [f"user{n % 5000}" for n in range(13_700)]
-    rows = [Txn(n, user, 1.0, 0, day * DAY_MS + rng.randrange(DAY_MS)) for day in range(2) for n, user in enumerate(users)]
+    rows = [
+        Txn(n, user, 1.0, 0, day * DAY_MS + rng.randrange(DAY_MS)) for day in range(2) for n, user in enumerate(users)
+    ]
     job = HeavyUsersJob(spark, tmp_path, share=0.01)
     replay(job, frame(spark, [*rows, Txn(-1, None, 1.0, 0, 5)]))
 
     result = rows_of(job.heavy_users())
-    assert_rows([row[:3] for row in result], [(date(1970, 1, day), user, 20_000) for day in (1, 2) for user in ("", "just heavy")])
+    assert_rows(
+        [row[:3] for row in result],
+        [(date(1970, 1, day), user, 20_000) for day in (1, 2) for user in ("", "just heavy")],
+    )
     assert all(0 <= users.count(user) - estimate <= 50 for _, user, _, estimate in result)
 
 

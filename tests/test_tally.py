@@ -31,7 +31,9 @@ def test_sums_are_exact_for_any_doubles(spark, groups):
 
 
 def test_non_finite_values_follow_ieee_arithmetic(spark):
-    groups = [[1.5, math.inf], [1.5, -math.inf], [math.inf, -math.inf], [math.nan, 2.0], [math.inf, math.inf], [0.0], [2.5]]
+    groups = [
+        [1.5, math.inf], [1.5, -math.inf], [math.inf, -math.inf], [math.nan, 2.0], [math.inf, math.inf], [0.0], [2.5]
+    ]
     sums, tally = tallied(spark, groups)
     assert_rows(sums.select("arrival_ms", tally.total("x")), enumerate(map(sum, groups)))
 

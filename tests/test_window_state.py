@@ -52,6 +52,8 @@ def test_a_longer_ttl_keeps_what_was_live_but_revives_nothing(spark, tmp_path):
 
 
 def test_a_shorter_ttl_applies_at_once(spark, tmp_path):
-    run_in_batches(partial(AverageTableJob, spark, tmp_path, 1000), [[Txn(8, "a", 1.0, 0, 0), Txn(2, "a", 2.0, 95, 100)]])
+    run_in_batches(
+        partial(AverageTableJob, spark, tmp_path, 1000), [[Txn(8, "a", 1.0, 0, 0), Txn(2, "a", 2.0, 95, 100)]]
+    )
     job = run_in_batches(partial(AverageTableJob, spark, tmp_path, 10), [[Txn(3, "a", 4.0, 100, 100)]], first_id=1)
     assert_rows(job.read("averages").select("seq", "average_value"), [(8, 1.0), (2, 1.5), (3, 3.0)])

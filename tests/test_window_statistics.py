@@ -43,7 +43,9 @@ def test_deviation_is_precise_for_close_amounts_and_zero_for_equal_ones(spark, w
     close = [Txn(n, "close", 37_274_643.74 + n % 3 / 100, n, n) for n in range(200)]
     equal = [Txn(1000 + n, "equal", 1e18 if n == 0 else 0.1, n, n) for n in range(200)]
     window = TtlWindow(80)
-    assert_rows(spread_columns(rolling_spread(frame(spark, close + equal), window)), spreads(close + equal, window), 1e-6)
+    assert_rows(
+        spread_columns(rolling_spread(frame(spark, close + equal), window)), spreads(close + equal, window), 1e-6
+    )
 
 
 def test_slices_stay_whole_across_arrow_batches_and_chunks(spark, sliced, monkeypatch):
