@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.operators.slices import Slices
+from ebbtide.operators.slices import IS_HOT, Slices
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
@@ -19,5 +19,6 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_c
     slices = Slices.plan(rows, keys, keys, row_count)
     if not slices.any_hot:
         return rows.join(per_key, list(keys))
-    (hot_rows, other_rows), (hot_matches, _) = slices.split(rows), slices.split(per_key)
-    return other_rows.join(per_key, list(keys)).unionByName(hot_rows.join(F.broadcast(hot_matches), list(keys)))
+    marked, hot_matches = slices.mark(rows), slices.mark(per_key).where(IS_HOT).drop(IS_HOT)
+    others = marked.where(f"NOT {IS_HOT}").drop(IS_HOT).join(per_key, list(keys))
+    return others.unionByName(rows.join(F.broadcast(hot_matches), list(keys)))

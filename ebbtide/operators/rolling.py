@@ -35,13 +35,7 @@ def window_totals(
     """
     seen = profile(rows if outline is None else outline, values, clock)
     sweep = Sweep(windows, seen.tally)
-    totals = sweep.totals_at_arrivals(
-        window_events(rows, windows, clock, seen.last_ms),
-        sweep.changes(),
-        event_count=seen.row_count * (1 + len(windows)),
-        outline=None if outline is None else window_events(outline, windows, clock, seen.last_ms),
-    )
-    return totals.drop(*sweep.names())
+    return sweep.over_rows(rows, seen, clock, outline).drop(*sweep.names())
 
 
 def window_mean(window: TtlWindow, value: str = "amount") -> Column:
@@ -72,7 +66,7 @@ def rolling_average_with_ties(rows: DataFrame, window: TtlWindow) -> DataFrame:
     sweep = Sweep([window], seen.tally)
     together = materialize(rows.withColumns(seen.tally.parts()).groupBy(*position).agg(*seen.tally.sums()))
     events = window_events(together, [window], "ts_ms", seen.last_ms)
-    totals = sweep.totals_at_arrivals(events, sweep.changes(stored=True), event_count=2 * seen.row_count)
+    totals = sweep.over_events(events, sweep.changes(stored=True), event_count=2 * seen.row_count)
     copies = seen.tally.count()
     averages = to_averages(totals, window).withColumn("_copies", copies).drop(*sweep.names(), *seen.tally.names())
     if not together.where(copies > _COPIES_PER_TASK).isEmpty():

@@ -47,11 +47,12 @@ def with_running(
     The rows are shuffled and sorted once, by slice. What the earlier slices of a hot key contribute
     comes from a second scan, which reduces them to one row per slice before it shuffles. If ``rows``
     is costly to compute, pass the same rows without the costly columns as ``outline`` for that scan.
+    With an outline, ``rows`` may also come with their slices already assigned.
     """
     frame = Window.partitionBy(*slices.group).orderBy(*slices.order)
     frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     within = [spec.aggregate(spec.value).over(frame).alias(f"_within{n}") for n, spec in enumerate(columns.values())]
-    result = slices.arrange(slices.assign(rows)).select("*", *within)
+    result = slices.arrange(rows if SLICE in rows.columns else slices.assign(rows)).select("*", *within)
     if slices.any_hot:
         carried = before_each_slice(
             rows if outline is None else outline, slices, {f"_before{n}": s for n, s in enumerate(columns.values())}
@@ -61,7 +62,8 @@ def with_running(
         f"{spec.combine.format(f'_within{n}', f'_before{n}' if slices.any_hot else 'NULL')} AS `{name}`"
         for n, (name, spec) in enumerate(columns.items())
     ]
-    return result.selectExpr(*(f"`{name}`" for name in rows.columns if name not in columns), *combined)
+    kept = [f"`{name}`" for name in rows.columns if name not in (*columns, SLICE)]
+    return result.selectExpr(*kept, *combined)
 
 
 def before_each_slice(rows: DataFrame, slices: Slices, columns: Mapping[str, Running]) -> DataFrame:

@@ -22,6 +22,7 @@ from ebbtide.functions.evaluation import once
 
 SLICE = "_slice"
 LAST_SLICE = "_last_slice"
+IS_HOT = "_is_hot"
 
 HOT_KEY_ROWS_SETTING = "spark.ebbtide.hotKeyRows"
 
@@ -97,15 +98,17 @@ class Slices:
         numbers = {SLICE: once(F.expr("_passed")), LAST_SLICE: F.expr("coalesce(array_size(_cuts), 0)")}
         return located.withColumns(numbers).drop("_key_hash", "_passed", "_here", "_cuts")
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of hot keys, and all other rows."""
-        if not self.any_hot:
-            return rows.where(F.lit(False)), rows
-        hashed, hot = rows.select("*", self._key_hash()), F.broadcast(self.cuts.select("_key_hash"))
-        return tuple(hashed.join(hot, "_key_hash", how).drop("_key_hash") for how in ("left_semi", "left_anti"))
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add whether each row's key is hot. Only the keys are needed, and there must be a hot one."""
+        hot = F.broadcast(self.cuts.selectExpr("_key_hash", f"true AS {IS_HOT}"))
+        marked = rows.select("*", self._key_hash()).join(hot, "_key_hash", "left")
+        return marked.withColumn(IS_HOT, F.isnotnull(IS_HOT)).drop("_key_hash")
 
     def arrange(self, assigned: DataFrame) -> DataFrame:
-        """Shuffle assigned rows so that each slice lies in one partition, together and in order."""
+        """Shuffle assigned rows so that each slice lies in one partition, together and in order.
+
+        Spark leaves out the shuffle if the rows are already partitioned by :attr:`group`.
+        """
         return assigned.repartition(*self.group).sortWithinPartitions(*self.group, *self.order)
 
     def attach(self, assigned: DataFrame, per_slice: DataFrame) -> DataFrame:

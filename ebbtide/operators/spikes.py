@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.amounts import cents
 from ebbtide.operators.profile import profile
-from ebbtide.operators.sweep import Sweep, window_events
+from ebbtide.operators.sweep import Sweep
 from ebbtide.window import TtlWindow
 
 
@@ -46,6 +46,5 @@ def flag_spikes(rows: DataFrame, ttl_ms: int, rules: dict[str, SpikeRule]) -> Da
     rows = with_cents(rows)
     seen = profile(rows, ["cents"])
     sweep = Sweep([baseline_window(ttl_ms)], seen.tally)
-    events = window_events(rows, sweep.windows, until_ms=seen.last_ms)
-    totals = sweep.totals_at_arrivals(events, sweep.changes(), event_count=2 * seen.row_count)
-    return totals.withColumns({name: rule.matches(sweep) for name, rule in rules.items()}).drop(*sweep.names())
+    flags = {name: rule.matches(sweep) for name, rule in rules.items()}
+    return sweep.over_rows(rows, seen).withColumns(flags).drop(*sweep.names())

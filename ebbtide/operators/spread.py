@@ -134,13 +134,21 @@ def _live_ranges(kind: np.ndarray, seq: np.ndarray, bounds: np.ndarray, skip_own
 
 def _summaries_at(items: _Summary, start: np.ndarray, stop: np.ndarray, size: int) -> _Summary:
     """For each of ``size`` positions, the summary of the items whose range ``[start, stop)`` holds it."""
-    spanning = np.flatnonzero(start < stop)
-    items, start, stop = items.take(spanning), start[spanning], stop[spanning]
-    if not len(spanning):
-        return items.merged(start, size)
-    # Odd ends are settled at this level. What remains of each range is made of whole pairs of positions.
-    pairs = _summaries_at(items, (start + 1) // 2, stop // 2, (size + 1) // 2)
-    positions = np.arange(size)
-    left, right = np.flatnonzero(start % 2), np.flatnonzero(stop % 2)
-    parts = _Summary(*map(np.concatenate, zip(pairs.take(positions // 2), items.take(left), items.take(right))))
-    return parts.merged(np.concatenate([positions, start[left], stop[right] - 1]), size)
+    levels, spanning = [], np.flatnonzero(start < stop)
+    start, stop = start[spanning], stop[spanning]
+    while len(spanning) or not levels:
+        # Odd ends are settled at this level. What remains of each range is made of whole blocks of the next.
+        left, right = (start & 1).astype(bool), (stop & 1).astype(bool)
+        settled = items.take(np.concatenate([spanning[left], spanning[right]]))
+        levels.append(settled.merged(np.concatenate([start[left], stop[right] - 1]), size))
+        start, stop, size = (start + 1) >> 1, stop >> 1, (size + 1) >> 1
+        remains = start < stop
+        spanning, start, stop = spanning[remains], start[remains], stop[remains]
+
+    above = levels.pop()
+    while levels:
+        own = levels.pop()
+        blocks = np.arange(len(own.rows))
+        both = _Summary(*map(np.concatenate, zip(own, above.take(blocks >> 1))))
+        above = both.merged(np.tile(blocks, 2), len(blocks))
+    return above

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import EARLIEST_MS, LATEST_MS, instant, instant_sql
 from ebbtide.functions.tally import Tally
+from ebbtide.operators.profile import Profile
 from ebbtide.operators.running import running_sum, with_running
-from ebbtide.operators.slices import Slices
+from ebbtide.operators.slices import IS_HOT, LAST_SLICE, Slices
 from ebbtide.window import TtlWindow
 
 AT = "_at"
@@ -66,13 +67,31 @@ def window_events(
 
     A row that is stale on arrival departs right beside its own arrival, so no other row sees it.
     """
-    codes = _departure_codes(windows)
-    expiries = " ".join(f"WHEN {code} THEN {window.expiry_sql}" for code, window in zip(codes, windows))
-    events = (
-        rows.selectExpr("*", f"explode(array{(ARRIVAL, *codes)}) AS {EVENT}")
-        .selectExpr("*", f"CASE {EVENT} {expiries} ELSE `{clock}` END AS {AT}")
-        .where(f"{AT} <= {instant_sql(LATEST_MS if until_ms is None else until_ms)}")
-    )
+    events = rows.selectExpr("*", f"explode({_all_events_sql(windows)}) AS {EVENT}")
+    return _positioned(events, windows, clock, until_ms)
+
+
+def _shuffled_events(
+    rows: DataFrame, windows: Sequence[TtlWindow], clock: str, until_ms: int | None, slices: Slices
+) -> DataFrame:
+    """:func:`window_events`, partitioned by slice. Unless its key is hot, a row is repeated only after the shuffle."""
+    if not slices.any_hot:
+        return window_events(rows.repartition(*slices.group), windows, clock, until_ms)
+    all_events = _all_events_sql(windows)
+    packed = slices.mark(rows).selectExpr("*", f"explode(if({IS_HOT}, {all_events}, array(NULL))) AS {EVENT}")
+    packed = slices.assign(_positioned(packed, windows, clock, until_ms)).drop(AT, PHASE, IS_HOT, LAST_SLICE)
+    unpacked = F.expr(f"explode(if({EVENT} IS NULL, {all_events}, array({EVENT})))")
+    return _positioned(packed.repartition(*slices.group).withColumn(EVENT, unpacked), windows, clock, until_ms)
+
+
+def _all_events_sql(windows: Sequence[TtlWindow]) -> str:
+    return f"array{(ARRIVAL, *_departure_codes(windows))}"
+
+
+def _positioned(events: DataFrame, windows: Sequence[TtlWindow], clock: str, until_ms: int | None) -> DataFrame:
+    expiries = [f"WHEN {code} THEN {window.expiry_sql}" for code, window in zip(_departure_codes(windows), windows)]
+    events = events.selectExpr("*", f"CASE {EVENT} {' '.join(expiries)} ELSE `{clock}` END AS {AT}")
+    events = events.where(f"{AT} <= {instant_sql(LATEST_MS if until_ms is None else until_ms)}")
     phase = F.expr(f"if({AT} > `{clock}`, {_DUE_PHASE}, {_ARRIVAL_PHASE})")
     return events.withColumns({PHASE: phase, AT: F.expr(f"greatest({AT}, `{clock}`)")})
 
@@ -116,15 +135,24 @@ class Sweep:
             changes.update(self.tally.parts(self.prefix(window), sign, stored))
         return changes
 
-    def totals_at_arrivals(
-        self,
-        events: DataFrame,
-        changes: dict[str, Column],
-        event_count: int | None = None,
-        outline: DataFrame | None = None,
+    def over_rows(
+        self, rows: DataFrame, seen: Profile, clock: str = "arrival_ms", outline: DataFrame | None = None
+    ) -> DataFrame:
+        """The profiled ``rows``, with each window's tally, ``<name>_count`` and ``<name>_<value>`` sums."""
+        time_line = (self.windows, clock, seen.last_ms)
+        planned = window_events(rows if outline is None else outline, *time_line)
+        slices = Slices.plan(planned, self.keys, EVENT_ORDER, seen.row_count * (1 + len(self.windows)))
+        events = _shuffled_events(rows, *time_line, slices) if self.keys else window_events(rows, *time_line)
+        return self._totals_at_arrivals(events, slices, self.changes(), planned)
+
+    def over_events(self, events: DataFrame, changes: dict[str, Column], event_count: int | None = None) -> DataFrame:
+        """The same for the arrivals on a time line of the caller's own, whose events make the given ``changes``."""
+        slices = Slices.plan(events, self.keys, EVENT_ORDER, event_count)
+        return self._totals_at_arrivals(events, slices, changes, events)
+
+    def _totals_at_arrivals(
+        self, events: DataFrame, slices: Slices, changes: dict[str, Column], outline: DataFrame
     ) -> DataFrame:
-        """The arrivals among ``events``, with each window's tally, ``<name>_count`` and ``<name>_<value>`` sums."""
-        slices = Slices.plan(events if outline is None else outline, self.keys, EVENT_ORDER, event_count)
         sums = {name: running_sum(change) for name, change in changes.items()}
         swept = with_running(events, slices, sums, inclusive=self.windows[0].own_row != "never", outline=outline)
         totals = {}

@@ -50,7 +50,7 @@ class BucketedAverageJob(MicroBatchJob):
         entries = entries.withColumns({"is_new": F.isnotnull("seq"), **first})
         sweep = Sweep([self.window], tally)
         events = window_events(entries, sweep.windows, until_ms=clock_ms(state))
-        totals = sweep.totals_at_arrivals(events, sweep.changes(stored=True))
+        totals = sweep.over_events(events, sweep.changes(stored=True))
         step.append("averages", to_averages(totals.where("is_new"), self.window).select(*AVERAGE_COLUMNS))
 
 

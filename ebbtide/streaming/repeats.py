@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import instant
@@ -16,7 +16,7 @@ from ebbtide.streaming.averages import AVERAGE_COLUMNS, PerUserJob
 from ebbtide.streaming.clock import admit, clock_ms
 from ebbtide.streaming.job import Step
 
-_RECORD = ["user_id", "amount", "ts_ms"]
+_RECORD = ["ts_ms", "user_id", "amount"]
 
 
 class DedupAverageJob(PerUserJob):
@@ -32,8 +32,8 @@ class DedupAverageJob(PerUserJob):
         )
         held = self.windows.held(step.state.saved)
         if held is not None:
-            is_old = F.col("ts_ms") <= instant(clock_ms(step.state.saved))
-            firsts = firsts.join(_possible_matches(step.state, held, rows, _RECORD, is_old), _RECORD, "left_anti")
+            known = _possible_matches(step.state, held, rows, _RECORD, clock_ms(step.state.saved))
+            firsts = firsts.join(known, _RECORD, "left_anti")
         kept = step.state.cache(firsts.unionByName(rows.where(self.window.is_stale()).select(*firsts.columns)))
         advance = self.windows.advance_to(step.state, kept, seen, clock_ms(step.state))
         step.append("averages", advance.averages().select(*AVERAGE_COLUMNS))
@@ -52,8 +52,7 @@ class MessageAverageJob(PerUserJob):
         step.append("quarantine", quarantined(parsed))
         accepted, highest_seq = first_valid(parsed), step.state.facts.get("highest_seq")
         if highest_seq is not None:
-            is_old = F.col("seq") <= highest_seq
-            known = _possible_matches(step.state, self.read("transactions"), parsed, ["seq"], is_old)
+            known = _possible_matches(step.state, self.read("transactions"), parsed, ["seq"], highest_seq)
             accepted = accepted.join(known, "seq", "left_anti")
         [(step.state.facts["highest_seq"],)] = parsed.agg(F.greatest(F.max("seq"), F.lit(highest_seq))).collect()
 
@@ -64,15 +63,19 @@ class MessageAverageJob(PerUserJob):
 
 
 def _possible_matches(
-    state: Update, history: DataFrame, batch: DataFrame, on: Sequence[str], is_old: Column
+    state: Update, history: DataFrame, batch: DataFrame, on: Sequence[str], reached: int
 ) -> DataFrame:
     """A small part of a long ``history`` that includes every row equal to one of ``batch`` in the columns ``on``.
 
-    ``is_old`` tests those columns, and should hold for most of the history and little of the batch. The old
-    part of the batch is cached and counted, so Spark knows its size: if it is small enough to broadcast,
-    the history is only scanned, and otherwise it is shuffled.
+    The first of those columns grows with time and had got to about ``reached`` before the batch, so only the few
+    batch rows at or below that need to be looked up. They are cached first, so Spark knows their size: if
+    they are small enough to broadcast, the history is only scanned, and otherwise it is shuffled.
     """
-    history = history.select(*on)
-    old = state.cache(batch.where(is_old).select(*on).distinct())
-    recent = history.where(~is_old)
-    return recent.unionByName(history.where(is_old).join(old, on, "left_semi")) if old.count() else recent
+    history, position = history.select(*on), F.col(on[0])
+    ahead = history.where(position > instant(reached))
+    behind = state.cache(batch.where(position <= instant(reached)).select(*on).distinct())
+    [(earliest,)] = behind.agg(F.min(position)).collect()
+    if earliest is None:
+        return ahead
+    in_range = history.where(position.between(instant(earliest), instant(reached)))
+    return ahead.unionByName(in_range.join(behind, on, "left_semi"))

@@ -139,7 +139,7 @@ class WindowState:
         state.facts["windows"] = asdict(after)
 
         most_events = after.logged_rows * (1 + len(self.windows)) if before.logged_rows <= _SHORT_LOG_ROWS else None
-        totals = sweep.totals_at_arrivals(events, changes, most_events).drop("_opening", "_held_at")
+        totals = sweep.over_events(events, changes, most_events).drop("_opening", "_held_at")
         return Advance(totals, known.where(self._longest.is_expired(now_ms)), seen.row_count, sweep)
 
     def _held_events(self, held: DataFrame, before: _Progress, now_ms: int) -> DataFrame:
