@@ -3,8 +3,8 @@
 Each verdict depends on the verdicts before it, so one slice is decided in one ordered pass. Slices of
 a hot user are still decided side by side: each assumes the latest known verdicts for the slices before
 it, and passes repeat until no assumption turns out wrong. The first ``n`` slices are final after ``n``
-passes, so this ends with exactly the sequential result; in practice a few passes do, because one
-verdict barely moves a busy user's mean.
+passes, so this ends with exactly the sequential result. In practice the wrong assumptions dwindle
+geometrically, because one verdict barely moves a busy user's mean.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ def guarded_baselines(rows: DataFrame, ttl_ms: int, rule: SpikeRule = SpikeRule(
         weighed = assumed.select(*rows.columns, F.col("admitted").cast("long").alias("_rows"))
         return window_events(weighed, [window], until_ms=seen.last_ms)
 
-    verdicts = rows.withColumn("admitted", F.lit(True))
+    # Starting every slice from an empty baseline is a better first guess than one that admits every huge amount.
+    verdicts = rows.withColumn("admitted", F.lit(False))
     slices = Slices.plan(events_of(verdicts), window.keys, EVENT_ORDER, 2 * seen.row_count)
     kernel = partial(_decide, columns=rows.columns, rule=rule)
     decide = partial(map_slices, slices=slices, kernel=kernel, schema=extended_schema(rows, _VERDICT))

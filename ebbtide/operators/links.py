@@ -23,7 +23,7 @@ def linked_groups(rows: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Contract edges ``(node, other)`` with ``node > other`` until each node points at the least of its component.
+    """Rewire edges ``(node, other)`` with ``node > other`` until each node points at the least of its component.
 
     This is the alternating large-star and small-star method of Kiveris and others, "Connected Components
     in MapReduce and Beyond". It never adds edges, and needs about log(n) passes even for one long chain.

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.instants import elapsed
+from ebbtide.functions.instants import elapsed, floor_div
 from ebbtide.operators.joins import join_per_key
 from ebbtide.operators.rolling import rolling_average
 from ebbtide.storage.scratch import materialize
@@ -54,7 +54,16 @@ class PublishedAverages:
         return self._tables.read("averages")
 
     def _within_reach(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        """The stored rows within one TTL of the span of their user's new stamps."""
-        spans = new.groupBy("user_id").agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
+        """The stored rows within about one TTL of a new stamp of their user.
+
+        New stamps are summarised per TTL-long period, so that one very old stamp doesn't draw in all that followed.
+        """
+        period = floor_div(F.col("ts_ms"), self._window.ttl_ms)
+        spans = (
+            new.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+            .groupBy("user_id", "period")
+            .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
+        )
+        nearby = join_per_key(stored.withColumn("period", period), materialize(spans), ["user_id", "period"])
         distance = F.greatest(elapsed(F.col("ts_ms"), F.col("first_ms")), elapsed(F.col("last_ms"), F.col("ts_ms")))
-        return join_per_key(stored, materialize(spans), ["user_id"]).where(distance < self._window.ttl_ms)
+        return nearby.where(distance < self._window.ttl_ms)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.functions.instants import HOUR_MS, LATEST_MS, MINUTE_MS, WEEK_MS
+from ebbtide.functions.instants import HOUR_MS, MINUTE_MS, WEEK_MS
 from ebbtide.queries.inputs import (
     COMPLETE_TICKS_SQL,
     COMPLETE_TXNS_SQL,
@@ -31,7 +31,7 @@ from ebbtide.streaming.lookups import LookupJob, with_requests
 from ebbtide.streaming.printing import GlobalAverageJob, KeyedAverageJob
 from ebbtide.streaming.progress import ProgressJob
 from ebbtide.streaming.repeats import DedupAverageJob, MessageAverageJob
-from ebbtide.streaming.replay import Inbox, delivery_times, replay
+from ebbtide.streaming.replay import Inbox, even_cuts, replay
 from ebbtide.streaming.timers import LiveSpellsJob, TimerExpiryJob
 from ebbtide.window import ALL_USER_TTL_MS, PER_USER_TTL_MS
 
@@ -135,14 +135,15 @@ RESUME_FROM_SAVED_WINDOWS_SQL = f"""
 def restart_with_longer_ttl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stops the per-user job a week before the feed ends, and restarts it on its own state with a 7-day TTL."""
     feed, folder = read_table(spark, sf_dir, "txns"), scratch_folder(spark)
-    inbox, stop_ms = Inbox(feed), last_week_cutoff_ms(finite(feed))
+    stop_ms = last_week_cutoff_ms(finite(feed))
+    inbox = Inbox(feed, cuts=range(stop_ms, stop_ms + 1))
 
-    inbox.deliver(stop_ms)
+    inbox.deliver()
     first_run = AverageTableJob(spark, folder, PER_USER_TTL_MS)
     first_run.catch_up(inbox.stream)
     first_run.advance_clock(stop_ms)
 
-    inbox.deliver(LATEST_MS)
+    inbox.deliver()
     second_run = AverageTableJob(spark, folder, WEEK_MS)
     second_run.catch_up(inbox.stream)
     return second_run.read("averages").select("seq", "user_id", "ttl_ms", "average_value")
@@ -266,11 +267,11 @@ STREAM_LIVE_SPELLS_SQL = f"""
 def stream_answer_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answers a second stream of requests with the 9-second average last emitted for the user asked about."""
     feed = read_table(spark, sf_dir, "txns")
-    transactions, lookups = Inbox(feed), Inbox(read_table(spark, sf_dir, "window_lookups"), clock="as_of_ms")
+    cuts = even_cuts(feed)
+    transactions = Inbox(feed, cuts)
+    lookups = Inbox(read_table(spark, sf_dir, "window_lookups"), cuts, clock="as_of_ms")
     job = LookupJob(spark, scratch_folder(spark), PER_USER_TTL_MS)
-    for until_ms in delivery_times(feed):
-        transactions.deliver(until_ms)
-        lookups.deliver(until_ms)
+    while transactions.deliver() and lookups.deliver():
         job.catch_up(with_requests(transactions.stream, lookups.stream))
     job.finish()
     return job.read("answers")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,14 +12,28 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Lets adaptive execution size the partitions of what a step caches.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Lets a micro-batch reuse the compiled code of the one before, also across restarts within one application.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_OVERRIDING = threading.Lock()
+
 
 def get_session(app_name: str = "ebbtide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. The master and the resources come from ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for a moment. A streaming query that starts meanwhile keeps its own copy of them."""
+    with _OVERRIDING:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)

@@ -19,8 +19,9 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._entry(""))
+    def create(self, name: str = "") -> None:
+        """Create this folder, or a subfolder."""
+        self._fs.mkdirs(self._entry(name))
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))

@@ -55,6 +55,9 @@ class _Summary:
 class HeavyUsersJob(StreamingJob):
     """Lists every user with more than ``share`` of a day's rows, and nobody with less than three quarters of that."""
 
+    # The state has one small row per day, and every partition of it costs a commit in every batch.
+    query_settings = {"spark.sql.shuffle.partitions": "4"}
+
     def __init__(self, spark: SparkSession, folder: str | os.PathLike, share: float = 0.01) -> None:
         super().__init__(spark, folder)
         if not 0 < share < 1:

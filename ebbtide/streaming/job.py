@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ebbtide.session import overridden
 from ebbtide.sources.tables import TRANSACTION_SCHEMA
 from ebbtide.storage.folder import Folder
 from ebbtide.storage.versions import Update, Version, VersionedTables
@@ -39,6 +40,7 @@ class StreamingJob(ABC):
     """A restartable query that keeps its checkpoint and its outputs in one folder."""
 
     input_schema = TRANSACTION_SCHEMA
+    query_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
         self.spark = spark
@@ -67,7 +69,8 @@ class StreamingJob(ABC):
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self.writer(stream).option("checkpointLocation", self.folder.child("checkpoint"))
-        return writer.trigger(**trigger).start()
+        with overridden(stream.sparkSession, self.query_settings):
+            return writer.trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
@@ -95,6 +98,9 @@ class Step:
 class MicroBatchJob(StreamingJob):
     """A streaming job defined by what it does in one :class:`Step`. Batches must follow arrival order."""
 
+    # Lets adaptive execution size the partitions of what a step caches, so a small batch writes few files.
+    query_settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
     def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
         super().__init__(spark, folder)
         self.state = VersionedTables(spark, self.folder.child("state"))

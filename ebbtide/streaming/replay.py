@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.instants import EARLIEST_MS, LATEST_MS, instant
+from ebbtide.functions.instants import ceil_div, elapsed, instant
 from ebbtide.operators.profile import profile
 from ebbtide.sources.tables import read_stream
+from ebbtide.storage.folder import Folder
 from ebbtide.storage.scratch import scratch_folder
 from ebbtide.streaming.job import StreamingJob
 
@@ -20,37 +19,45 @@ _ROWS_PER_DELIVERY = 5_000_000_000
 class Inbox:
     """A file ``stream`` into which a table is delivered one stretch of time after another.
 
-    Deliver only while no query reads the stream, so that each delivery is seen whole.
+    Each delivery ends with one of the instants in ``cuts``, and a last one brings the rest. The table is
+    split in a single scan, without a shuffle.
     """
 
-    def __init__(self, table: DataFrame, clock: str = "arrival_ms") -> None:
+    def __init__(self, table: DataFrame, cuts: range = range(0), clock: str = "arrival_ms") -> None:
         self._table = table
-        self._clock = F.col(clock)
-        self._folder = scratch_folder(table.sparkSession)
-        self._next_ms = EARLIEST_MS
-        self.stream = read_stream(table.sparkSession, self._folder, table.schema)
-
-    def deliver(self, until_ms: int) -> None:
-        """Add the rows up to and including ``until_ms`` that haven't been delivered yet."""
-        if until_ms >= self._next_ms:
-            due = self._table.where(self._clock.between(instant(self._next_ms), instant(until_ms)))
-            due.write.parquet(f"{self._folder}/until-{until_ms}")
-            self._next_ms = until_ms + 1
-
-
-def delivery_times(table: DataFrame, deliveries: int | None = None) -> Sequence[int]:
-    """Instants that cut a table's arrivals into equal stretches of time; the last takes all that remains."""
+        self._folder = Folder(table.sparkSession, scratch_folder(table.sparkSession))
+        self._waiting = list(range(len(cuts) + 1))
+        cuts_passed = ceil_div(elapsed(instant(cuts.start), F.col(clock)), cuts.step)
+        delivery = F.least(F.greatest(cuts_passed, F.lit(0)), F.lit(len(cuts)))
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._folder.child("waiting"))
+        self._folder.create("inbox")
+        self.stream = read_stream(table.sparkSession, self._folder.child("inbox"), table.schema)
+
+    def deliver(self) -> bool:
+        """Make the next delivery, if one is left. No query may be reading the stream, or it might see only a part."""
+        if not self._waiting:
+            return False
+        number = self._waiting.pop(0)
+        source, target = f"waiting/delivery={number}", f"inbox/{number}"
+        if self._folder.has(source):
+            self._folder.move(source, target)
+        else:
+            self._table.where(F.lit(False)).write.parquet(self._folder.child(target))
+        return True
+
+
+def even_cuts(table: DataFrame, deliveries: int | None = None) -> range:
+    """Instants that cut a table's arrivals into equal stretches of time."""
     seen = profile(table)
     if not seen.row_count:
-        return [LATEST_MS]
+        return range(0)
     deliveries = deliveries or max(_LEAST_DELIVERIES, seen.row_count // _ROWS_PER_DELIVERY)
-    span_ms = seen.last_ms - seen.first_ms
-    return [*(seen.first_ms + span_ms * n // deliveries for n in range(1, deliveries)), LATEST_MS]
+    step_ms = (seen.last_ms - seen.first_ms) // deliveries + 1
+    return range(seen.first_ms + step_ms, seen.last_ms, step_ms)
 
 
 def replay(job: StreamingJob, table: DataFrame, deliveries: int | None = None) -> None:
     """Stream ``table`` through a new ``job``, which stops after each delivery and restarts from its checkpoint."""
-    inbox = Inbox(table)
-    for until_ms in delivery_times(table, deliveries):
-        inbox.deliver(until_ms)
+    inbox = Inbox(table, even_cuts(table, deliveries))
+    while inbox.deliver():
         job.catch_up(inbox.stream)
