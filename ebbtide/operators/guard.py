@@ -59,13 +59,14 @@ def guarded_baselines(rows: DataFrame, ttl_ms: int, rule: SpikeRule = SpikeRule(
 def _hot_events_with_openings(events: DataFrame, slices: Slices, tally: Tally) -> DataFrame:
     """The events of hot users, after rows that give each slice the baseline it is assumed to start from."""
     changes = tally.parts(sign=f"if({EVENT} = {ARRIVAL}, _rows, -_rows)")
-    balances = before_each_slice(events, slices, {name: running_sum(change) for name, change in changes.items()})
+    hot = slices.assign(events, hot_only=True)
+    balances = before_each_slice(hot, slices, {name: running_sum(change) for name, change in changes.items()})
     openings = (
         balances.where(f"{SLICE} > 0")
         .select("*", F.posexplode(tally.exact_terms("cents")).alias("_term", "cents"))
         .select(*slices.group, "cents", F.when(F.col("_term") == 0, tally.count()).otherwise(0).alias("_rows"))
     )
-    return slices.assign(events, hot_only=True).unionByName(as_opening(openings), allowMissingColumns=True)
+    return hot.unionByName(as_opening(openings), allowMissingColumns=True)
 
 
 def _decide(events: pa.Table, bounds: np.ndarray, columns: Sequence[str], rule: SpikeRule) -> pa.Table:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.operators.slices import SLICE, Slices
+from ebbtide.operators.slices import LAST_SLICE, SLICE, Slices
 
 
 class Running(NamedTuple):
@@ -52,12 +52,12 @@ def with_running(
     frame = Window.partitionBy(*slices.group).orderBy(*slices.order)
     frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     within = [spec.aggregate(spec.value).over(frame).alias(f"_within{n}") for n, spec in enumerate(columns.values())]
-    result = slices.arrange(rows if SLICE in rows.columns else slices.assign(rows)).select("*", *within)
+    assigned = rows if SLICE in rows.columns else slices.assign(rows)
+    result = slices.arrange(assigned).select("*", *within)
     if slices.any_hot:
-        carried = before_each_slice(
-            rows if outline is None else outline, slices, {f"_before{n}": s for n, s in enumerate(columns.values())}
-        )
-        result = slices.attach(result, carried)
+        carried = {f"_before{n}": spec for n, spec in enumerate(columns.values())}
+        scanned = assigned if outline is None else slices.assign(outline)
+        result = slices.attach(result, before_each_slice(scanned, slices, carried))
     combined = [
         f"{spec.combine.format(f'_within{n}', f'_before{n}' if slices.any_hot else 'NULL')} AS `{name}`"
         for n, (name, spec) in enumerate(columns.items())
@@ -66,10 +66,10 @@ def with_running(
     return result.selectExpr(*kept, *combined)
 
 
-def before_each_slice(rows: DataFrame, slices: Slices, columns: Mapping[str, Running]) -> DataFrame:
+def before_each_slice(assigned: DataFrame, slices: Slices, columns: Mapping[str, Running]) -> DataFrame:
     """One row per slice of a hot key, with the aggregates of the key's earlier slices; null for its first."""
     subtotals = (
-        slices.assign(rows, hot_only=True)
+        assigned.where(f"{LAST_SLICE} > 0")
         .groupBy(*slices.group)
         .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
     )

@@ -142,16 +142,21 @@ class Sweep:
         time_line = (self.windows, clock, seen.last_ms)
         planned = window_events(rows if outline is None else outline, *time_line)
         slices = Slices.plan(planned, self.keys, EVENT_ORDER, seen.row_count * (1 + len(self.windows)))
-        events = _shuffled_events(rows, *time_line, slices) if self.keys else window_events(rows, *time_line)
-        return self._totals_at_arrivals(events, slices, self.changes(), planned)
+        if self.keys:
+            events, second_scan = _shuffled_events(rows, *time_line, slices), planned
+        elif outline is None:
+            events, second_scan = planned, None
+        else:
+            events, second_scan = window_events(rows, *time_line), planned
+        return self._totals_at_arrivals(events, slices, self.changes(), second_scan)
 
     def over_events(self, events: DataFrame, changes: dict[str, Column], event_count: int | None = None) -> DataFrame:
         """The same for the arrivals on a time line of the caller's own, whose events make the given ``changes``."""
         slices = Slices.plan(events, self.keys, EVENT_ORDER, event_count)
-        return self._totals_at_arrivals(events, slices, changes, events)
+        return self._totals_at_arrivals(events, slices, changes)
 
     def _totals_at_arrivals(
-        self, events: DataFrame, slices: Slices, changes: dict[str, Column], outline: DataFrame
+        self, events: DataFrame, slices: Slices, changes: dict[str, Column], outline: DataFrame | None = None
     ) -> DataFrame:
         sums = {name: running_sum(change) for name, change in changes.items()}
         swept = with_running(events, slices, sums, inclusive=self.windows[0].own_row != "never", outline=outline)

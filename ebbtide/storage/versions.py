@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -84,14 +84,14 @@ class Update:
         ``changes`` is read several times, so it should be cached or stored. New files are clustered by
         key, which keeps later upserts of neighbouring keys to few files.
         """
-        stored, untouched = self.saved.read(name), []
-        if stored is not None:
-            located = stored.select(key, F.expr("substring_index(_metadata.file_path, '/', -2) AS file"))
-            touched = {file for (file,) in located.join(changes, key, "left_semi").select("file").distinct().collect()}
-            untouched = sorted({"/".join(path.split("/")[-2:]) for path in stored.inputFiles()} - touched)
-            if touched:
-                changes = changes.unionByName(self.saved.read(name, sorted(touched)).join(changes, key, "left_anti"))
-        self.replace(name, changes.repartitionByRange(key), keeping=untouched)
+        touched, untouched = self._files_with_keys(name, changes, key)
+        rows = changes.withColumn("_is_change", F.lit(True))
+        if touched:
+            rows = rows.unionByName(self.saved.read(name, touched).withColumn("_is_change", F.lit(False)))
+        # The shuffle that clusters the rows also brings each change together with the row it replaces.
+        place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_is_change")))
+        merged = rows.repartitionByRange(key).withColumn("_place", place).where("_place = 1")
+        self.replace(name, merged.drop("_is_change", "_place"), keeping=untouched)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` cached until the update ends."""
@@ -103,9 +103,19 @@ class Update:
         self._writes.append(self._pool.submit(inheritable_thread_target(self.saved.spark)(write)))
 
     def wait(self) -> None:
+        """Wait for all writes, and raise the error of the first that failed."""
         for write in self._writes:
             write.result()
 
+    def _files_with_keys(self, name: str, changes: DataFrame, key: str) -> tuple[list[str], list[str]]:
+        """The saved files of a table that hold a key of ``changes``, and its other files."""
+        stored = self.saved.read(name)
+        if stored is None:
+            return [], []
+        located = stored.select(key, F.expr("substring_index(_metadata.file_path, '/', -2) AS file"))
+        touched = {file for (file,) in located.join(changes, key, "left_semi").select("file").distinct().collect()}
+        return sorted(touched), sorted({"/".join(path.split("/")[-2:]) for path in stored.inputFiles()} - touched)
+
 
 class VersionedTables:
     """A folder of tables and their versions.

@@ -42,7 +42,7 @@ class LookupJob(PerUserJob):
         requests = step.rows.select(*_REQUEST).dropna()
         if not requests.where(F.col("as_of_ms") < instant(clock_ms(state.saved))).isEmpty():
             known = averages.unionByName(self.read("averages"))
-            requests = requests.join(self.read("answers"), "lookup_id", "left_anti")
+            requests = requests.distinct().join(self.read("answers"), "lookup_id", "left_anti")
         requests = state.saved.plus("waiting", requests)
         is_due = F.lit(step.is_final) | (F.col("as_of_ms") < instant(clock_ms(state)))
         state.replace("waiting", requests.where(~is_due))
