@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import signal
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from pathlib import PurePosixPath
@@ -14,12 +15,17 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.functions.instants import WEEK_MS
+from ebbtide.models.fraud import train_and_score
+from ebbtide.operators.profile import last_arrival_ms
 from ebbtide.plans.daily import DailyAverages
+from ebbtide.plans.history import TransactionHistory, ingest
+from ebbtide.plans.restate import PublishedAverages
 from ebbtide.queries import catalog
 from ebbtide.session import get_session
+from ebbtide.sources.records import finite
 from ebbtide.sources.saved_windows import saved_entries
 from ebbtide.sources.synthetic import CONTINUOUS_AMOUNTS, WHOLE_AMOUNTS, generate_stream
-from ebbtide.sources.tables import LOOKUP_SCHEMA, TRANSACTION_SCHEMA, read_stream
+from ebbtide.sources.tables import LOOKUP_SCHEMA, MESSAGE_SCHEMA, SCHEMAS, TRANSACTION_SCHEMA, read_stream
 from ebbtide.streaming.alerts import SpikeAlertJob, VelocityAlertJob
 from ebbtide.streaming.averages import AverageTableJob, EventTimeAverageJob, LatestAverageJob
 from ebbtide.streaming.bounded import BucketedAverageJob, DecayedAverageJob
@@ -103,8 +109,41 @@ def _stop_on_signal() -> Iterator[threading.Event]:
 
 
 def _run_load_day(spark: SparkSession, options: argparse.Namespace) -> None:
-    feed = spark.read.schema(TRANSACTION_SCHEMA).parquet(options.input)
-    DailyAverages(spark, options.output, options.ttl_ms).load_day(feed, options.day)
+    """Load one day of transactions into a day-partitioned table of averages."""
+    DailyAverages(spark, options.output, options.ttl_ms).load_day(_read(spark, options.input), options.day)
+
+
+def _run_restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge new transactions into a table of stamp-ordered averages, or publish it if there is none yet."""
+    table, rows = PublishedAverages(spark, options.output, options.ttl_ms), finite(_read(spark, options.input))
+    if table.exists():
+        print(json.dumps(dict(table.merge(rows).groupBy("change_kind").count().collect())))
+    else:
+        table.publish(rows)
+
+
+def _run_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Parse raw messages into a transaction table and a quarantine."""
+    ingest(_read(spark, options.input, MESSAGE_SCHEMA), options.output)
+
+
+def _run_merge_messages(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert new and re-sent messages into a stored history."""
+    history = TransactionHistory(spark, options.output)
+    if options.start_from and not history.exists():
+        history.load(_read(spark, options.start_from))
+    history.merge(_read(spark, options.input, MESSAGE_SCHEMA))
+
+
+def _run_train_fraud(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train and save a fraud model on transactions, and print its quality on the latest of them."""
+    rows, verdicts = finite(_read(spark, options.input)), _read(spark, options.verdicts, SCHEMAS["fraud_labels"])
+    evaluation = train_and_score(rows, verdicts, last_arrival_ms(rows) - options.holdout_ms, options.output)
+    print(json.dumps(evaluation.quality))
+
+
+def _read(spark: SparkSession, path: str, schema: str = TRANSACTION_SCHEMA) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,19 +158,31 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ebbtide", description="Rolling time-to-live analytics on transactions.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    stream = commands.add_parser("stream", help="run a streaming job")
+    stream = commands.add_parser("stream", help="Run a streaming job.")
     jobs = stream.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (job_class, arguments) in _STREAMING_JOBS.items():
         _add_stream_options(jobs.add_parser(name, help=_summary(job_class)), name, arguments)
 
-    load_day = commands.add_parser("load-day", help="load one day into a day-partitioned table of averages")
-    load_day.add_argument("day", type=date.fromisoformat, help="the UTC date of arrival, as YYYY-MM-DD")
-    load_day.add_argument("--input", required=True, type=_path, help="a Parquet table of transactions")
-    load_day.add_argument("--output", required=True, type=_path, help="the folder of the table and its state")
-    load_day.add_argument("--ttl-ms", type=_positive, default=WEEK_MS, help="default: %(default)s")
-    load_day.set_defaults(run=_run_load_day)
+    def batch_job(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=_summary(run))
+        command.add_argument("--input", required=True, type=_path, help="a Parquet table")
+        command.add_argument("--output", required=True, type=_path, help="the folder for what the job writes")
+        command.set_defaults(run=run)
+        return command
 
-    query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
+    a_week = {"type": _positive, "default": WEEK_MS, "help": "default: %(default)s"}
+    load_day = batch_job("load-day", _run_load_day)
+    load_day.add_argument("day", type=date.fromisoformat, help="the UTC date of arrival, as YYYY-MM-DD")
+    load_day.add_argument("--ttl-ms", **a_week)
+    batch_job("restate", _run_restate).add_argument("--ttl-ms", **a_week)
+    batch_job("ingest", _run_ingest)
+    merge = batch_job("merge-messages", _run_merge_messages)
+    merge.add_argument("--start-from", type=_path, help="the transactions with which a new history starts")
+    train = batch_job("train-fraud", _run_train_fraud)
+    train.add_argument("--verdicts", required=True, type=_path, help="a Parquet table of fraud verdicts")
+    train.add_argument("--holdout-ms", **a_week)
+
+    query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
     queries = query.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, function in catalog().items():
         named = queries.add_parser(name, help=_summary(function))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -20,7 +21,7 @@ _JUMP = "coalesce(level - usual_level, level - recent_level, 0)"
 _RECENT_JUMP = "coalesce(recent_level - usual_level, 0)"
 
 # Each input is a ramp between two values of a figure, so the linear model can bend and no outlier can dominate.
-_RAMPS = {
+_KNOTS = {
     _JUMP: (-3, -1.5, -0.5, 0.3, 0.8, 1.3, 2.5),
     _RECENT_JUMP: (-3, -1, 0.4, 1, 2),
     "level": (0, 0.7, 2, 5, 8),
@@ -29,6 +30,7 @@ _RAMPS = {
     "sqrt(coalesce(usual_variance, 0))": (0, 0.5, 1.5),
     f"double(pmod(arrival_ms, {DAY_MS}) < {6 * HOUR_MS})": (0, 1),
 }
+_RAMPS = [(figure, low, high) for figure, knots in _KNOTS.items() for low, high in pairwise(knots)]
 
 
 @dataclass(frozen=True)
@@ -74,12 +76,11 @@ def train_and_score(rows: DataFrame, verdicts: DataFrame, cutoff_ms: int, folder
 
 
 def _inputs() -> Column:
-    ramps = [
-        f"greatest(least({figure}, {high}D), {low}D) - {min(max(0, low), high)}D"
-        for figure, knots in _RAMPS.items()
-        for low, high in zip(knots, knots[1:])
-    ]
-    return F.expr(f"array({', '.join(ramps)})").alias("inputs")
+    """Each figure held between the ends of each of its ramps, and shifted so that a figure of 0 gives 0."""
+    figures = ", ".join(figure for figure, _, _ in _RAMPS)
+    ends = ", ".join(f"array({low}D, {high}D, {min(max(0, low), high)}D)" for _, low, high in _RAMPS)
+    ramp = "(figure, ends) -> least(greatest(figure, ends[0]), ends[1]) - ends[2]"
+    return F.expr(f"zip_with(array({figures}), array({ends}), {ramp}) AS inputs")
 
 
 def _prior(spark: SparkSession) -> DataFrame:
@@ -87,6 +88,5 @@ def _prior(spark: SparkSession) -> DataFrame:
 
     They say that nothing is known, which gives the fit one finite answer while verdicts are few, one-sided or absent.
     """
-    input_count = sum(len(knots) - 1 for knots in _RAMPS.values())
-    inputs = f"transform(sequence(1, {input_count}), n -> double(n = id div 2))"
-    return spark.range(2 * (input_count + 1), numPartitions=1).selectExpr(inputs, "double(id % 2)")
+    inputs = f"transform(sequence(1, {len(_RAMPS)}), n -> double(n = id div 2))"
+    return spark.range(2 * (len(_RAMPS) + 1), numPartitions=1).selectExpr(inputs, "double(id % 2)")

@@ -33,6 +33,9 @@ class TransactionHistory:
     def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
         self._tables = VersionedTables(spark, folder)
 
+    def exists(self) -> bool:
+        return bool(self._tables.numbers())
+
     def load(self, transactions: DataFrame) -> None:
         """Start the history with ``transactions``, incomplete ones included."""
         with self._tables.update() as update:

@@ -25,9 +25,13 @@ class PublishedAverages:
         self._tables = VersionedTables(spark, folder)
         self._window = TtlWindow(ttl_ms)
 
+    def exists(self) -> bool:
+        return bool(self._tables.numbers())
+
     def publish(self, rows: DataFrame) -> None:
         """Compute the whole table from finite ``rows``."""
         with self._tables.update() as update:
+            update.facts["ttl_ms"] = self._window.ttl_ms
             update.replace("averages", rolling_average(rows, self._window, clock="ts_ms").select(*_STORED))
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -35,7 +39,9 @@ class PublishedAverages:
 
         Returns the changes, with ``change_kind``, ``old_average`` and ``new_average``; none for a repeated merge.
         """
-        stored = self.read()
+        stored, published_ttl_ms = self.read(), self._tables.latest().facts["ttl_ms"]
+        if published_ttl_ms != self._window.ttl_ms:
+            raise ValueError(f"the table was published with a TTL of {published_ttl_ms} ms; publish it anew instead")
         new = materialize(rows.select(*_INPUT).join(stored, "seq", "left_anti"))
         old_figures = ("live_count AS old_count", "average_value AS old_average")
         nearby = self._within_reach(stored, new).selectExpr(*_INPUT, *old_figures)

@@ -6,6 +6,7 @@ import pytest
 
 from ebbtide import GlobalAverageJob, KeyedAverageJob
 from ebbtide.cli import main
+from ebbtide.plans.history import TransactionHistory
 from tests.support.compare import assert_rows, rows_of
 from tests.support.feeds import Txn, frame
 
@@ -51,6 +52,39 @@ def test_loading_one_day(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "table" / "averages")).drop("arrival_day"), [(1, "a", 1, 2.0)])
 
 
+def test_restating_publishes_first_and_merges_afterwards(spark, tmp_path, capsys):
+    command = ["restate", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "table")]
+    for row in (Txn(1, "a", 2.0, 10, 10), Txn(2, "a", 4.0, 5, 20)):
+        frame(spark, [row]).write.mode("append").parquet(str(tmp_path / "in"))
+        main(command)
+    assert json.loads(capsys.readouterr().out) == {"inserted": 1, "restated": 1}
+    with pytest.raises(ValueError, match="published with a TTL"):
+        main([*command, "--ttl-ms", "5"])
+
+
+def test_ingesting_and_merging_messages_agree(spark, data_dir, tmp_path):
+    messages, txns = (str(data_dir / "sf0.001" / f"{name}.parquet") for name in ("txn_messages", "txns"))
+    main(["ingest", "--input", messages, "--output", str(tmp_path)])
+    main(["merge-messages", "--input", messages, "--output", str(tmp_path / "history"), "--start-from", txns])
+    history = TransactionHistory(spark, tmp_path / "history")
+    known = spark.read.parquet(txns, str(tmp_path / "transactions")).select("seq").distinct()
+    assert_rows(history.read().select("seq"), rows_of(known))
+    assert_rows(history.quarantine(), rows_of(spark.read.parquet(str(tmp_path / "quarantine"))))
+
+
+def test_a_trained_model_scores_a_stream(spark, data_dir, tmp_path, capsys):
+    txns, verdicts = (str(data_dir / "sf0.001" / f"{name}.parquet") for name in ("txns", "fraud_labels"))
+    main(["train-fraud", "--input", txns, "--verdicts", verdicts, "--output", str(tmp_path)])
+    assert json.loads(capsys.readouterr().out)["area_under_roc"] > 0.8
+
+    amounts = [20.0] * 10 + [400.0]
+    land(tmp_path / "in", "rows.json", *(Txn(n, "a", x, n * 10**7, n * 10**7) for n, x in enumerate(amounts)))
+    command = ["stream", "fraud", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "job")]
+    main([*command, "--model-path", str(tmp_path / "model"), "--format", "json", "--once"])
+    scores = dict(rows_of(spark.read.parquet(str(tmp_path / "job" / "scores")).select("seq", "fraud_score")))
+    assert scores[9] < 0.5 < scores[10]
+
+
 def test_running_a_query(spark, data_dir, tmp_path):
     main(["query", "ttl_sweep", "--tables", str(data_dir / "sf0.001"), "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6
