@@ -32,6 +32,8 @@ PIECE_SCHEMA = (
 
 # The share left to unlisted sources when the listed ones claim everything: they are served once those run dry.
 _LEAST_SHARE = 1e-15
+# Keeps a credit that is a whole number of tokens from falling just short of it in floating point.
+_CREDIT_SLACK = 1e-6
 
 
 def pack_documents(
@@ -105,7 +107,7 @@ class RoundRobin:
 
     def sent(self, queues: np.ndarray | int, cycles: np.ndarray) -> np.ndarray:
         """The tokens that each queue has sent before each cycle."""
-        credit = np.interp(cycles, self._cycles, self._levels, right=np.inf) * self.weights[queues]
+        credit = np.interp(cycles, self._cycles, self._levels, right=np.inf) * self.weights[queues] + _CREDIT_SLACK
         size = self.sizes[queues]
         whole_packets = np.minimum(credit, size).astype(np.int64) // self.packet * self.packet
         return np.where(credit >= size, size, whole_packets)

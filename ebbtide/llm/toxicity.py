@@ -64,7 +64,7 @@ class ToxicityModel:
         labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
         examples = store(labelled.groupBy("text").agg(F.max("is_toxic").cast("double").alias("label")))
         count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        constant = cls([], [], [], math.log((toxic + 1) / (count - toxic + 2)))
+        constant = cls([], [], [], math.log((toxic + 1) / (max(count, 1) - toxic + 1)))
         if toxic in (0, count):
             return constant
         buckets, ratios = _telling_ngrams(_document_counts(examples), max_features)
