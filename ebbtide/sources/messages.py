@@ -1,4 +1,4 @@
-"""Raw JSON messages, parsed strictly and without leaving the JVM."""
+"""Raw JSON messages, parsed strictly. Only the rare payloads that the JVM can't judge are sent to Python."""
 
 from __future__ import annotations
 
@@ -7,11 +7,26 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.evaluation import once
 from ebbtide.sources.records import RECORD_COLUMNS
+from ebbtide.sources.unlimited_json import ESCAPE, read_members
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _ENVELOPE = "items array<struct<_userId: string, _amount: string, _timestamp: string, seal: boolean>>, error string"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+_MEMBERS = """
+    if(message IS NULL, NULL, struct(
+        if(startswith(message._userId, '_'), substr(message._userId, 2), NULL) AS user_id,
+        try_cast(message._amount AS double) AS amount,
+        try_cast(message._timestamp AS bigint) AS ts_ms))
+"""
+
+# A payload of up to 1,000 bytes can't reach any limit of the JVM's reader.
+_IS_DOUBTFUL = rf"""
+    message IS NULL AND octet_length(payload) > 1000
+    OR contains(message.user_id, '?') AND payload RLIKE r'\\u[dD][89a-fA-F]'
+    OR contains(message.user_id, '{ESCAPE}')
+"""
+
 _STATUS = """
     CASE
         WHEN message IS NULL THEN 'malformed'
@@ -28,14 +43,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     The other statuses are 'malformed' (not exactly one standard JSON object), 'bad_user' (``userId`` isn't
     a string), 'bad_amount' (``amount`` isn't a finite number) and 'bad_timestamp' (``timestamp`` isn't an
-    integer literal within 64 bits). If a member is repeated, its last value counts.
+    integer literal within 64 bits). If a member is repeated, its last value counts. There is no limit on nesting or
+    on the length of a number, name or string.
     """
-    typed = _with_message(messages).selectExpr(
-        "*",
-        "if(startswith(message._userId, '_'), substr(message._userId, 2), NULL) AS user_id",
-        "try_cast(message._amount AS double) AS amount",
-        "try_cast(message._timestamp AS bigint) AS ts_ms",
-    )
+    first_reading = _with_message(messages).withColumn("message", F.expr(_MEMBERS))
+    second_reading = read_members(F.expr(f"if({_IS_DOUBTFUL}, payload, NULL)"))
+    typed = first_reading.withColumn("message", F.coalesce(second_reading, "message")).select("*", "message.*")
     judged = typed.withColumn("status", once(F.expr(_STATUS)))
     fields = [f"if(status = 'ok', {name}, NULL) AS {name}" for name in ("user_id", "amount", "ts_ms")]
     return judged.selectExpr(*messages.columns, "status", *fields)

@@ -256,3 +256,28 @@ def test_stand_ins_keep_arrivals_and_depend_only_on_the_seed(spark):
     assert [(row[0], row[4]) for row in first] == sorted((row.seq, row.arrival_ms) for row in rows)
     assert first == sorted(rows_of(synthetic.stand_in(frame(spark, rows).repartition(5), traffic)))
     assert first != sorted(rows_of(synthetic.stand_in(frame(spark, rows), replace(traffic, seed=1))))
+
+
+def test_sound_messages_of_any_depth_and_length_are_accepted_and_their_cut_off_forms_are_not(spark):
+    extras = ['"x":' + '[{"y":' * 25_000 + "1" + "}]" * 25_000, '"x":' + "9" * 5000, '"' + "n" * 60_000 + '":"]"']
+    sound = [f"{SOUND[:-1]},{extra}}}" for extra in extras] + [SOUND.replace("7.25", "7.25" + "0" * 5000)]
+    broken = [text for payload in sound for text in (payload[:-1], payload[:3000], payload + "}")]
+    broken += [sound[0].replace(":1}", ":1,}"), sound[0].replace(":1}]", ":1]}")]
+    expected = [("ok", "a", 7.25, 1741000000000)] * len(sound) + [("malformed", None, None, None)] * len(broken)
+    expected += [("bad_amount", None, None, None), ("bad_timestamp", None, None, None)]
+    payloads = [*sound, *broken, SOUND.replace("7.25", "9" * 5000), SOUND.replace("1741", "1" * 5000)]
+    messages = frame(spark, [(n, 0, payload) for n, payload in enumerate(payloads)], MESSAGE_SCHEMA)
+    assert_rows(parse_messages(messages).drop("arrival_ms", "payload"), [(n, *row) for n, row in enumerate(expected)])
+
+
+def test_the_reading_without_limits_is_as_strict(spark):
+    deep = '{"deep":' + "[" * 1100 + "]" * 1100 + ","
+    assert_parsed_like_python(spark, [payload.replace("{", deep, 1) for payload in PAYLOADS if payload])
+
+
+def test_ids_that_differ_only_in_unpaired_surrogates_stay_different(spark):
+    ids = ["?", r"\ud800", r"\ud801", r"\udc00\ud800", r"\uffffd800", r"\uffffffffd800", r"\uffff", r"?\ud83d\udcb3"]
+    rows = [(n, 0, SOUND.replace('"a"', f'"{user}"')) for n, user in enumerate(ids)]
+    users = dict(rows_of(parse_messages(frame(spark, rows, MESSAGE_SCHEMA)).select("seq", "user_id")))
+    assert len(set(users.values()) - {None}) == len(ids)
+    assert (users[0], users[6], users[7]) == ("?", "\uffff", "?💳")
