@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators.slices import IS_HOT, Slices
 
+# The most rows of a batch whose keys are broadcast.
+BROADCAST_KEYS = 500_000
+
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
     """Inner-join ``rows`` with a stored table that has at most one row per key.
@@ -17,8 +20,20 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_c
     the number of hot keys is bounded. The other rows are joined in the usual way.
     """
     slices = Slices.plan(rows, keys, keys, row_count)
+    slices = slices.coarse or slices
     if not slices.any_hot:
         return rows.join(per_key, list(keys))
     marked, hot_matches = slices.mark(rows), slices.mark(per_key).where(IS_HOT).drop(IS_HOT)
     others = marked.where(f"NOT {IS_HOT}").drop(IS_HOT).join(per_key, list(keys))
     return others.unionByName(rows.join(F.broadcast(hot_matches), list(keys)))
+
+
+def matching(history: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:
+    """The rows of a long ``history`` whose ``key`` occurs in ``batch``.
+
+    The batch is counted, unless a bound on its rows is given. If it is small the history is only scanned, and
+    otherwise both are shuffled.
+    """
+    keys = batch.select(key).distinct()
+    is_small = (batch.count() if batch_rows is None else batch_rows) <= BROADCAST_KEYS
+    return history.join(F.broadcast(keys) if is_small else keys, key, "left_semi")

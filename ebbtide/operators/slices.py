@@ -5,6 +5,9 @@ all-user window, holds a large part of the feed. A key is *hot* when it has more
 fair share. Hot keys are cut at quantiles of their sort order, read from a sample of bounded size, so
 slices are even however the rows bunch in time. All other keys stay whole, as slice 0.
 
+Beyond ``MAX_SLICES`` slices the cuts can't be broadcast. The key is then cut twice: coarsely, as above, and each
+coarse slice again by a stored table of cuts, which is joined. So a slice has the same size for any input.
+
 The sample only steers where the cuts fall. Results are the same for any cuts.
 """
 
@@ -15,10 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.evaluation import once
+from ebbtide.storage.scratch import materialize
 
 SLICE = "_slice"
 LAST_SLICE = "_last_slice"
@@ -32,6 +36,8 @@ MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 16
 _CHEAP_SAMPLE_ROWS = 20_000
 _SLICES_PER_TASK = 8
+# A key is cut from this many slices' worth of samples on, a little early, so that chance leaves no hot key whole.
+_LEAST_SLICES = 6
 _HOT_KEY_ROWS_RANGE = (50_000, 4_000_000)
 
 
@@ -45,17 +51,25 @@ def hot_key_rows(spark: SparkSession, row_count: int) -> int:
 
 
 def _slice_rows(spark: SparkSession, row_count: int) -> float:
-    return max(hot_key_rows(spark, row_count) / _SLICES_PER_TASK, row_count / MAX_SLICES, 1)
+    return max(hot_key_rows(spark, row_count) / _SLICES_PER_TASK, 1)
+
+
+def _coarse_rows(spark: SparkSession, row_count: int) -> float:
+    return max(_slice_rows(spark, row_count), row_count / MAX_SLICES)
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the hot keys are cut. ``cuts`` has one row per hot key, or is None if there is no such key."""
+    """Where the hot keys are cut. ``cuts`` has one row per hot key, or is None if there is no such key.
+
+    With ``coarse`` slices, ``cuts`` is a stored table with one row for each of those that belongs to a hot key.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    coarse: Slices | None = None
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Slices:
@@ -66,13 +80,16 @@ class Slices:
         if row_count <= hot_key_rows(spark, row_count):
             return whole
         # Sampling more densely than the bound requires, while that is cheap, keeps a loose bound harmless.
-        needed, finest = (_SAMPLES_PER_SLICE / _slice_rows(spark, count) for count in (row_count, 0))
+        needed, finest = (_SAMPLES_PER_SLICE / _coarse_rows(spark, count) for count in (row_count, 0))
         rate = min(max(needed, _CHEAP_SAMPLE_ROWS / row_count), finest, 1.0)
         sample = rows.sample(rate, seed=0).select(whole._key_hash(), *order).toArrow()
-        cuts = _pick_cuts(sample, stride=max(round(rate * _slice_rows(spark, int(sample.num_rows / rate))), 1))
-        if not cuts.num_rows:
-            return whole
-        return cls(whole.keys, whole.order, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
+        row_count = int(sample.num_rows / rate)
+        cuts = _pick_cuts(sample, stride=max(round(rate * _coarse_rows(spark, row_count)), 1))
+        planned = whole
+        if cuts.num_rows:
+            planned = cls(whole.keys, whole.order, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
+        slice_rows = _slice_rows(spark, row_count)
+        return planned if row_count <= MAX_SLICES * slice_rows else planned._refined(rows, slice_rows)
 
     @property
     def any_hot(self) -> bool:
@@ -88,22 +105,31 @@ class Slices:
         if not self.any_hot:
             rows = rows.where(F.lit(False)) if hot_only else rows
             return rows.withColumns({SLICE: F.expr("0" if self.keys else self._zero_sql()), LAST_SLICE: F.lit(0)})
+        on, first, last = ["_key_hash"], "0", "array_size(_cuts)"
+        if self.coarse:
+            rows, on = self.coarse.assign(rows).withColumnRenamed(SLICE, "_coarse"), [*on, "_coarse"]
+            first, last = "coalesce(_first_slice, 0)", "_slice_count - 1"
         here = f"struct({_quoted(self.order)}) AS _here"
         located = rows.select("*", self._key_hash(), F.expr("0 AS _passed"), F.expr(here))
-        located = located.join(F.broadcast(self.cuts), "_key_hash", "inner" if hot_only else "left")
+        located = located.join(self.shared(self.cuts), on, "inner" if hot_only else "left")
         # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):
             jump = f"if(get(_cuts, _passed + {2**bit - 1}) <= _here, {2**bit}, 0)"
             located = located.withColumn("_passed", F.expr(f"_passed + {jump}"))
-        numbers = {SLICE: once(F.expr("_passed")), LAST_SLICE: F.expr("coalesce(array_size(_cuts), 0)")}
-        return located.withColumns(numbers).drop("_key_hash", "_passed", "_here", "_cuts")
+        numbers = {SLICE: once(F.expr(f"{first} + _passed")), LAST_SLICE: F.expr(f"coalesce({last}, 0)")}
+        return located.withColumns(numbers).drop(*on, "_passed", "_here", "_cuts", "_first_slice", "_slice_count")
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add whether each row's key is hot. Only the keys are needed, and there must be a hot one."""
-        hot = F.broadcast(self.cuts.selectExpr("_key_hash", f"true AS {IS_HOT}"))
+        hot = self.cuts.where("_coarse = 0") if self.coarse else self.cuts
+        hot = self.shared(hot.selectExpr("_key_hash", f"true AS {IS_HOT}"))
         marked = rows.select("*", self._key_hash()).join(hot, "_key_hash", "left")
         return marked.withColumn(IS_HOT, F.isnotnull(IS_HOT)).drop("_key_hash")
 
+    def shared(self, per_slice: DataFrame) -> DataFrame:
+        """Mark a table with at most one row per slice of a hot key for broadcast, unless there are too many slices."""
+        return per_slice if self.coarse else F.broadcast(per_slice)
+
     def arrange(self, assigned: DataFrame) -> DataFrame:
         """Shuffle assigned rows so that each slice lies in one partition, together and in order.
 
@@ -112,10 +138,32 @@ class Slices:
         return assigned.repartition(*self.group).sortWithinPartitions(*self.group, *self.order)
 
     def attach(self, assigned: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Left-join a table that has at most one row per slice of a hot key, which makes it safe to broadcast."""
+        """Left-join a table that has at most one row per slice of a hot key."""
         group = F.expr(f"struct({_quoted(self.group)}) AS _group")
         per_slice = per_slice.select("*", group).drop(*self.group)
-        return assigned.select("*", group).join(F.broadcast(per_slice), "_group", "left").drop("_group")
+        return assigned.select("*", group).join(self.shared(per_slice), "_group", "left").drop("_group")
+
+    def _refined(self, rows: DataFrame, slice_rows: float) -> Slices:
+        """These slices, each cut again about every ``slice_rows`` rows by a sample that stays on the cluster."""
+        rate = min(_SAMPLES_PER_SLICE / slice_rows, 1.0)
+        stride = max(round(rate * slice_rows), 1)
+        sample = self.assign(rows.sample(rate, seed=0))
+        sample = sample.select(self._key_hash(), F.col(SLICE).alias("_coarse"), F.struct(*self.order).alias("_cut"))
+        before = F.row_number().over(Window.partitionBy("_key_hash", "_coarse").orderBy("_cut")) - 1
+        picked = sample.withColumn("_before", before).where(f"_before > 0 AND _before % {stride} = 0")
+        if self.any_hot:
+            # Every coarse slice needs its row, even if no cut falls in it.
+            every = self.cuts.selectExpr("_key_hash", "explode(sequence(0, size(_cuts))) AS _coarse")
+            picked = picked.unionByName(every, allowMissingColumns=True)
+        cuts = picked.groupBy("_key_hash", "_coarse").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        own, of_key = F.size("_cuts") + 1, Window.partitionBy("_key_hash")
+        numbers = {
+            "_first_slice": (F.sum(own).over(of_key.orderBy("_coarse")) - own).cast("int"),
+            "_slice_count": F.sum(own).over(of_key).cast("int"),
+        }
+        cuts = materialize(cuts.withColumns(numbers).where(f"_slice_count > {_LEAST_SLICES}"))
+        most = cuts.agg(F.max("_slice_count")).first()[0]
+        return Slices(self.keys, self.order, cuts, most - 1, self) if most else self
 
     def _key_hash(self) -> Column:
         # Two keys with one hash merely share their cuts.
@@ -134,7 +182,7 @@ def _pick_cuts(sample: pa.Table, stride: int) -> pa.Table:
     """Every ``stride``-th sampled position of each key that has enough samples to be hot."""
     sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     hashes, starts, sizes = np.unique(sample["_key_hash"].to_numpy(), return_index=True, return_counts=True)
-    hot = sizes > stride * _SLICES_PER_TASK
+    hot = sizes > stride * _LEAST_SLICES
     picks = [np.arange(start + stride, start + size, stride) for start, size in zip(starts[hot], sizes[hot])]
     if not picks:
         return pa.table({})

@@ -1,14 +1,21 @@
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ebbtide import TtlWindow, rolling_average
 from ebbtide.operators import slices as slicing
+from ebbtide.operators.arrow import map_slices
+from ebbtide.operators.cooldown import with_cooldown
+from ebbtide.operators.guard import guarded_baselines
 from ebbtide.operators.joins import join_per_key
+from ebbtide.operators.median import rolling_median
 from ebbtide.operators.running import running_max, running_min, running_sum, with_running
 from ebbtide.operators.slices import SLICE, Slices
+from ebbtide.operators.spread import rolling_spread
 from tests.support.compare import assert_rows, rows_of
-from tests.support.feeds import frame
+from tests.support.feeds import TTL_MS, frame, odd_feed
 
 ROW_COUNT = 600_000
 
@@ -37,9 +44,34 @@ def test_ordinary_keys_stay_whole(skewed):
     assert not Slices.plan(skewed.where("user_id != 'busy'"), ["user_id"], ["at_ms", "seq"]).any_hot
 
 
-def test_the_number_of_slices_is_bounded_whatever_the_setting(skewed, sliced, monkeypatch):
-    monkeypatch.setattr(slicing, "MAX_SLICES", 100)
-    assert Slices.plan(skewed, [], ["at_ms", "seq"]).most_cuts < 120
+@pytest.mark.parametrize(("keys", "most_slices"), [([], 100), (["user_id"], 2)])
+def test_slices_keep_their_size_and_broadcasts_their_bound_for_any_input(skewed, sliced, monkeypatch, keys, most_slices):
+    monkeypatch.setattr(slicing, "MAX_SLICES", most_slices)
+    skewed.sparkSession.conf.set(slicing.HOT_KEY_ROWS_SETTING, "2000")
+    slices = Slices.plan(skewed, keys, ["at_ms", "seq"])
+    assert slices.coarse.most_cuts < 1.2 * most_slices and slices.shared(slices.cuts) is slices.cuts
+    sizes = map_slices(slices.assign(skewed), slices, lambda _, at: pa.table({"n": at[1:] - at[:-1]}), "n bigint")
+    largest, total = sizes.agg(F.max("n"), F.sum("n")).first()
+    assert largest <= 2000 and total == ROW_COUNT
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: rolling_average(rows, TtlWindow(TTL_MS)),
+        lambda rows: rolling_spread(rows, TtlWindow.all_users(5 * TTL_MS)),
+        lambda rows: rolling_median(rows, TtlWindow(5 * TTL_MS)),
+        lambda rows: guarded_baselines(rows, TTL_MS),
+        lambda rows: with_cooldown(rows, ["user_id"], 2000),
+    ],
+    ids=["average", "spread", "median", "guard", "cooldown"],
+)
+def test_cutting_twice_changes_no_result(spark, request, monkeypatch, operator):
+    rows = frame(spark, odd_feed(131)).coalesce(2)
+    whole = rows_of(operator(rows))
+    request.getfixturevalue("sliced")
+    monkeypatch.setattr(slicing, "MAX_SLICES", 20)
+    assert_rows(operator(rows), whole, tolerance=1e-9)
 
 
 def test_a_join_keeps_every_row_of_hot_and_of_ordinary_keys(skewed):
