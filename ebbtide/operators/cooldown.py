@@ -1,73 +1,88 @@
 """Thinning alerts so that a key stays quiet for a while after each one that is let through.
 
 Whether a row passes depends on the last row that passed, a chain that runs through a hot key's whole
-history. It is cut in three steps. Each slice works out, for every row that could be its first to pass,
-which row would then be its last. Following those short routes finds each slice's true first row, and
-from there the slices are independent.
+history. Each slice works out its *routes*: for every row that could be its first to pass, which row would
+then be its last. The routes form a much shorter chain of the same kind, which is cut and followed in the same
+way. That tells each slice its true first row, and from there the slices are independent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ebbtide.operators.arrow import extended_schema, map_slices, ship_with_tasks
+from ebbtide.functions.instants import LATEST_MS
+from ebbtide.operators.arrow import map_slices
 from ebbtide.operators.slices import LAST_SLICE, SLICE, Slices
+from ebbtide.storage.scratch import materialize
 
-_ORDER = ("arrival_ms", "seq")
+# A slice has one route per millisecond of the pause at most, and a task follows those of this many slices.
+SLICES_PER_CHAIN = 128
 
 
 def with_cooldown(rows: DataFrame, keys: Sequence[str], pause_ms: int, row_count: int | None = None) -> DataFrame:
     """Keep each key's first row, then always the first that arrives ``pause_ms`` or more after the last one kept."""
-    slices = Slices.plan(rows, keys, _ORDER, row_count)
-    assigned = slices.assign(rows)
-    if slices.any_hot:
-        hot = slices.assign(rows.select(*keys, *_ORDER), hot_only=True)
-        schema = extended_schema(hot.select(*slices.group), "_first_ms bigint, _last_ms bigint")
-        routes = map_slices(hot, slices, partial(_routes, group=slices.group, pause_ms=pause_ms), schema)
-        routes = routes.repartition(*keys).sortWithinPartitions(*keys, SLICE, "_first_ms")
-        taken = _pass_after_pause(routes, keys, "_first_ms", "_last_ms", pause_ms)
-        assigned = slices.attach(assigned, taken).where(f"{LAST_SLICE} = 0 OR arrival_ms >= _first_ms")
-    kept = _pass_after_pause(slices.arrange(assigned), slices.group, "arrival_ms", "arrival_ms", pause_ms)
-    return kept.select(*rows.columns)
-
-
-def _pass_after_pause(ordered: DataFrame, group: Sequence[str], start: str, end: str, pause_ms: int) -> DataFrame:
-    """Of sorted rows, keep those whose ``start`` is a pause after the ``end`` of the last one kept in their group."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, quiet_until = None, 0
-        for batch in batches:
-            keep = []
-            for start_ms, end_ms, *key in zip(*(batch[name].to_pylist() for name in (start, end, *group))):
-                keep.append(key != current or start_ms >= quiet_until)
-                if keep[-1]:
-                    current, quiet_until = key, end_ms + pause_ms
-            yield batch.filter(pa.array(keep, pa.bool_()))
-
-    ship_with_tasks()
-    return ordered.mapInArrow(run, ordered.schema)
-
-
-def _routes(rows: pa.Table, bounds: np.ndarray, group: Sequence[str], pause_ms: int) -> pa.Table:
-    """Per slice, each instant at which the chain could enter (``pause_ms + 1`` at most) and where it then leaves."""
-    arrivals = rows["arrival_ms"].to_numpy()
-    owners, firsts, lasts = [], [], []
-    for start, stop in pairwise(bounds):
-        times = np.unique(arrivals[start:stop])
-        following = np.searchsorted(times, times + pause_ms)
-        entries = min(following[0] + 1, len(times))
-        last = np.where(following < len(times), following, np.arange(len(times)))
-        for _ in range(len(times).bit_length()):
-            last = last[last]
-        owners.append(np.full(entries, start))
-        firsts.append(times[:entries])
-        lasts.append(times[last[:entries]])
-    routes = rows.select(group).take(np.concatenate(owners))
-    routes = routes.append_column("_first_ms", [np.concatenate(firsts)])
-    return routes.append_column("_last_ms", [np.concatenate(lasts)])
+    if pause_ms <= 0:
+        return rows
+    slices = Slices.plan(rows, keys, ("arrival_ms", "seq"), row_count)
+    steps = slices.assign(rows).selectExpr("*", "arrival_ms AS _first_ms", "arrival_ms AS _last_ms")
+    return _taken(steps, slices, slices.most_cuts, pause_ms).select(*rows.columns)
+
+
+def _taken(steps: DataFrame, slices: Slices, last_slice: int, pause_ms: int) -> DataFrame:
+    """The steps that the chain takes: each time the first whose ``_first_ms`` is a pause after the last ``_last_ms``."""
+    if last_slice:
+        hot = steps.where(f"{LAST_SLICE} > 0").select(*slices.group, LAST_SLICE, *slices.order, "_first_ms", "_last_ms")
+        routes = map_slices(hot, slices, partial(_routes, pause_ms=pause_ms), hot.schema)
+        routes = routes.withColumns({"_part": F.col(SLICE), SLICE: F.expr(f"int({SLICE} div {SLICES_PER_CHAIN})")})
+        if last_slice >= SLICES_PER_CHAIN:
+            routes = materialize(routes)
+        taken = _taken(routes, replace(slices, order=("_part",)), last_slice // SLICES_PER_CHAIN, pause_ms)
+        entries = taken.selectExpr(*slices.keys, f"_part AS {SLICE}", "_first_ms AS _entry_ms")
+        steps = slices.attach(steps, entries).where(f"{LAST_SLICE} = 0 OR _first_ms >= _entry_ms").drop("_entry_ms")
+    return map_slices(steps, slices, partial(_chain, pause_ms=pause_ms), steps.schema)
+
+
+def _chain(steps: pa.Table, bounds: np.ndarray, pause_ms: int) -> pa.Table:
+    """The steps taken from the first of each slice, found by doubling the length of a jump again and again."""
+    steps = _in_time_order(steps, bounds)
+    jumps = _next_steps(steps, bounds, "_last_ms", pause_ms)
+    is_taken = np.zeros(len(jumps), bool)
+    is_taken[bounds[:-1]] = True
+    for _ in range(int(np.diff(bounds).max()).bit_length()):
+        is_taken[jumps[is_taken]] = True
+        jumps = jumps[jumps]
+    return steps.filter(is_taken)
+
+
+def _routes(steps: pa.Table, bounds: np.ndarray, pause_ms: int) -> pa.Table:
+    """Per slice, one step for each instant at which the chain could enter, with the ``_last_ms`` at which it leaves."""
+    steps = _in_time_order(steps, bounds)
+    jumps = _next_steps(steps, bounds, "_last_ms", pause_ms)
+    for _ in range(int(np.diff(bounds).max()).bit_length()):
+        jumps = jumps[jumps]
+    starts, sizes, firsts = bounds[:-1], np.diff(bounds), steps["_first_ms"].to_numpy()
+    beyond_pause = _next_steps(steps, bounds, "_first_ms", pause_ms)[starts]
+    last_entries = np.where(beyond_pause > starts, beyond_pause, bounds[1:])
+    can_enter = (np.arange(len(firsts)) <= np.repeat(last_entries, sizes)) & (firsts != np.roll(firsts, 1))
+    can_enter[starts] = True
+    return steps.set_column(steps.num_columns - 1, "_last_ms", steps["_last_ms"].take(jumps)).filter(can_enter)
+
+
+def _in_time_order(steps: pa.Table, bounds: np.ndarray) -> pa.Table:
+    return steps.take(np.lexsort((steps["_first_ms"].to_numpy(), np.repeat(bounds[1:], np.diff(bounds)))))
+
+
+def _next_steps(steps: pa.Table, bounds: np.ndarray, since: str, pause_ms: int) -> np.ndarray:
+    """For each step, the first of its slice that starts a pause after its ``since``; or itself, if there is none."""
+    instants, ranks = np.unique(steps["_first_ms"].to_numpy(), return_inverse=True)
+    stops, origins = np.repeat(bounds[1:], np.diff(bounds)), steps[since].to_numpy()
+    wanted = np.where(origins > LATEST_MS - pause_ms, len(instants), np.searchsorted(instants, origins + pause_ms))
+    found = np.searchsorted(stops * len(instants) + ranks, stops * len(instants) + wanted)
+    return np.where(found < stops, found, np.arange(len(found)))

@@ -1,17 +1,22 @@
 """A rolling baseline that refuses spikes, so that a run of fraud cannot raise the bar for itself.
 
 Each verdict depends on the verdicts before it, so one slice is decided in one ordered pass. Slices of
-a hot user are still decided side by side: each assumes the latest known verdicts for the slices before
-it, and passes repeat until no assumption turns out wrong. The first ``n`` slices are final after ``n``
-passes, so this ends with exactly the sequential result. In practice the wrong assumptions dwindle
-geometrically, because one verdict barely moves a busy user's mean.
+a hot user are still decided side by side, each on assumed verdicts for the slices before it. Up to the first
+slice that overturns an assumption, the *frontier*, the result is exactly the sequential one. Those slices are
+settled and stored, and only the others are decided again.
+
+They usually assume their own latest verdicts, whose errors dwindle quickly, since one verdict barely moves a
+busy user's mean. A run of fraud is different: slices that assume it admitted confirm each other. So when the
+frontier's closing baseline explains its verdicts much better than the assumptions did, all later rows are assumed
+to be judged by that baseline. This is tried ever more rarely, so that it can't hold up the usual convergence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +30,12 @@ from ebbtide.operators.running import before_each_slice, running_sum
 from ebbtide.operators.slices import LAST_SLICE, SLICE, Slices
 from ebbtide.operators.spikes import SpikeRule, baseline_window, with_cents
 from ebbtide.operators.sweep import ARRIVAL, EVENT, EVENT_ORDER, OPENING, as_opening, window_events
-from ebbtide.storage.scratch import materialize
+from ebbtide.storage.folder import Folder
+from ebbtide.storage.scratch import scratch_folder, write_table
 
-_VERDICT = "admitted boolean, baseline_count bigint, baseline_average double, _misled_others boolean"
+_VERDICT = "admitted boolean, baseline_count bigint, baseline_average double"
+# A row's slice, whether it overturned what later slices assumed, and the limit in cents to assume for those, if any.
+_PROGRESS = {"_home": "int", "_misled_others": "boolean", "_better_limit": "double"}
 
 
 def guarded_baselines(rows: DataFrame, ttl_ms: int, rule: SpikeRule = SpikeRule()) -> DataFrame:
@@ -41,22 +49,49 @@ def guarded_baselines(rows: DataFrame, ttl_ms: int, rule: SpikeRule = SpikeRule(
         return window_events(weighed, [window], until_ms=seen.last_ms)
 
     # Starting every slice from an empty baseline is a better first guess than one that admits every huge amount.
-    verdicts = rows.withColumn("admitted", F.lit(False))
-    slices = Slices.plan(events_of(verdicts), window.keys, EVENT_ORDER, 2 * seen.row_count)
-    kernel = partial(_decide, columns=rows.columns, rule=rule)
-    decide = partial(map_slices, slices=slices, kernel=kernel, schema=extended_schema(rows, _VERDICT))
+    assumed = rows.withColumn("admitted", F.lit(False))
+    slices = Slices.plan(events_of(assumed), window.keys, EVENT_ORDER, 2 * seen.row_count)
+    schema = extended_schema(rows, ", ".join([_VERDICT, *map(" ".join, _PROGRESS.items())]))
+    decide = partial(map_slices, slices=slices, kernel=partial(_decide, columns=rows.columns, rule=rule), schema=schema)
 
-    result = decide(slices.assign(events_of(verdicts)).where(f"{LAST_SLICE} = 0"))
+    result = decide(slices.assign(events_of(assumed)).where(f"{LAST_SLICE} = 0"))
     if slices.any_hot:
-        settled = False
-        while not settled:
-            verdicts = materialize(decide(_hot_events_with_openings(events_of(verdicts), slices, seen.tally)))
-            settled = verdicts.where("_misled_others").isEmpty()
-        result = result.unionByName(verdicts)
-    return result.drop("cents", "_misled_others")
-
-
-def _hot_events_with_openings(events: DataFrame, slices: Slices, tally: Tally) -> DataFrame:
+        hot = _settle(assumed, lambda known: _with_openings(events_of(known), slices, seen.tally), decide, slices)
+        result = result.unionByName(hot)
+    return result.drop("cents", *_PROGRESS)
+
+
+def _settle(
+    assumed: DataFrame,
+    hot_events: Callable[[DataFrame], DataFrame],
+    decide: Callable[[DataFrame], DataFrame],
+    slices: Slices,
+) -> DataFrame:
+    """The final verdicts of the hot users. Each pass's table is removed as soon as the next one is written."""
+    folder = Folder(assumed.sparkSession, scratch_folder(assumed.sparkSession))
+    events, settled = hot_events(assumed), []
+    for number in count(1):
+        verdicts = write_table(decide(events), folder.child(f"pass-{number}/verdicts"))
+        folder.remove(f"pass-{number - 1}")
+        first = F.min(F.struct("_home", "_better_limit")).alias("_frontier")
+        frontiers = verdicts.where("_misled_others").groupBy(*slices.keys).agg(first)
+        frontiers = slices.shared(write_table(frontiers, folder.child(f"pass-{number}/frontiers")))
+        read = verdicts.sparkSession.read.schema(verdicts.schema).parquet
+        if frontiers.isEmpty():
+            return read(*settled, folder.child(f"pass-{number}/verdicts"))
+
+        verdicts = verdicts.join(frontiers, list(slices.keys), "left")
+        is_open = F.expr("coalesce(_home > _frontier._home, false)")
+        settled.append(folder.child(f"settled-{number}"))
+        verdicts.where(~is_open).drop("_frontier").write.parquet(settled[-1])
+        assumed = verdicts.where(is_open)
+        if number.bit_count() == 1:
+            assumed = assumed.withColumn("admitted", F.expr("coalesce(cents <= _frontier._better_limit, admitted)"))
+        events = hot_events(read(*settled).unionByName(assumed.drop("_frontier")))
+        events = events.join(frontiers, list(slices.keys)).where(f"{SLICE} > _frontier._home").drop("_frontier")
+
+
+def _with_openings(events: DataFrame, slices: Slices, tally: Tally) -> DataFrame:
     """The events of hot users, after rows that give each slice the baseline it is assumed to start from."""
     changes = tally.parts(sign=f"if({EVENT} = {ARRIVAL}, _rows, -_rows)")
     hot = slices.assign(events, hot_only=True)
@@ -66,37 +101,44 @@ def _hot_events_with_openings(events: DataFrame, slices: Slices, tally: Tally) -
         .select("*", F.posexplode(tally.exact_terms("cents")).alias("_term", "cents"))
         .select(*slices.group, "cents", F.when(F.col("_term") == 0, tally.count()).otherwise(0).alias("_rows"))
     )
-    return hot.unionByName(as_opening(openings), allowMissingColumns=True)
+    return hot.unionByName(as_opening(openings.dropna()), allowMissingColumns=True)
 
 
 def _decide(events: pa.Table, bounds: np.ndarray, columns: Sequence[str], rule: SpikeRule) -> pa.Table:
     kinds, seqs, amounts, assumed = (events[name].to_numpy() for name in (EVENT, "seq", "cents", "_rows"))
     stream = zip(kinds.tolist(), seqs.tolist(), map(int, amounts.tolist()), assumed.tolist())
-    admitted, counts, averages = [], [], []
+    admitted, counts, averages, limits = [], [], [], []
     for size in np.diff(bounds).tolist():
-        count = total = 0
+        held = total = 0
         decided = {}
         for kind, seq, cents, rows in islice(stream, size):
             if kind == OPENING:
-                count, total = count + rows, total + cents
+                held, total = held + rows, total + cents
             elif kind == ARRIVAL:
-                decided[seq] = passes = not rule.holds(cents, count, total)
+                decided[seq] = passes = not rule.holds(cents, held, total)
                 admitted.append(passes)
-                counts.append(count)
-                averages.append(total / (100 * count) if count else None)
+                counts.append(held)
+                averages.append(total / (100 * held) if held else None)
                 if passes:
-                    count, total = count + 1, total + cents
+                    held, total = held + 1, total + cents
             elif decided.pop(seq, rows):
-                count, total = count - 1, total - cents
-
-    arrives = kinds == ARRIVAL
+                held, total = held - 1, total - cents
+        limits.append(rule.multiple * (total / held) if held >= rule.min_rows and total > 0 else math.inf)
+
+    arrives, admitted = kinds == ARRIVAL, np.array(admitted, bool)
+    homes = np.repeat(np.arange(len(limits)), np.diff(bounds))[arrives]
+    limits, is_overturned = np.array(limits)[homes], assumed[arrives] != admitted
+    by_limit, by_assumption = ((amounts[arrives] <= limits) != admitted, is_overturned)
+    is_better = 2 * np.bincount(homes, by_limit) < np.bincount(homes, by_assumption)
     has_successor = events[SLICE].to_numpy() < events[LAST_SLICE].to_numpy()
     return extended_table(
         events,
         columns,
         arrives,
-        admitted=pa.array(admitted, pa.bool_()),
+        admitted=pa.array(admitted),
         baseline_count=pa.array(counts, pa.int64()),
         baseline_average=pa.array(averages, pa.float64()),
-        _misled_others=pa.array((assumed[arrives] != np.array(admitted)) & has_successor[arrives]),
+        _home=events[SLICE].filter(arrives),
+        _misled_others=pa.array(is_overturned & has_successor[arrives]),
+        _better_limit=pa.array(limits, mask=~is_better[homes]),
     )

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from fractions import Fraction
 
+from ebbtide.operators.spikes import baseline_window
 from ebbtide.window import TtlWindow
 from tests.support.feeds import Txn, in_arrival_order
 
@@ -101,3 +102,54 @@ def parse_message(payload: str | None) -> tuple:
     if type(stamp) is not int or not -(2**63) <= stamp < 2**63:
         return "bad_timestamp", None, None, None
     return "ok", user, float(amount), stamp
+
+
+def guard_one_by_one(rows: Iterable[Txn], ttl_ms: int) -> list[tuple]:
+    admitted, verdicts = {}, []
+    for row in in_arrival_order(rows):
+        baseline = window_of(row, admitted.setdefault(row.user_id, []), baseline_window(ttl_ms))
+        passes = not is_spike(row, baseline)
+        admitted[row.user_id] += [row] * passes
+        verdicts.append((*row, passes, len(baseline), mean_of_cents(baseline)))
+    return verdicts
+
+
+def clip_one_user(amounts: Sequence[float]) -> tuple:
+    kept, removals = [cents(amount) for amount in amounts], 0
+    while True:
+        middle = Fraction(sum(kept), len(kept))
+        variance = sum((value - middle) ** 2 for value in kept) / len(kept)
+        inside = [value for value in kept if (value - middle) ** 2 <= 9 * variance]
+        if len(inside) == len(kept):
+            return len(kept), len(amounts) - len(kept), removals, float(middle / 100)
+        kept, removals = inside, removals + 1
+
+
+def transcript(feed: Iterable[Txn], window: TtlWindow) -> list[tuple]:
+    """What a job prints, one row at a time: number, sink, seq, moment, text with V for a mean, and that mean."""
+    held, lines = [], []
+    prefixes = ("", "") if window.keys else ("Transaction: ", "User Average: ")
+
+    def evict(now_ms: int) -> None:
+        expired = [row for row in held if not is_live(row, window, now_ms)]
+        moments = {row: max(row.ts_ms + window.ttl_ms, row.arrival_ms) if window.keys else now_ms for row in expired}
+        for row in sorted(expired, key=moments.get):
+            held.remove(row)
+            text = f"Expiring transaction = {row.ts_ms} with value {decimal_text(row.amount)}"
+            lines.append(("expiry", row.seq, moments[row], text, None))
+
+    for number, row in enumerate(accepted(feed), start=1):
+        if window.keys:
+            evict(row.arrival_ms)
+        held.append(row)
+        fields = f"userId={row.user_id}, amount={decimal_text(row.amount)}, timestamp={row.ts_ms}"
+        lines.append(("transaction", row.seq, row.arrival_ms, f"{prefixes[0]}Transaction({fields})", None))
+        if not window.keys:
+            evict(row.arrival_ms)
+        elif number % 10 == 0:
+            lines.append(("progress", row.seq, row.arrival_ms, f"Generated {number} transactions so far...", None))
+        if inside := [other for other in held if not window.keys or other.user_id == row.user_id]:
+            text = f"{prefixes[1]}UserAverage(userId={row.user_id}, averageValue=V)"
+            lines.append(("average", row.seq, row.arrival_ms, text, mean(inside)))
+        evict(row.arrival_ms)
+    return [(number, *line) for number, line in enumerate(lines, start=1)]

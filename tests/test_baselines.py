@@ -1,36 +1,18 @@
 import random
-from fractions import Fraction
 
 import pytest
 
+from ebbtide.operators import cooldown, guard
 from ebbtide.operators.clipping import clipped_baselines
 from ebbtide.operators.cooldown import with_cooldown
 from ebbtide.operators.guard import guarded_baselines
 from ebbtide.operators.spikes import SpikeRule, baseline_window, flag_spikes
+from ebbtide.storage.folder import Folder
+from ebbtide.storage.scratch import write_table
 from tests.support import brute_force
+from tests.support.brute_force import clip_one_user, guard_one_by_one
 from tests.support.compare import assert_rows
-from tests.support.feeds import TTL_MS, Txn, frame, in_arrival_order, odd_feed
-
-
-def guard_one_by_one(rows, ttl_ms):
-    admitted, verdicts = [], []
-    for row in in_arrival_order(rows):
-        baseline = brute_force.window_of(row, admitted, baseline_window(ttl_ms))
-        passes = not brute_force.is_spike(row, baseline)
-        admitted += [row] * passes
-        verdicts.append((*row, passes, len(baseline), brute_force.mean_of_cents(baseline)))
-    return verdicts
-
-
-def clip_one_user(amounts):
-    kept, removals = [brute_force.cents(amount) for amount in amounts], 0
-    while True:
-        mean = Fraction(sum(kept), len(kept))
-        variance = sum((cents - mean) ** 2 for cents in kept) / len(kept)
-        inside = [cents for cents in kept if (cents - mean) ** 2 <= 9 * variance]
-        if len(inside) == len(kept):
-            return len(kept), len(amounts) - len(kept), removals, float(mean / 100)
-        kept, removals = inside, removals + 1
+from tests.support.feeds import TTL_MS, Txn, frame, odd_feed
 
 
 def test_spikes_match_brute_force(spark, whole_and_sliced):
@@ -65,6 +47,31 @@ def test_a_run_of_fraud_across_many_slices_cannot_raise_its_own_baseline(spark,
     assert_rows(guarded_baselines(frame(spark, rows), TTL_MS), expected)
 
 
+@pytest.mark.parametrize("fraud_in_ten", [10, 4])
+def test_a_long_run_of_fraud_settles_in_a_few_passes_that_leave_no_tables(spark, sliced, monkeypatch, fraud_in_ten):
+    passes = {}
+
+    def record(rows, path):
+        table = write_table(rows, path)
+        if path.endswith("verdicts"):
+            passes[path] = table.count()
+        return table
+
+    monkeypatch.setattr(guard, "write_table", record)
+    spark.conf.set("spark.ebbtide.hotKeyRows", "1000")
+    rows = [Txn(n, "a", 40.0 if n >= 10 and n % 10 < fraud_in_ten else 10.0, n, n) for n in range(2000)]
+    assert_rows(guarded_baselines(frame(spark, rows), TTL_MS), guard_one_by_one(rows, TTL_MS))
+    sizes = list(passes.values())
+    assert 1 < len(sizes) <= 4 and sizes == sorted(set(sizes), reverse=True)
+    assert [Folder(spark, path).has("") for path in passes] == [False] * (len(sizes) - 1) + [True]
+
+
+def test_a_hot_keys_routes_are_chained_in_several_levels(spark, sliced, monkeypatch):
+    monkeypatch.setattr(cooldown, "SLICES_PER_CHAIN", 5)
+    rows = odd_feed(25) + [Txn(10_000 + n, "steady", 1.0, 0, 70 * (n // 2)) for n in range(400)]
+    assert_rows(with_cooldown(frame(spark, rows), ["user_id"], 300), brute_force.after_pauses(rows, 300))
+
+
 @pytest.mark.parametrize("pause_ms", [500, 2000, 10 * TTL_MS])
 def test_cooldown_matches_brute_force(spark, whole_and_sliced, pause_ms):
     rows = odd_feed(23) + [Txn(10_000 + n, "steady", 1.0, 0, 70 * n) for n in range(300)]
