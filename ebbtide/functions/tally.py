@@ -85,6 +85,15 @@ class Tally:
         sources = [f"`{name}`" for name in self.names()] if stored else self._parts(prefix).values()
         return {name: F.expr(f"{sign} * {source}") for name, source in zip(self.names(prefix), sources)}
 
+    def of_list(self, structs: str, value: str, prefix: str) -> dict[str, Column]:
+        """The digit columns of the sum of the field ``value`` over a row's array of ``structs``."""
+        return {
+            f"{prefix}{value}_{place}": F.expr(
+                f"aggregate(`{structs}`.`{value}`, 0L, (_sum, `{value}`) -> _sum + {_digit(value, place)})"
+            )
+            for place in self.places[value]
+        }
+
     def sums(self, prefix: str = "_") -> list[Column]:
         """Aggregates that add up the tally columns of a group; a missing digit counts as zero."""
         return [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in self.names(prefix)]

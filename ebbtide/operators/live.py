@@ -21,11 +21,14 @@ def live_rows(rows: DataFrame, window: TtlWindow, as_of_ms: int) -> DataFrame:
 
 def live_totals(rows: DataFrame, window: TtlWindow, as_of_ms: int) -> DataFrame:
     """``live_count``, ``live_sum`` and ``average_value`` at ``as_of_ms`` for each key seen by then, even if empty."""
-    amount = F.when(window.is_live(as_of_ms), F.col("amount"))
+    arrived = rows.where(F.col("arrival_ms") <= instant(as_of_ms))
+    tally = profile(arrived.where(window.is_live(as_of_ms)), ["amount"]).tally
     return (
-        rows.where(F.col("arrival_ms") <= instant(as_of_ms))
+        arrived.withColumn("_is_live", window.is_live(as_of_ms).cast("long"))
+        .withColumns(tally.parts(sign="_is_live"))
         .groupBy(*window.keys)
-        .agg(F.count(amount).alias("live_count"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("live_sum"))
+        .agg(*tally.sums())
+        .select(*window.keys, tally.count().alias("live_count"), tally.total("amount").alias("live_sum"))
         .withColumn("average_value", F.try_divide("live_sum", "live_count"))
     )
 

@@ -36,7 +36,11 @@ from ebbtide.window import TtlWindow
 
 
 class _Summary(NamedTuple):
-    """Arrays that describe groups of amounts. The mean is kept as a distance from the minimum, for precision."""
+    """Arrays that describe groups of amounts.
+
+    The mean is kept as a distance from the minimum, for precision. That distance and the deviations are in units
+    of the group's range, so that no square overflows or vanishes.
+    """
 
     rows: np.ndarray
     low: np.ndarray
@@ -47,6 +51,10 @@ class _Summary(NamedTuple):
     def take(self, positions: np.ndarray) -> _Summary:
         return _Summary(*(field[positions] for field in self))
 
+    def half_range(self) -> np.ndarray:
+        """Unlike the range itself, this always fits a double. It is 0 for an empty group."""
+        return np.maximum(self.high / 2 - self.low / 2, 0)
+
     def merged(self, targets: np.ndarray, size: int) -> _Summary:
         """Merge group ``n`` into the group ``targets[n]`` of ``size`` new groups."""
         filled = np.flatnonzero(self.rows)
@@ -55,9 +63,11 @@ class _Summary(NamedTuple):
         low, high = np.full(size, np.inf), np.full(size, -np.inf)
         np.minimum.at(low, targets, parts.low)
         np.maximum.at(high, targets, parts.high)
-        part_means = parts.low - low[targets] + parts.mean_above_low
+        halves = np.maximum(high / 2 - low / 2, np.finfo(float).smallest_subnormal)[targets]
+        widths = parts.half_range() / halves
+        part_means = (parts.low / 2 - low[targets] / 2) / halves + parts.mean_above_low * widths
         means = np.bincount(targets, parts.rows * part_means, size) / np.maximum(rows, 1)
-        squares = parts.squared_deviations + parts.rows * (part_means - means[targets]) ** 2
+        squares = parts.squared_deviations * widths**2 + parts.rows * (part_means - means[targets]) ** 2
         return _Summary(rows, low, high, means, np.bincount(targets, squares, size))
 
 
@@ -82,10 +92,15 @@ def _outlasting(events: DataFrame, window: TtlWindow, slices: Slices, last_ms: i
     departed = slices.assign(as_departure(arrived.withColumnRenamed(SLICE, "_arrived_in"), window))
     stop = F.when(window.is_live(last_ms), F.col(LAST_SLICE) + 1).otherwise(F.col(SLICE))
     spans = departed.withColumn("_stop", stop).where("_arrived_in + 1 < _stop")
-    summary = "array(count(*), min(amount), max(amount), avg(amount) - min(amount), var_pop(amount) * count(*))"
+    # Huge and tiny amounts are summarised apart, each on a scale where their squares fit a double.
+    unit = "pow(2, CASE WHEN abs(amount) > 1e100 THEN 600 WHEN abs(amount) < 1e-100 THEN -600 ELSE 0 END)"
+    spans = spans.selectExpr("*", f"{unit} AS _unit", f"amount / {unit} AS _x")
+    width = "if(max(_x) > min(_x), max(_x) - min(_x), 1)"
+    moments = f"(avg(_x) - min(_x)) / {width}, var_pop(_x) / pow({width}, 2) * count(*)"
+    summary = f"array(count(*), min(amount), max(amount), {moments})"
     return (
         per_covering_block(spans, "_arrived_in + 1", "_stop", slices.most_cuts + 1)
-        .groupBy(*window.keys, *BLOCK)
+        .groupBy(*window.keys, *BLOCK, "_unit")
         .agg(F.expr(summary).alias("_summary"))
         .select(*window.keys, "_summary", F.explode(positions_in_block().cast("array<int>")).alias(SLICE))
     )
@@ -100,9 +115,8 @@ def _spread(events: pa.Table, bounds: np.ndarray, columns: Sequence[str], skip_o
         fields[:, kind == OPENING] = pc.list_flatten(events["_summary"]).to_numpy().reshape(-1, len(fields)).T
 
     start, stop = _live_ranges(kind, events["seq"].to_numpy(), bounds, skip_own)
-    with np.errstate(over="ignore", invalid="ignore"):
-        live = _summaries_at(_Summary(*fields), start, stop, int(arrives.sum()))
-        stddev = np.where(live.low == live.high, 0.0, np.sqrt(live.squared_deviations / live.rows))
+    live = _summaries_at(_Summary(*fields), start, stop, int(arrives.sum()))
+    stddev = live.half_range() * np.sqrt(4 * live.squared_deviations / np.maximum(live.rows, 1))
     empty = live.rows == 0
     return extended_table(
         events,

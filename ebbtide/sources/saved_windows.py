@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.amounts import is_finite
@@ -21,7 +21,7 @@ def export_windows(rows: DataFrame, ttl_ms: int, piece_entries: int = 1000) -> D
 
     Entries are in arrival order. A user whose rows have all expired keeps one empty piece.
     """
-    seen = profile(rows)
+    seen = profile(rows, ["amount"])
     saved_ms = seen.last_ms or 0
     live = rows.where(TtlWindow(ttl_ms).is_live(saved_ms))
     slices = Slices.plan(live, ["user_id"], ["arrival_ms", "seq"], seen.row_count)
@@ -32,9 +32,11 @@ def export_windows(rows: DataFrame, ttl_ms: int, piece_entries: int = 1000) -> D
     in_order = F.transform(F.sort_array(F.collect_list("entry")), lambda entry: entry.dropFields("place"))
     return (
         placed.unionByName(first_pieces, allowMissingColumns=True)
+        .withColumn("amount", F.col("entry.amount"))
+        .withColumns(seen.tally.parts())
         .groupBy("user_id", "piece_no")
-        .agg(in_order.alias("entries"))
-        .withColumns({"saved_ms": instant(saved_ms), "running_sum": _total("entries")})
+        .agg(in_order.alias("entries"), *seen.tally.sums())
+        .withColumns({"saved_ms": instant(saved_ms), "running_sum": seen.tally.total("amount")})
         .select("user_id", "piece_no", "saved_ms", "running_sum", "entries")
     )
 
@@ -55,22 +57,20 @@ def audit_pieces(pieces: DataFrame, ttl_ms: int) -> DataFrame:
     entries = F.coalesce("entries", F.array())
     usable = F.filter(entries, lambda entry: entry["ts_ms"].isNotNull() & is_finite(entry["amount"]))
     live = F.filter("usable", lambda entry: elapsed(entry["ts_ms"], F.col("saved_ms")) < ttl_ms)
-    agrees = F.abs(F.col("running_sum") - _total("usable")) <= _SUM_TOLERANCE
+    tally = profile(pieces.selectExpr("inline(entries)").where(is_finite("amount")), ["amount"], "ts_ms").tally
+    agrees = F.abs(F.col("running_sum") - tally.total("amount", "_usable_")) <= _SUM_TOLERANCE
     return (
         pieces.withColumn("usable", usable)
         .withColumn("live", live)
+        .withColumns(tally.of_list("usable", "amount", "_usable_") | tally.of_list("live", "amount", "_live_"))
         .select(
             "piece_id",
             "user_id",
             (F.size(entries) - F.size("usable")).cast("long").alias("unusable_count"),
             (F.size("usable") - F.size("live")).cast("long").alias("overdue_count"),
             F.size("live").cast("long").alias("live_count"),
-            F.try_divide(_total("live"), F.size("live")).alias("average_value"),
+            F.try_divide(tally.total("amount", "_live_"), F.size("live")).alias("average_value"),
             F.coalesce(agrees, F.lit(False)).alias("sum_agrees"),
         )
         .distinct()
     )
-
-
-def _total(entries: str) -> Column:
-    return F.expr(f"aggregate({entries}, 0D, (total, entry) -> total + entry.amount)")
