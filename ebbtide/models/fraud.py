@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 from itertools import pairwise
@@ -15,50 +16,57 @@ from ebbtide.functions.instants import DAY_MS, HOUR_MS
 from ebbtide.models.features import rolling_figures
 from ebbtide.models.quality import Evaluation, ranking_quality, report
 from ebbtide.sources.labels import latest_labels
+from ebbtide.storage.folder import Folder
 from ebbtide.storage.scratch import materialize, write_table
 
-_JUMP = "coalesce(level - usual_level, level - recent_level, 0)"
-_RECENT_JUMP = "coalesce(recent_level - usual_level, 0)"
-
-# Each input is a ramp between two values of a figure, so the linear model can bend and no outlier can dominate.
-_KNOTS = {
-    _JUMP: (-3, -1.5, -0.5, 0.3, 0.8, 1.3, 2.5),
-    _RECENT_JUMP: (-3, -1, 0.4, 1, 2),
-    "level": (0, 0.7, 2, 5, 8),
-    "log1p(hour_count)": (0, 1, 2, 4),
-    "log1p(usual_count)": (0, 0.7, 3, 5, 7),
-    "sqrt(coalesce(usual_variance, 0))": (0, 0.5, 1.5),
-    f"double(pmod(arrival_ms, {DAY_MS}) < {6 * HOUR_MS})": (0, 1),
-}
-_RAMPS = [(figure, low, high) for figure, knots in _KNOTS.items() for low, high in pairwise(knots)]
+# Each input is a ramp between two knots of a figure, so the linear model can bend and no outlier can dominate.
+_FIGURES = (
+    "coalesce(level - usual_level, level - recent_level, 0)",
+    "coalesce(recent_level - usual_level, 0)",
+    "level",
+    "log1p(hour_count)",
+    "log1p(usual_count)",
+    "sqrt(coalesce(usual_variance, 0))",
+    f"pmod(arrival_ms, {DAY_MS}) / {HOUR_MS}",
+)
+# A figure's knots are these quantiles of it among the training examples.
+_KNOT_QUANTILES = (0.01, 0.1, 0.3, 0.5, 0.7, 0.9, 0.99)
 
 
 @dataclass(frozen=True)
 class FraudModel:
     """Scores rows that carry :func:`~ebbtide.models.features.rolling_figures`."""
 
+    knots: list[list[float]]
     regression: GeneralizedLinearRegressionModel
 
     @classmethod
     def train(cls, figures: DataFrame, labels: DataFrame) -> FraudModel:
         """Fit on the rows of ``figures`` that have a label."""
-        examples = figures.join(labels, "seq").select(_inputs(), F.col("is_fraud").cast("double").alias("label"))
-        examples = materialize(examples.union(_prior(figures.sparkSession)))
+        labelled = materialize(figures.join(labels, "seq"))
+        quantiles = labelled.selectExpr(*(f"percentile_approx({x}, array{_KNOT_QUANTILES})" for x in _FIGURES)).first()
+        knots = [sorted({round(value, 2) for value in values or ()}) for values in quantiles]
+        knots = [own if len(own) > 1 else [0.0, 1.0] for own in knots]
+        examples = labelled.select(_inputs(knots), F.col("is_fraud").cast("double").alias("label"))
+        examples = materialize(examples.union(_prior(figures.sparkSession, sum(len(own) - 1 for own in knots))))
         examples = examples.withColumn("features", array_to_vector("inputs"))
         # Newton steps need a handful of passes over the data, where gradient methods need dozens.
         estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-5, predictionCol="fraud_score")
-        return cls(estimator.fit(examples))
+        return cls(knots, estimator.fit(examples))
 
     @classmethod
     def load(cls, path: str) -> FraudModel:
-        return cls(GeneralizedLinearRegressionModel.load(path))
+        knots = json.loads(Folder(SparkSession.active(), path).read_text("knots.json"))
+        return cls(knots, GeneralizedLinearRegressionModel.load(path))
 
     def save(self, path: str) -> None:
         self.regression.save(path)
+        Folder(SparkSession.active(), path).publish_text("knots.json", json.dumps(self.knots))
 
     def score(self, figures: DataFrame) -> DataFrame:
         """Add ``fraud_score``, from 0 to 1."""
-        return self.regression.transform(figures.withColumn("features", array_to_vector(_inputs()))).drop("features")
+        with_inputs = figures.withColumn("features", array_to_vector(_inputs(self.knots)))
+        return self.regression.transform(with_inputs).drop("features")
 
 
 def train_and_score(rows: DataFrame, verdicts: DataFrame, cutoff_ms: int, folder: str | os.PathLike) -> Evaluation:
@@ -75,18 +83,19 @@ def train_and_score(rows: DataFrame, verdicts: DataFrame, cutoff_ms: int, folder
     return report(scores, ranking_quality(scores, "fraud_score", latest_labels(verdicts)), folder)
 
 
-def _inputs() -> Column:
+def _inputs(knots: list[list[float]]) -> Column:
     """Each figure held between the ends of each of its ramps, and shifted so that a figure of 0 gives 0."""
-    figures = ", ".join(figure for figure, _, _ in _RAMPS)
-    ends = ", ".join(f"array({low}D, {high}D, {min(max(0, low), high)}D)" for _, low, high in _RAMPS)
+    ramps = [(figure, low, high) for figure, own in zip(_FIGURES, knots) for low, high in pairwise(own)]
+    figures = ", ".join(figure for figure, _, _ in ramps)
+    ends = ", ".join(f"array({low}D, {high}D, {min(max(0, low), high)}D)" for _, low, high in ramps)
     ramp = "(figure, ends) -> least(greatest(figure, ends[0]), ends[1]) - ends[2]"
     return F.expr(f"zip_with(array({figures}), array({ends}), {ramp}) AS inputs")
 
 
-def _prior(spark: SparkSession) -> DataFrame:
+def _prior(spark: SparkSession, input_count: int) -> DataFrame:
     """For each input alone, and for none, one example of either label.
 
     They say that nothing is known, which gives the fit one finite answer while verdicts are few, one-sided or absent.
     """
-    inputs = f"transform(sequence(1, {len(_RAMPS)}), n -> double(n = id div 2))"
-    return spark.range(2 * (len(_RAMPS) + 1), numPartitions=1).selectExpr(inputs, "double(id % 2)")
+    inputs = f"transform(sequence(1, {input_count}), n -> double(n = id div 2))"
+    return spark.range(2 * (input_count + 1), numPartitions=1).selectExpr(inputs, "double(id % 2)")
