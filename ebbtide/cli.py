@@ -20,6 +20,7 @@ from ebbtide.operators.profile import last_arrival_ms
 from ebbtide.plans.daily import DailyAverages
 from ebbtide.plans.history import TransactionHistory, ingest
 from ebbtide.plans.restate import PublishedAverages
+from ebbtide.plans.retention import RetainedHistory
 from ebbtide.queries import catalog
 from ebbtide.session import get_session
 from ebbtide.sources.records import finite
@@ -35,14 +36,15 @@ from ebbtide.streaming.lookups import LookupJob, with_requests
 from ebbtide.streaming.printing import GlobalAverageJob, KeyedAverageJob
 from ebbtide.streaming.progress import ProgressJob
 from ebbtide.streaming.repeats import DedupAverageJob, MessageAverageJob
+from ebbtide.streaming.retraction import RetractingAverageJob, with_verdicts
 from ebbtide.streaming.scoring import FraudScoringJob
 from ebbtide.streaming.timers import LiveSpellsJob, TimerExpiryJob
 from ebbtide.window import ALL_USER_TTL_MS, PER_USER_TTL_MS
 
 # Each streaming job, with the arguments that it takes from the command line and their defaults (None: required).
 _STREAMING_JOBS = {
-    "keyed": (KeyedAverageJob, {"ttl_ms": PER_USER_TTL_MS}),
-    "global": (GlobalAverageJob, {"ttl_ms": ALL_USER_TTL_MS}),
+    "keyed": (KeyedAverageJob, {"ttl_ms": PER_USER_TTL_MS, "transcript": False, "console": False}),
+    "global": (GlobalAverageJob, {"ttl_ms": ALL_USER_TTL_MS, "transcript": False, "console": False}),
     "table": (AverageTableJob, {"ttl_ms": WEEK_MS}),
     "latest": (LatestAverageJob, {"ttl_ms": PER_USER_TTL_MS}),
     "messages": (MessageAverageJob, {"ttl_ms": PER_USER_TTL_MS}),
@@ -53,6 +55,7 @@ _STREAMING_JOBS = {
     "timers": (TimerExpiryJob, {"ttl_ms": PER_USER_TTL_MS}),
     "spells": (LiveSpellsJob, {"ttl_ms": PER_USER_TTL_MS}),
     "lookups": (LookupJob, {"ttl_ms": PER_USER_TTL_MS}),
+    "retract": (RetractingAverageJob, {"ttl_ms": WEEK_MS}),
     "spikes": (SpikeAlertJob, {"ttl_ms": WEEK_MS}),
     "velocity": (VelocityAlertJob, {"ttl_ms": PER_USER_TTL_MS}),
     "fraud": (FraudScoringJob, {"model_path": None}),
@@ -60,7 +63,11 @@ _STREAMING_JOBS = {
     "heavy-users": (HeavyUsersJob, {}),
 }
 _DEMO_TRAFFIC = {"keyed": WHOLE_AMOUNTS, "global": CONTINUOUS_AMOUNTS}
-_JOBS_THAT_HOLD_BACK = ("event-time", "timers", "lookups")
+_JOBS_THAT_HOLD_BACK = ("event-time", "timers", "lookups", "retract")
+_SWITCHES = {
+    "transcript": "write the lines in print order, and number them in a table",
+    "console": "like --transcript, and show every line on standard output",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -75,6 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job_class, arguments = _STREAMING_JOBS[options.job]
     job = job_class(spark, options.output, **{name: getattr(options, name) for name in arguments})
+    job.clamp_arrivals = options.clamp_arrivals
     if options.saved_windows:
         job.seed(saved_entries(spark.read.parquet(options.saved_windows)))
     stream = _input_stream(spark, options, job.input_schema)
@@ -94,6 +102,8 @@ def _input_stream(spark: SparkSession, options: argparse.Namespace, schema: str)
         stream = read_stream(spark, options.input, schema, options.format, options.files_per_batch)
     if options.requests:
         stream = with_requests(stream, read_stream(spark, options.requests, LOOKUP_SCHEMA, options.format))
+    if options.verdicts:
+        stream = with_verdicts(stream, read_stream(spark, options.verdicts, SCHEMAS["fraud_labels"], options.format))
     return on_wall_clock(stream) if options.wall_clock else stream
 
 
@@ -113,6 +123,11 @@ def _run_load_day(spark: SparkSession, options: argparse.Namespace) -> None:
     DailyAverages(spark, options.output, options.ttl_ms).load_day(_read(spark, options.input), options.day)
 
 
+def _run_purge_day(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add one day of transactions to a stored history, and purge the expired ones into daily totals."""
+    RetainedHistory(spark, options.output, options.ttl_days).run_day(_read(spark, options.input), options.day)
+
+
 def _run_restate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge new transactions into a table of stamp-ordered averages, or publish it if there is none yet."""
     table, rows = PublishedAverages(spark, options.output, options.ttl_ms), finite(_read(spark, options.input))
@@ -171,9 +186,13 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     a_week = {"type": _positive, "default": WEEK_MS, "help": "default: %(default)s"}
+    a_day = {"type": date.fromisoformat, "help": "the UTC date of arrival, as YYYY-MM-DD"}
     load_day = batch_job("load-day", _run_load_day)
-    load_day.add_argument("day", type=date.fromisoformat, help="the UTC date of arrival, as YYYY-MM-DD")
+    load_day.add_argument("day", **a_day)
     load_day.add_argument("--ttl-ms", **a_week)
+    purge_day = batch_job("purge-day", _run_purge_day)
+    purge_day.add_argument("day", **a_day)
+    purge_day.add_argument("--ttl-days", type=_positive, default=7, help="default: %(default)s")
     batch_job("restate", _run_restate).add_argument("--ttl-ms", **a_week)
     batch_job("ingest", _run_ingest)
     merge = batch_job("merge-messages", _run_merge_messages)
@@ -193,7 +212,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_stream_options(parser: argparse.ArgumentParser, job: str, arguments: dict[str, int | None]) -> None:
-    parser.set_defaults(run=_run_stream, demo=False, wall_clock=False, finish=False, saved_windows=None, requests=None)
+    parser.set_defaults(run=_run_stream, demo=False, wall_clock=False, finish=False, clamp_arrivals=False)
+    parser.set_defaults(saved_windows=None, requests=None, verdicts=None)
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", type=_path, help="a folder in which input files land in arrival order")
     parser.add_argument("--output", required=True, type=_path, help="the job's folder; reuse it to restart the job")
@@ -205,8 +225,13 @@ def _add_stream_options(parser: argparse.ArgumentParser, job: str, arguments: di
         flag = f"--{name.replace('_', '-')}"
         if default is None:
             parser.add_argument(flag, type=_path, required=True)
+        elif name in _SWITCHES:
+            parser.add_argument(flag, action="store_true", help=_SWITCHES[name])
         else:
             parser.add_argument(flag, type=_positive, default=default, help="default: %(default)s")
+    if job != "heavy-users":
+        clamping = "instead of failing, let rows from before the job's clock arrive at it, and record them"
+        parser.add_argument("--clamp-arrivals", action="store_true", help=clamping)
     if job in _DEMO_TRAFFIC:
         source.add_argument("--demo", action="store_true", help="generate the input")
         parser.add_argument("--wall-clock", action="store_true", help="use the machine's clock instead of arrival_ms")
@@ -216,6 +241,8 @@ def _add_stream_options(parser: argparse.ArgumentParser, job: str, arguments: di
         parser.add_argument("--saved-windows", type=_path, help="a Parquet table of saved windows to start from")
     if job == "lookups":
         parser.add_argument("--requests", required=True, type=_path, help="a folder in which requests land")
+    if job == "retract":
+        parser.add_argument("--verdicts", required=True, type=_path, help="a folder in which verdicts land in order")
 
 
 def _summary(documented: object) -> str:

@@ -63,8 +63,8 @@ def epoch_ms(time: Column, data_type: T.DataType) -> Column:
         return F.unix_millis(time)
     if isinstance(data_type, T.TimestampNTZType):
         # A cast or timestampdiff would pass through the session's zone and its daylight-saving gaps.
-        seconds = (time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(20, 6)")
-        return F.floor(seconds * SECOND_MS).cast("long")
+        since_epoch = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+        return floor_div(F.call_function("div", since_epoch, F.expr("INTERVAL 1 MICROSECOND")), 1000)
     if isinstance(data_type, T.DateType):
         return F.unix_date(time).cast("long") * DAY_MS
     if isinstance(data_type, T.IntegralType):

@@ -9,10 +9,8 @@ from datetime import date
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.functions.instants import DAY_MS, arrival_day
+from ebbtide.plans.days import arrived_on, day_number, split_by_day
 from ebbtide.sources.records import finite
-from ebbtide.storage.folder import Folder
-from ebbtide.storage.scratch import scratch_path
 from ebbtide.storage.versions import VersionedTables
 from ebbtide.streaming.window_state import WindowState
 from ebbtide.window import TtlWindow
@@ -39,16 +37,12 @@ class DailyAverages:
         self._write(self._advance(feed, day))
 
     def backfill(self, feed: DataFrame) -> None:
-        """Load every day of ``feed``. It is split by day once, so that no day's load scans the other days."""
-        rows = finite(feed)
-        by_day = Folder(self._spark, scratch_path(self._spark, "days"))
-        rows.select("*", arrival_day()).write.partitionBy("arrival_day").parquet(by_day.path)
+        """Load every day of ``feed``."""
         # A day needs only the state of the day before, so earlier averages can still be in the writing.
         with ThreadPoolExecutor(_DAYS_WRITTEN_AT_ONCE) as pool:
             writes = []
-            for partition in by_day.names():
-                day = date.fromisoformat(partition.removeprefix("arrival_day="))
-                averages = self._advance(self._spark.read.schema(rows.schema).parquet(by_day.child(partition)), day)
+            for day, rows in split_by_day(finite(feed)):
+                averages = self._advance(rows, day)
                 writes.append(pool.submit(inheritable_thread_target(self._spark)(self._write), averages))
             for write in writes:
                 write.result()
@@ -61,11 +55,11 @@ class DailyAverages:
 
     def _advance(self, feed: DataFrame, day: date) -> DataFrame:
         """Save the windows as ``day`` leaves them, and return its averages."""
-        number = (day - date(1970, 1, 1)).days
+        number = day_number(day)
         loaded = self._state.numbers()
         if loaded and number < loaded[-1] and number not in loaded:
             raise ValueError(f"later days were loaded without {day}, so their averages would not include it")
-        rows = finite(feed).where(f"arrival_ms >= {number * DAY_MS} AND arrival_ms < {(number + 1) * DAY_MS}")
+        rows = arrived_on(finite(feed), day)
         with self._state.update(number) as state:
             averages = self._windows.advance(state, rows).averages()
         return averages.selectExpr("seq", "user_id", "live_count", "average_value", f"DATE '{day}' AS arrival_day")

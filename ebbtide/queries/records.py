@@ -1,4 +1,4 @@
-"""Getting transactions in and out: other tables, raw messages, printed lines and synthetic stand-ins."""
+"""Getting transactions in and out: other tables, raw messages and printed lines."""
 
 from __future__ import annotations
 
@@ -11,12 +11,9 @@ from ebbtide.queries.inputs import EVENTS_MAPPING, ORDER_TXNS_SQL, complete_txns
 from ebbtide.reports.runs import audit_runs, replay_runs
 from ebbtide.sources import records
 from ebbtide.sources.console import parse_lines, printed_transactions
-from ebbtide.sources.synthetic import CONTINUOUS_AMOUNTS, WHOLE_AMOUNTS, stand_in
 from ebbtide.sources.tables import read_table
 from ebbtide.storage.scratch import materialize, scratch_folder, scratch_path
 from ebbtide.storage.text import write_average_lines, write_transaction_lines
-from ebbtide.streaming.replay import replay
-from ebbtide.streaming.stand_in import StandInJob
 from ebbtide.window import ALL_USER_TTL_MS, PER_USER_TTL_MS, TtlWindow
 
 _PARSED_LINES_SQL = r"""
@@ -129,20 +126,3 @@ AUDIT_CONSOLE_RUNS_SQL = f"""
     FROM lines LEFT JOIN pairs USING (run_id)
     GROUP BY run_id, paired
 """
-
-
-def gen_integer_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A shareable load-test feed: the main feed's arrivals, with synthetic users and whole amounts from 1 to 4."""
-    return stand_in(read_table(spark, sf_dir, "txns"), WHOLE_AMOUNTS)
-
-
-def gen_continuous_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A shareable load-test feed: the fast feed's arrivals, with amounts in [1, 5) stamped 100 to 499 ms earlier."""
-    return stand_in(read_table(spark, sf_dir, "txn_ticks"), CONTINUOUS_AMOUNTS)
-
-
-def gen_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mirrors the fast feed, as it streams in, into a synthetic feed that a test environment can consume."""
-    job = StandInJob(spark, scratch_folder(spark), CONTINUOUS_AMOUNTS)
-    replay(job, read_table(spark, sf_dir, "txn_ticks"))
-    return job.transactions()

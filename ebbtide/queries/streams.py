@@ -6,6 +6,7 @@ The feed is streamed in arrival order in several deliveries, and the job restart
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import HOUR_MS, MINUTE_MS, WEEK_MS
 from ebbtide.queries.inputs import (
@@ -32,6 +33,7 @@ from ebbtide.streaming.printing import GlobalAverageJob, KeyedAverageJob
 from ebbtide.streaming.progress import ProgressJob
 from ebbtide.streaming.repeats import DedupAverageJob, MessageAverageJob
 from ebbtide.streaming.replay import Inbox, even_cuts, replay
+from ebbtide.streaming.retraction import RetractingAverageJob, with_verdicts
 from ebbtide.streaming.timers import LiveSpellsJob, TimerExpiryJob
 from ebbtide.window import ALL_USER_TTL_MS, PER_USER_TTL_MS
 
@@ -60,6 +62,25 @@ GLOBAL_AVERAGE_JOB_SQL = f"""
 """
 
 
+def keyed_job_transcript(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line that the per-user job prints, numbered in print order and tied to its row and its moment."""
+    job = KeyedAverageJob(spark, scratch_folder(spark), transcript=True)
+    replay(job, read_table(spark, sf_dir, "txns"))
+    return _with_means_apart(job.read("transcript"))
+
+
+def global_job_transcript(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line that the all-user job prints for the fast feed, in print order and tied to the arrival behind it."""
+    job = GlobalAverageJob(spark, scratch_folder(spark), transcript=True)
+    replay(job, read_table(spark, sf_dir, "txn_ticks"))
+    return _with_means_apart(job.read("transcript"))
+
+
+def _with_means_apart(transcript: DataFrame) -> DataFrame:
+    """Put the letter V for each mean, which ``average_value`` holds, so that texts compare exactly."""
+    return transcript.withColumn("line_text", F.regexp_replace("line_text", r"averageValue=[^=]*\z", "averageValue=V)"))
+
+
 def fan_out(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Everything that the per-user job prints for the fast feed: each ``line_text``, and the ``sink`` it went to."""
     job = KeyedAverageJob(spark, scratch_folder(spark))
@@ -287,6 +308,39 @@ STREAM_ANSWER_LOOKUPS_SQL = f"""
 """
 
 
+def stream_retract_fraud(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 7-day per-user average, from which a second stream of verdicts withdraws fraud and restores what is not."""
+    feed = read_table(spark, sf_dir, "txns")
+    cuts = even_cuts(feed)
+    transactions = Inbox(feed, cuts)
+    verdicts = Inbox(read_table(spark, sf_dir, "fraud_labels"), cuts, clock="decided_ms")
+    job = RetractingAverageJob(spark, scratch_folder(spark), WEEK_MS)
+    while transactions.deliver() and verdicts.deliver():
+        job.catch_up(with_verdicts(transactions.stream, verdicts.stream))
+    job.finish()
+    return job.read("averages")
+
+
+STREAM_RETRACT_FRAUD_SQL = f"""
+    WITH candidates AS (
+        SELECT a.seq, a.user_id, a.arrival_ms, b.seq AS other, b.amount
+        FROM ({FINITE_TXNS_SQL}) a JOIN ({FINITE_TXNS_SQL}) b
+          ON b.user_id = a.user_id AND (b.arrival_ms, b.seq) <= (a.arrival_ms, a.seq)
+        WHERE b.seq = a.seq OR b.ts_ms > a.arrival_ms - {WEEK_MS}
+    ),
+    judged AS (
+        SELECT c.*, other != c.seq AND coalesce(is_fraud, false) AS is_withdrawn
+        FROM candidates c ASOF LEFT JOIN (
+            SELECT seq, decided_ms, max(is_fraud) AS is_fraud FROM fraud_labels WHERE is_fraud IS NOT NULL GROUP BY ALL
+        ) v ON v.seq = other AND arrival_ms >= decided_ms
+    )
+    SELECT seq, user_id, count(*) FILTER (NOT is_withdrawn) AS live_count,
+           avg(amount) FILTER (NOT is_withdrawn) AS average_value, count(*) FILTER (is_withdrawn) AS withdrawn_count
+    FROM judged
+    GROUP BY ALL
+"""
+
+
 def stream_decayed_average(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A per-user average in which transactions fade with a half-life of 7 days, so that none needs to be retained."""
     job = DecayedAverageJob(spark, scratch_folder(spark), half_life_ms=WEEK_MS)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.instants import WEEK_MS
+from ebbtide.functions.instants import DAY_MS, WEEK_MS
 from ebbtide.plans.daily import DailyAverages
 from ebbtide.plans.history import TransactionHistory
 from ebbtide.plans.restate import PublishedAverages
+from ebbtide.plans.retention import RetainedHistory
 from ebbtide.queries.inputs import (
     ARRIVAL_DAY_SQL,
     FINITE_TXNS_SQL,
@@ -53,6 +54,26 @@ RESTATE_AFTER_LATE_ROWS_SQL = f"""
 """
 
 
+def purge_expired_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Purges transactions over 7 days old from a stored history each night, keeping each user's daily totals."""
+    history = RetainedHistory(spark, scratch_folder(spark), ttl_days=7)
+    history.backfill(read_table(spark, sf_dir, "txns"))
+    return history.daily_averages()
+
+
+PURGE_EXPIRED_HISTORY_SQL = f"""
+    WITH used AS (
+        SELECT *, floor(ts_ms / {DAY_MS})::BIGINT AS stamp_day, floor(arrival_ms / {DAY_MS})::BIGINT AS run_day
+        FROM ({FINITE_TXNS_SQL})
+    )
+    SELECT user_id, stamp_day, count(*) AS txn_count, avg(amount) AS average_value,
+           DATE '1970-01-01' + max(runs.run_day)::INTEGER AS last_purge_day
+    FROM used ASOF LEFT JOIN (SELECT DISTINCT run_day FROM used) runs
+      ON greatest(used.run_day, stamp_day + 7) <= runs.run_day
+    GROUP BY user_id, stamp_day
+"""
+
+
 def merge_resent_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upserts new and re-sent messages into a stored history of the main feed, and returns that history."""
     history = TransactionHistory(spark, scratch_folder(spark))

@@ -29,6 +29,9 @@ _MANIFESTS = "versions"
 _VERSIONS_LEFT_FOR_READERS = 3
 _CONCURRENT_WRITES = 8
 
+# This many appends to a table are merged into one, as are this many such merges, to keep its files few.
+_APPENDS_PER_MERGE = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -78,6 +81,18 @@ class Update:
         self.written.add(part)
         self.submit(lambda: rows.write.parquet(self.saved.folder.child(part)))
 
+    def append(self, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Add ``rows`` to a table. Now and then the latest parts are merged, and ``fold`` may then condense them."""
+        parts = self.saved.parts(name)
+        kept, appends = len(parts), self.tables.get(name, {}).get("appends", 0) + 1
+        due = appends
+        while due % _APPENDS_PER_MERGE == 0:
+            kept, due = kept - (_APPENDS_PER_MERGE - 1), due // _APPENDS_PER_MERGE
+        if kept < len(parts):
+            rows = fold(rows.unionByName(self.saved.read(name, parts[kept:]), allowMissingColumns=True))
+        self.replace(name, rows, keeping=parts[:kept])
+        self.tables[name]["appends"] = appends
+
     def upsert(self, name: str, changes: DataFrame, key: str) -> None:
         """Insert or replace rows by ``key``, rewriting only the files that hold one of the keys.
 

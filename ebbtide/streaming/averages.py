@@ -45,25 +45,20 @@ class AverageTableJob(PerUserJob):
 
 
 class LatestAverageJob(PerUserJob):
-    """Upserts each user's most recently emitted average, and their number of transactions, into a serving table."""
+    """Upserts each user's most recently emitted average, and their number of transactions, into a serving table.
+
+    A batch's users are scattered over the whole table, so it stores only its own changes. They are merged by user
+    when the table is read, and for good every few batches.
+    """
 
     def process(self, step: Step) -> None:
         averages = self.windows.advance(step.state, finite(step.rows)).averages()
-        changes = (
-            averages.groupBy("user_id")
-            .agg(F.max(F.struct("arrival_ms", "seq", "average_value")).alias("last"), F.count("*").alias("txn_count"))
-            .select("user_id", "last.seq", "last.arrival_ms", "last.average_value", "txn_count")
-            .withColumnsRenamed({"seq": "last_seq", "arrival_ms": "last_arrival_ms"})
-        )
-        stored = step.state.saved.read("latest")
-        if stored is not None:
-            changes = changes.join(stored.selectExpr("user_id", "txn_count AS earlier"), "user_id", "left")
-            changes = changes.withColumn("txn_count", F.expr("txn_count + coalesce(earlier, 0)")).drop("earlier")
-        step.state.upsert("latest", step.state.cache(changes), "user_id")
+        changes = averages.withColumnsRenamed({"seq": "last_seq", "arrival_ms": "last_arrival_ms"})
+        step.state.append("latest", _merged_by_user(changes.withColumn("txn_count", F.lit(1))), _merged_by_user)
 
     def serving_table(self) -> DataFrame:
-        """The table as of the last completed batch."""
-        return self.state.read("latest")
+        """The table as of the last completed batch, with one row per user."""
+        return _merged_by_user(self.state.read("latest"))
 
 
 class EventTimeAverageJob(PerUserJob):
@@ -78,7 +73,8 @@ class EventTimeAverageJob(PerUserJob):
         self.wait_ms = wait_ms
 
     def process(self, step: Step) -> None:
-        rows, _ = admit(step.state, finite(step.rows))
+        rows = finite(step.rows)
+        admit(step.state, rows)
         too_late = delay_ms() > self.wait_ms
         settled_ms = LATEST_MS if step.is_final else clock_ms(step.state) - self.wait_ms - 1
         is_settled = F.col("ts_ms") <= instant(settled_ms)
@@ -90,3 +86,9 @@ class EventTimeAverageJob(PerUserJob):
         in_time = advance.averages().selectExpr("seq", "user_id", "false AS too_late", "average_value")
         refused = rows.where(too_late).selectExpr("seq", "user_id", "true AS too_late")
         step.append("averages", in_time.unionByName(refused, allowMissingColumns=True))
+
+
+def _merged_by_user(changes: DataFrame) -> DataFrame:
+    last = F.max(F.struct("last_arrival_ms", "last_seq", "average_value")).alias("last")
+    merged = changes.groupBy("user_id").agg(last, F.sum("txn_count").alias("txn_count"))
+    return merged.select("user_id", "last.last_seq", "last.last_arrival_ms", "last.average_value", "txn_count")

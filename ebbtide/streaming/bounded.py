@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import EARLIEST_MS, HOUR_MS, LATEST_MS, ceil_div, floor_div, instant
+from ebbtide.operators.joins import matching
 from ebbtide.operators.rolling import to_averages
 from ebbtide.operators.running import running_sum, with_running
 from ebbtide.operators.slices import Slices
@@ -24,7 +25,8 @@ _HALF_LIVES_PER_ERA = 400
 class BucketedAverageJob(MicroBatchJob):
     """A rolling average in which rows expire together, up to ``bucket_ms`` late and never early.
 
-    Stamps are rounded up to the end of their bucket, so the state is one tally per user and bucket.
+    Stamps are rounded up to the end of their bucket, so the state is one tally per user and bucket. A batch
+    sweeps only its own users' buckets and stores only what it adds to them; the state is rewritten once per TTL.
     """
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike, ttl_ms: int, bucket_ms: int = HOUR_MS) -> None:
@@ -35,15 +37,25 @@ class BucketedAverageJob(MicroBatchJob):
         self.bucket_ms = bucket_ms
 
     def process(self, step: Step) -> None:
-        state = step.state
-        rows, seen = admit(state, finite(step.rows), ["amount"])
+        state, rows = step.state, finite(step.rows)
+        seen = admit(state, rows, ["amount"])
         tally = seen.tally.widened(state.facts.get("places", {}))
         state.facts["places"] = tally.places
 
         bucket = F.least(ceil_div(F.col("ts_ms"), self.bucket_ms), instant(LATEST_MS // self.bucket_ms))
-        entries = state.saved.plus("buckets", rows.withColumns({"ts_ms": bucket * self.bucket_ms, **tally.parts()}))
-        live = entries.where(self.window.is_live(clock_ms(state)))
-        state.replace("buckets", live.groupBy("user_id", "ts_ms").agg(*tally.sums()))
+        entries = rows.withColumns({"ts_ms": bucket * self.bucket_ms, **tally.parts()})
+
+        def live_buckets(part: DataFrame) -> DataFrame:
+            return part.where(self.window.is_live(clock_ms(state))).groupBy("user_id", "ts_ms").agg(*tally.sums())
+
+        if clock_ms(state) - state.facts.get("rewritten_ms", EARLIEST_MS) >= self.window.ttl_ms:
+            state.facts["rewritten_ms"] = clock_ms(state)
+            state.replace("buckets", live_buckets(state.saved.plus("buckets", entries)))
+        else:
+            state.append("buckets", live_buckets(entries), live_buckets)
+        if (saved := state.saved.read("buckets")) is not None:
+            theirs = matching(saved.where(self.window.is_live(clock_ms(state.saved))), rows, "user_id", seen.row_count)
+            entries = entries.unionByName(state.cache(theirs), allowMissingColumns=True)
 
         # A saved bucket acts as one heavy row that arrived before the batch.
         first = {"arrival_ms": F.coalesce("arrival_ms", instant(EARLIEST_MS)), "seq": F.coalesce("seq", "ts_ms")}
@@ -70,7 +82,8 @@ class DecayedAverageJob(MicroBatchJob):
 
     def process(self, step: Step) -> None:
         state, era_ms = step.state, _HALF_LIVES_PER_ERA * self.half_life_ms
-        rows, _ = admit(state, finite(step.rows))
+        rows = finite(step.rows)
+        admit(state, rows)
         current_era = clock_ms(state) // era_ms
         weight = F.expr(f"pow(0.5D, ({era_ms} - pmod(arrival_ms, {era_ms})) / {self.half_life_ms})")
         rows = rows.withColumns({"era": floor_div(F.col("arrival_ms"), era_ms), "weight": weight})

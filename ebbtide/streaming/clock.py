@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import EARLIEST_MS, instant_sql
@@ -16,6 +16,19 @@ from ebbtide.operators.profile import Profile, profile
 from ebbtide.storage.versions import Update, Version
 
 IS_HEARTBEAT = "_is_heartbeat"
+# On the machine's clock, the ``arrival_ms`` that a row came with. It orders the rows of one micro-batch.
+RECEIVED = "received_ms"
+
+
+class OutOfOrderError(RuntimeError):
+    """A batch holds a row that should have come in an earlier one."""
+
+    def __init__(self, found: object, reached: object) -> None:
+        super().__init__(
+            f"the input is out of order: a row at {found} follows a batch that reached {reached}, so results would "
+            "depend on the batching. Deliver files in arrival order, read them in one batch, or have such rows "
+            "clamped and recorded (clamp_arrivals, --clamp-arrivals)"
+        )
 
 
 def clock_ms(state: Update | Version) -> int:
@@ -29,15 +42,29 @@ def move_clock(state: Update, to_ms: int | None) -> None:
         state.facts["clock_ms"] = max(clock_ms(state), to_ms)
 
 
-def admit(state: Update, rows: DataFrame, values: Sequence[str] = ()) -> tuple[DataFrame, Profile]:
+def is_behind(saved: Version) -> Column:
+    """Whether a row belongs before what a saved state has taken in."""
+    arrival_ms, seq = map(instant_sql, _position(saved))
+    return F.expr(f"arrival_ms < {arrival_ms} OR arrival_ms = {arrival_ms} AND seq < {seq}")
+
+
+def admit(state: Update, rows: DataFrame, values: Sequence[str] = ()) -> Profile:
     """Measure a batch and move the clock to its last arrival.
 
-    A row that claims to have arrived before an earlier batch ended is taken to arrive at that end.
+    The update fails with :class:`OutOfOrderError` if a row belongs before an earlier batch, unless it was clamped.
     """
-    rows = rows.withColumn("arrival_ms", F.expr(f"greatest(arrival_ms, {instant_sql(clock_ms(state.saved))})"))
+
+    def check_order() -> None:
+        position, reached = F.array("arrival_ms", "seq"), _position(state.saved)
+        first, last = rows.agg(F.min(position), F.max(position)).first()
+        if first and first < reached and not state.facts.get("clamped"):
+            raise OutOfOrderError(f"(arrival_ms, seq) = {tuple(first)}", tuple(reached))
+        state.facts["last_row"] = max(last or reached, reached)
+
+    state.submit(check_order)
     seen = profile(rows, values)
     move_clock(state, seen.last_ms)
-    return rows, seen
+    return seen
 
 
 def on_wall_clock(stream: DataFrame) -> DataFrame:
@@ -47,4 +74,8 @@ def on_wall_clock(stream: DataFrame) -> DataFrame:
     """
     beats = stream.sparkSession.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
     merged = stream.unionByName(beats.select(F.lit(True).alias(IS_HEARTBEAT)), allowMissingColumns=True)
-    return merged.withColumn("arrival_ms", F.unix_millis(F.current_timestamp()))
+    return merged.withColumns({RECEIVED: F.col("arrival_ms"), "arrival_ms": F.unix_millis(F.current_timestamp())})
+
+
+def _position(saved: Version) -> list[int]:
+    return max(saved.facts.get("last_row", []), [clock_ms(saved), EARLIEST_MS])

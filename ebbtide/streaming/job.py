@@ -20,18 +20,19 @@ import os
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ebbtide.functions.instants import instant
 from ebbtide.session import overridden
 from ebbtide.sources.tables import TRANSACTION_SCHEMA
 from ebbtide.storage.folder import Folder
 from ebbtide.storage.versions import Update, Version, VersionedTables
-from ebbtide.streaming.clock import IS_HEARTBEAT, move_clock
+from ebbtide.streaming.clock import IS_HEARTBEAT, RECEIVED, clock_ms, is_behind, move_clock
 
 _POLL_SECONDS = 0.5
 
@@ -90,13 +91,25 @@ class Step:
         """Add a single string column to a text output."""
         self._stage(output, lines, "text")
 
+    def clamped(self) -> Step:
+        """This step with no arrival before the saved clock. The rows that were behind go to ``out_of_order``."""
+        behind, now = is_behind(self.state.saved), instant(clock_ms(self.state.saved))
+        self.append("out_of_order", self.rows.where(behind).withColumn("admitted_ms", now))
+        return replace(self, rows=self.rows.withColumn("arrival_ms", F.coalesce(F.when(behind, now), "arrival_ms")))
+
     def _stage(self, output: str, rows: DataFrame, file_format: str) -> None:
         staged = self.state.facts["staged"][output] = f"staged/{output}-{self.state.number}-{uuid.uuid4().hex[:12]}"
         self.state.submit(lambda: rows.write.format(file_format).save(self.folder.child(staged)))
 
 
 class MicroBatchJob(StreamingJob):
-    """A streaming job defined by what it does in one :class:`Step`. Batches must follow arrival order."""
+    """A streaming job defined by what it does in one :class:`Step`.
+
+    Batches must follow arrival order, and one that doesn't fails. If ``clamp_arrivals`` is set, a row from before
+    the job's clock is taken to arrive at that clock instead, and is also appended to ``out_of_order`` as it came.
+    """
+
+    clamp_arrivals = False
 
     # Lets adaptive execution size the partitions of what a step caches, so a small batch writes few files.
     query_settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -113,6 +126,9 @@ class MicroBatchJob(StreamingJob):
         """Whether a heartbeat at ``now_ms`` should move the clock even if no row is accepted with it."""
         return True
 
+    def after_step(self, number: int) -> None:
+        """Called once a step's outputs are in place."""
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         if "batch_id" in self.state.latest().facts and not self.folder.has("checkpoint"):
             raise RuntimeError(f"{self.folder.path} has state but no checkpoint, so it is unknown which input is new")
@@ -150,10 +166,12 @@ class MicroBatchJob(StreamingJob):
         with self.state.update() as state:
             if state.facts.get("finished"):
                 raise RuntimeError(f"the job in {self.folder.path} has finished and takes no more input")
-            state.facts.update(facts, staged={})
+            # The machine's clock may be set back, which is no fault of the input.
+            state.facts.update(facts, staged={}, clamped=self.clamp_arrivals or RECEIVED in rows.columns)
             move_clock(state, now_ms)
-            self.process(Step(rows, state, self.folder, is_final="finished" in facts))
-        self._release_outputs()
+            step = Step(rows, state, self.folder, is_final="finished" in facts)
+            self.process(step.clamped() if state.facts["clamped"] else step)
+        self.after_step(self._release_outputs().number)
 
     def _release_outputs(self) -> Version:
         """Move what the last published step staged into place, unless it is there, and return that step's state."""

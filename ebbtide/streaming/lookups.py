@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import instant
+from ebbtide.operators.joins import matching
 from ebbtide.operators.lookups import last_average_at
+from ebbtide.operators.profile import profile
 from ebbtide.sources.records import finite
 from ebbtide.sources.tables import TRANSACTION_SCHEMA
 from ebbtide.streaming.averages import PerUserJob
@@ -25,7 +27,8 @@ class LookupJob(PerUserJob):
     """Answers each distinct request, in ``answers``, with the average last emitted for its user by its instant.
 
     A request waits until the transactions' clock has passed its instant, or the input ends. It is normally
-    answered from each user's latest average; one that lags behind the clock is answered from all ``averages``.
+    answered from its user's latest average; one that lags behind the clock is answered from that user's
+    ``averages`` up to its instant. Either way, only the history of the users asked about is shuffled.
     """
 
     input_schema = f"{TRANSACTION_SCHEMA}, lookup_id bigint, as_of_ms bigint"
@@ -35,15 +38,25 @@ class LookupJob(PerUserJob):
         averages = self.windows.advance(state, finite(step.rows).drop("lookup_id", "as_of_ms")).averages()
         averages = state.cache(averages.select("user_id", "arrival_ms", "seq", "average_value"))
         step.append("averages", averages)
-        known = state.saved.plus("latest", averages)
-        latest = known.groupBy("user_id").agg(F.max(F.struct("arrival_ms", "seq", "average_value")).alias("last"))
-        state.replace("latest", latest.select("user_id", "last.*"))
+        state.append("latest", _latest(averages), _latest)
 
         requests = step.rows.select(*_REQUEST).dropna()
-        if not requests.where(F.col("as_of_ms") < instant(clock_ms(state.saved))).isEmpty():
-            known = averages.unionByName(self.read("averages"))
-            requests = requests.distinct().join(self.read("answers"), "lookup_id", "left_anti")
+        lags = F.col("as_of_ms") < instant(clock_ms(state.saved))
+        lagging, known = requests.where(lags), averages
+        if (behind := profile(lagging, clock="as_of_ms")).row_count:
+            earlier = self.read("averages").where(F.col("arrival_ms") <= instant(behind.last_ms))
+            known = known.unionByName(matching(earlier, lagging, "user_id", behind.row_count))
+            answered = matching(self.read("answers"), lagging, "lookup_id", behind.row_count)
+            requests = requests.distinct().join(answered, "lookup_id", "left_anti")
         requests = state.saved.plus("waiting", requests)
         is_due = F.lit(step.is_final) | (F.col("as_of_ms") < instant(clock_ms(state)))
         state.replace("waiting", requests.where(~is_due))
-        step.append("answers", last_average_at(known, state.cache(requests.where(is_due).distinct())))
+        due = state.cache(requests.where(is_due).distinct())
+        if (latest := state.saved.read("latest")) is not None:
+            known = known.unionByName(matching(latest, due, "user_id"))
+        step.append("answers", last_average_at(state.cache(known), due))
+
+
+def _latest(averages: DataFrame) -> DataFrame:
+    last = F.max(F.struct("arrival_ms", "seq", "average_value")).alias("last")
+    return averages.groupBy("user_id").agg(last).select("user_id", "last.*")

@@ -23,7 +23,8 @@ class DedupAverageJob(PerUserJob):
     """Appends averages to ``averages``, dropping a row while an equal record is still live in its user's window."""
 
     def process(self, step: Step) -> None:
-        rows, seen = admit(step.state, finite(step.rows), ["amount"])
+        rows = finite(step.rows)
+        seen = admit(step.state, rows, ["amount"])
         firsts = (
             rows.where(~self.window.is_stale())
             .groupBy(*_RECORD)
@@ -52,12 +53,14 @@ class MessageAverageJob(PerUserJob):
         step.append("quarantine", quarantined(parsed))
         accepted, highest_seq = first_valid(parsed), step.state.facts.get("highest_seq")
         if highest_seq is not None:
-            known = _possible_matches(step.state, self.read("transactions"), parsed, ["seq"], highest_seq)
+            known = _possible_matches(step.state, step.state.saved.read("seen"), parsed, ["seq"], highest_seq)
             accepted = accepted.join(known, "seq", "left_anti")
         [(step.state.facts["highest_seq"],)] = parsed.agg(F.greatest(F.max("seq"), F.lit(highest_seq))).collect()
 
         accepted = step.state.cache(accepted)
         step.append("transactions", accepted)
+        # Merging sorts the receipt numbers, so that a later lookup skips the files outside its range.
+        step.state.append("seen", accepted.select("seq"), lambda seen: seen.orderBy("seq"))
         averages = self.windows.advance(step.state, accepted).averages()
         step.append("averages", averages.select(*AVERAGE_COLUMNS, "amount", "ts_ms"))
 

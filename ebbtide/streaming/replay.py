@@ -1,7 +1,10 @@
-"""Feeding a stored table to a streaming job in arrival order, for backfills and backtests."""
+"""Feeding a stored table to a streaming job in arrival order, for backfills, backtests and rehearsals."""
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,8 @@ from ebbtide.operators.profile import profile
 from ebbtide.sources.tables import read_stream
 from ebbtide.storage.folder import Folder
 from ebbtide.storage.scratch import scratch_folder
-from ebbtide.streaming.job import StreamingJob
+from ebbtide.streaming.clock import on_wall_clock
+from ebbtide.streaming.job import MicroBatchJob, StreamingJob
 
 _LEAST_DELIVERIES = 3
 _ROWS_PER_DELIVERY = 5_000_000_000
@@ -61,3 +65,27 @@ def replay(job: StreamingJob, table: DataFrame, deliveries: int | None = None) -
     inbox = Inbox(table, even_cuts(table, deliveries))
     while inbox.deliver():
         job.catch_up(inbox.stream)
+
+
+def replay_live(
+    job: MicroBatchJob,
+    table: DataFrame,
+    duration_ms: int,
+    deliveries: int = 8,
+    linger_ms: int = 0,
+    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+) -> None:
+    """Rehearse a new ``job`` on the machine's clock: stream ``table`` in arrival order over ``duration_ms`` or more.
+
+    By that clock stored stamps are long stale, so ``prepare`` may give the stream new ones. After the last delivery
+    the job runs on without input until the timers that are due within ``linger_ms`` have fired.
+    """
+    inbox = Inbox(table, even_cuts(table, deliveries))
+    stream, next_at = on_wall_clock(prepare(inbox.stream)), 0.0
+    while inbox.deliver():
+        time.sleep(max(next_at - time.monotonic(), 0))
+        next_at = time.monotonic() + duration_ms / max(deliveries - 1, 1) / 1000
+        job.catch_up(stream)
+    if linger_ms:
+        end_ms = int(time.time() * 1000) + linger_ms
+        job.run(stream, until=lambda: time.time() * 1000 > end_ms and not job.has_timers_due(job.state.latest(), end_ms))

@@ -25,7 +25,8 @@ class TimerExpiryJob(PerUserJob):
     """
 
     def process(self, step: Step) -> None:
-        rows, _ = admit(step.state, complete(step.rows))
+        rows = complete(step.rows)
+        admit(step.state, rows)
         closed_ms = clock_ms(step.state) - (not step.is_final)
         pending = step.state.saved.plus("pending", rows)
         fires_later = self.window.is_live(closed_ms) | (F.col("arrival_ms") > instant(closed_ms))
@@ -37,8 +38,8 @@ class LiveSpellsJob(PerUserJob):
     """Appends a summary to ``spells`` whenever a user's window runs empty: the burst of activity that has ended."""
 
     def process(self, step: Step) -> None:
-        state = step.state
-        rows, seen = admit(state, finite(step.rows), ["amount"])
+        state, rows = step.state, finite(step.rows)
+        seen = admit(state, rows, ["amount"])
         tally = seen.tally.widened(state.facts.get("spell_places", {}))
         state.facts["spell_places"] = tally.places
 

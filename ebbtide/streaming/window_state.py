@@ -24,8 +24,8 @@ from ebbtide.storage.versions import Update, Version
 from ebbtide.streaming.clock import admit, clock_ms
 from ebbtide.window import TtlWindow
 
-# This many appends to the log are merged into one, as are this many such merges, to keep its files few.
-_APPENDS_PER_MERGE = 16
+# Amounts of everyday size, NaN and the infinities take about this many places. A wider layout is worth narrowing.
+_USUAL_PLACES = 8
 
 # A longer log says too little about how many of its rows a batch touches, so those are counted instead.
 _SHORT_LOG_ROWS = 2_000_000
@@ -39,9 +39,8 @@ class _Progress:
         swept_ms: All arrivals and expiries up to this instant are in the totals.
         oldest_live_ms: Rows stamped before this have expired, though the log may still have them.
         lifetimes: The lifetime of each window in the totals, by name; empty if there are no totals yet.
-        places: The layout of the tallies.
+        places: The layout of the tallies. It narrows again when the log is cleared of expired rows.
         rewritten_ms: When expired rows were last cleared out of the log.
-        appends: The number of appends to the log since then.
         logged_rows: An upper bound on the rows in the log.
     """
 
@@ -50,7 +49,6 @@ class _Progress:
     lifetimes: dict[str, int] = field(default_factory=dict)
     places: dict[str, Sequence[int]] = field(default_factory=dict)
     rewritten_ms: int = EARLIEST_MS
-    appends: int = 0
     logged_rows: int = 0
 
     @classmethod
@@ -60,11 +58,15 @@ class _Progress:
 
 @dataclass(frozen=True)
 class Advance:
-    """What one batch did: its rows with their window ``totals``, and the rows that ``expired`` meanwhile."""
+    """What one batch did: its rows with their window ``totals``, and the rows that ``expired`` meanwhile.
+
+    ``most_events`` is an upper bound on the two together, where one is known.
+    """
 
     totals: DataFrame
     expired: DataFrame
     row_count: int
+    most_events: int | None
     sweep: Sweep
 
     def averages(self) -> DataFrame:
@@ -76,16 +78,22 @@ class WindowState:
     """Computes :func:`~ebbtide.operators.rolling.window_totals` batch by batch, with identical results.
 
     The TTLs may differ from those of the saved state. Rows that were live then continue under the new
-    TTLs, and rows that had expired stay gone.
+    TTLs, and rows that had expired stay gone. The ``carried`` columns are held along with each row.
     """
 
-    def __init__(self, *windows: TtlWindow, values: Sequence[str] = ("amount",), clock: str = "arrival_ms") -> None:
+    def __init__(
+        self,
+        *windows: TtlWindow,
+        values: Sequence[str] = ("amount",),
+        clock: str = "arrival_ms",
+        carried: Sequence[str] = (),
+    ) -> None:
         self.windows = windows
         self.values = values
         self.clock = clock
         self._longest = max(windows, key=lambda window: window.lifetime_ms)
         self._lifetimes = {window.name: window.lifetime_ms for window in windows}
-        self._held_columns = [*self._longest.keys, "seq", "ts_ms", *values]
+        self._held_columns = [*self._longest.keys, "seq", "ts_ms", *values, *carried]
 
     def seed(self, state: Update, entries: DataFrame) -> None:
         """Start with ``entries`` already in the windows. They produce no results of their own."""
@@ -106,7 +114,7 @@ class WindowState:
 
     def advance(self, state: Update, rows: DataFrame) -> Advance:
         """Admit a batch and bring the windows up to the clock."""
-        rows, seen = admit(state, rows, self.values)
+        seen = admit(state, rows, self.values)
         return self.advance_to(state, rows, seen, clock_ms(state))
 
     def advance_to(self, state: Update, rows: DataFrame, seen: Profile, now_ms: int) -> Advance:
@@ -131,16 +139,22 @@ class WindowState:
             rewritten_ms=now_ms,
             logged_rows=before.logged_rows + seen.row_count,
         )
+
+        def still_live(part: DataFrame) -> DataFrame:
+            return part.where(self._longest.is_live(now_ms)).sortWithinPartitions("ts_ms")
+
         if before.lifetimes != self._lifetimes or now_ms - before.rewritten_ms >= self._longest.lifetime_ms:
-            self._write_log(state, known, now_ms)
+            state.replace("held", still_live(known))
+            if any(len(places) > _USUAL_PLACES for places in after.places.values()):
+                after.places = dict(profile(still_live(known), self.values, "ts_ms").tally.places)
         else:
-            after.rewritten_ms, after.appends = before.rewritten_ms, before.appends + 1
-            self._append_to_log(state, new, now_ms, after.appends)
+            after.rewritten_ms = before.rewritten_ms
+            state.append("held", still_live(new), still_live)
         state.facts["windows"] = asdict(after)
 
         most_events = after.logged_rows * (1 + len(self.windows)) if before.logged_rows <= _SHORT_LOG_ROWS else None
         totals = sweep.over_events(events, changes, most_events).drop("_opening", "_held_at")
-        return Advance(totals, known.where(self._longest.is_expired(now_ms)), seen.row_count, sweep)
+        return Advance(totals, known.where(self._longest.is_expired(now_ms)), seen.row_count, most_events, sweep)
 
     def _held_events(self, held: DataFrame, before: _Progress, now_ms: int) -> DataFrame:
         """The departures of held rows up to ``now_ms``. If no saved totals count those rows, they also enter anew."""
@@ -150,18 +164,6 @@ class WindowState:
         is_due = reduce(or_, (window.is_live(before.swept_ms) & window.is_expired(now_ms) for window in self.windows))
         return window_events(held.where(is_due), self.windows, "_held_at", now_ms).where(f"{AT} > _held_at")
 
-    def _append_to_log(self, state: Update, rows: DataFrame, now_ms: int, appends: int) -> None:
-        parts = state.saved.parts("held")
-        kept = len(parts)
-        while appends % _APPENDS_PER_MERGE == 0:
-            kept, appends = kept - (_APPENDS_PER_MERGE - 1), appends // _APPENDS_PER_MERGE
-        if kept < len(parts):
-            rows = rows.unionByName(state.saved.read("held", parts[kept:]))
-        self._write_log(state, rows, now_ms, keeping=parts[:kept])
-
-    def _write_log(self, state: Update, rows: DataFrame, now_ms: int, keeping: Sequence[str] = ()) -> None:
-        state.replace("held", rows.where(self._longest.is_live(now_ms)).sortWithinPartitions("ts_ms"), keeping)
-
 
 def _with_opening_totals(
     events: DataFrame, changes: dict[str, Column], totals: DataFrame

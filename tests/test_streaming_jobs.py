@@ -9,16 +9,16 @@ import pytest
 from ebbtide import TtlWindow
 from ebbtide.functions.instants import DAY_MS
 from ebbtide.operators.spikes import baseline_window
-from ebbtide.sources.synthetic import WHOLE_AMOUNTS, stand_in
 from ebbtide.streaming.alerts import SpikeAlertJob, VelocityAlertJob
 from ebbtide.streaming.averages import EventTimeAverageJob, LatestAverageJob
 from ebbtide.streaming.bounded import BucketedAverageJob, DecayedAverageJob
+from ebbtide.streaming.clock import OutOfOrderError
 from ebbtide.streaming.heavy_users import HeavyUsersJob
 from ebbtide.streaming.lookups import LookupJob
 from ebbtide.streaming.progress import ProgressJob
 from ebbtide.streaming.repeats import DedupAverageJob, MessageAverageJob
 from ebbtide.streaming.replay import replay
-from ebbtide.streaming.stand_in import StandInJob
+from ebbtide.streaming.retraction import RetractingAverageJob
 from ebbtide.streaming.timers import LiveSpellsJob, TimerExpiryJob
 from tests.support import brute_force
 from tests.support.brute_force import mean, total, window_of
@@ -239,7 +239,29 @@ def test_heavy_users_are_found_among_many_light_ones(spark, tmp_path):
     assert all(0 <= users.count(user) - estimate <= 50 for _, user, _, estimate in result)
 
 
-def test_a_mirrored_stream_equals_the_mirrored_table(spark, tmp_path):
-    job = StandInJob(spark, tmp_path, WHOLE_AMOUNTS)
-    replay(job, frame(spark, FEED), deliveries=2)
-    assert_rows(job.transactions(), rows_of(stand_in(frame(spark, FEED), WHOLE_AMOUNTS)))
+@pytest.mark.parametrize("cuts", [(100, 100, 300), (500, 790, 795)], ids=["verdicts lag", "verdicts lead"])
+def test_verdicts_withdraw_and_restore_rows_however_the_two_streams_are_cut(spark, tmp_path, cuts):
+    rng, window = random.Random(94), TtlWindow(5 * TTL_MS)
+    # Made-up verdicts that disagree, tie, repeat, precede their row or follow its expiry.
+    verdicts = sorted(
+        (
+            (row.seq, rng.choice([True, True, False, None]), row.arrival_ms + rng.choice([-500, 0, 500, 9000, 60_000]))
+            for row in rng.choices(FEED[:250] + [Txn(-7, "", 0, 0, 5000)], k=800)
+        ),
+        key=lambda verdict: verdict[2],
+    )
+    sent = [(seq, None, None, None, None, *verdict) for seq, *verdict in verdicts]
+    batches = [batch + sent[start:stop] for batch, start, stop in zip(BATCHES, (0, *cuts), (*cuts, None))]
+    job = run_in_batches(partial(RetractingAverageJob, spark, tmp_path, window.ttl_ms), batches)
+    assert job.read("averages").count() > len(FINITE) - 10
+    with pytest.raises(OutOfOrderError):
+        job.apply_batch(frame(spark, sent[:1], job.input_schema), 9)
+    job.finish()
+
+    expected = []
+    for row in FINITE:
+        known = sorted((at, fraud, seq) for seq, fraud, at in verdicts if fraud is not None and at <= row.arrival_ms)
+        standing, candidates = {seq: fraud for _, fraud, seq in known}, window_of(row, FINITE, window)
+        inside = [other for other in candidates if other is row or not standing.get(other.seq)]
+        expected.append((row.seq, row.user_id, len(inside), mean(inside), len(candidates) - len(inside)))
+    assert_rows(job.read("averages"), expected)

@@ -2,8 +2,8 @@ from functools import partial
 
 from ebbtide import TtlWindow, window_totals
 from ebbtide.sources.saved_windows import export_windows, saved_entries
+from ebbtide.storage import versions
 from ebbtide.storage.versions import VersionedTables
-from ebbtide.streaming import window_state
 from ebbtide.streaming.averages import AverageTableJob
 from ebbtide.streaming.window_state import WindowState
 from tests.support import brute_force
@@ -13,7 +13,7 @@ from tests.support.jobs import run_in_batches
 
 
 def test_many_batches_equal_one_pass_to_the_bit_while_the_log_is_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(window_state, "_APPENDS_PER_MERGE", 2)
+    monkeypatch.setattr(versions, "_APPENDS_PER_MERGE", 2)
     rows = brute_force.accepted(odd_feed(81, dirty=True))
     windows = TtlWindow(rows[-1].arrival_ms * 2 // 3, name="long"), TtlWindow(TTL_MS, name="short")
     columns = ("seq", "long_count", "long_amount", "short_count", "short_amount")
@@ -57,3 +57,12 @@ def test_a_shorter_ttl_applies_at_once(spark, tmp_path):
     )
     job = run_in_batches(partial(AverageTableJob, spark, tmp_path, 10), [[Txn(3, "a", 4.0, 100, 100)]], first_id=1)
     assert_rows(job.read("averages").select("seq", "average_value"), [(8, 1.0), (2, 1.5), (3, 3.0)])
+
+
+def test_the_state_narrows_again_once_extreme_amounts_have_expired(spark, tmp_path):
+    extremes = [Txn(n, "a", 10.0 ** (100 * n - 300), n, n) for n in range(7)]
+    new_job = partial(AverageTableJob, spark, tmp_path, 100)
+    assert len(run_in_batches(new_job, [extremes]).state.read("totals").columns) > 20
+    job = run_in_batches(new_job, [[Txn(7, "a", 7.25, 200, 200)], [Txn(8, "a", 1.25, 201, 201)]], first_id=1)
+    assert len(job.state.read("totals").columns) < 8
+    assert_rows(job.read("averages").where("seq > 6").select("seq", "average_value"), [(7, 7.25), (8, 4.25)])
