@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.llm.decontamination import drop_contaminated
-from ebbtide.llm.frames import store, whole_text
+from ebbtide.llm.frames import whole_text
 from ebbtide.llm.line_dedup import LineIndex
 from ebbtide.llm.minhash import drop_near_duplicates
 from ebbtide.llm.queries import pack_with_checksums
 from ebbtide.llm.toxicity import ToxicityModel
 from ebbtide.sources.tables import read_table
+from ebbtide.storage.folder import Folder
+from ebbtide.storage.scratch import scratch_folder, write_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+LONG_LINE_CHARS = 40
+# What is left of a benchmark item must be this long to tell a quote from chance.
+REMNANT_CHARS = 40
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that five documents share in the last of them only. Every row stays, even if emptied."""
-    cleaned = LineIndex.build(docs).deduplicate(docs)
+    cleaned = LineIndex.build(docs, LONG_LINE_CHARS).deduplicate(docs)
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
@@ -40,8 +45,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that quote a benchmark item. Each is judged by its text."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark")).select(DOCUMENT_COLUMNS)
+    """Drop the rows that quote a benchmark item. Each is judged by its text.
+
+    Line dedup has cut the long inner lines out of an item that many documents quote, so what it leaves of each
+    item is looked for as well.
+    """
+    items, lines = read_table(spark, sf_dir, "benchmark").select("item_id", "text"), F.split("text", "\n")
+    left = F.filter(lines, lambda line, n: n.isin(0, F.size(lines) - 1) | (F.length(F.trim(line)) < LONG_LINE_CHARS))
+    remnants = items.where(F.size(left) < F.size(lines)).withColumn("text", F.array_join(left, "\n"))
+    wanted = items.union(remnants.where(F.length("text") >= REMNANT_CHARS))
+    return drop_contaminated(docs, wanted).select(DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +72,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``.
+
+    Each one's result is written to the shared folder as Parquet and read from there. Once it is complete, the
+    table of the stage before is removed, so no more than two copies of the corpus are stored at a time.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), Folder(spark, scratch_folder(spark))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = write_table(stage(spark, docs, sf_dir), folder.child(f"stage-{number}"))
+        folder.remove(f"stage-{number - 1}")
     return docs
