@@ -33,7 +33,7 @@ def test_each_stage_acts_on_what_the_last_one_kept_and_leaves_the_rest_alone(spa
     toxic = [(n, f"snarkwit {prose(rng, 60)} snarkwit") for n in range(300, 330)]
     footed = [(n, f"{prose(rng, 30)}\n{FOOTER}") for n in range(400, 405)]
     copies, quoting = [(500, clean[0][1] + " more"), clean[1]], [(600, f"{prose(rng, 30)} {ITEM}")]
-    rows = [(n, text, None, None, text and len(text) or 0) for n, text in clean + odd + toxic + footed + copies + quoting]
+    rows = [(n, text, None, None, len(text or "")) for n, text in clean + odd + toxic + footed + copies + quoting]
     labels = [(n, 0) for n, _ in clean[:80]] + [(n, 1) for n, _ in toxic[:20]]
     docs = write_tables(spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, ITEM)])
 
@@ -54,3 +54,13 @@ def test_each_stage_acts_on_what_the_last_one_kept_and_leaves_the_rest_alone(spa
 def test_the_whole_run_needs_no_labels_items_or_documents(spark, tmp_path, rows):
     write_tables(spark, tmp_path, documents=rows)
     assert [piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [row[0] for row in rows]
+
+
+def test_a_quote_is_still_found_once_line_dedup_has_cut_its_inner_lines(spark, tmp_path):
+    rng = random.Random(25)
+    item = f"{ITEM}\n{FOOTER}\nShort line.\nAnswer: the bakery."
+    rows = [(n, f"{prose(rng, 20)} {item if n else ITEM[:20]} {prose(rng, 20)}") for n in range(7)]
+    docs = write_tables(spark, tmp_path, documents=rows, benchmark=[(1, item), (2, None)])
+    cut = store(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)))
+    assert cut.where(F.contains("text", F.lit(FOOTER))).count() == 1
+    assert_rows(corpus_pipeline.drop_benchmark_quotes(spark, cut, str(tmp_path)).select("doc_id"), [(0,)])

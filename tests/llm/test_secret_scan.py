@@ -12,7 +12,8 @@ from tests.llm.corpus import assert_others_survive, documents, with_clashing_col
 from tests.support.compare import assert_rows, rows_of
 
 ATOMS = [
-    *("PassWord", "passwd", "ſecret", "token", "API_KEY", "apikey", '"', "'", " ", ":", "=", " = ", "é😀", "\n", "abc"),
+    *("PassWord", "passwd", "ſecret", "token", "API_KEY", "apikey", '"', "'", " ", ":", "=", " = "),
+    *("é😀", "\n", "abc"),
     *("AKIA", "ABCDEFGH12345678", "0123456789ab", "0123456789abcdef01234567", "-----BEGIN RSA PRIVATE KEY-----"),
     *(" ghp_" + "x" * 36, " xoxb-" + "0" * 10, " sk_live_" + "x" * 16, " eyJxxxxxxxx.eyJxxxxxxxx.xxxxxxxx"),
     *("Authorization: Bearer " + "x" * 16, "db://me:made-up@host"),
