@@ -14,9 +14,10 @@ The expressions are built as SQL text because there is one per place and per win
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ _LOG_SLACK = "1e-9D"
 _UP = 100
 _DOWN = 101
 _MASK_PLACES = 50
+# Everyday amounts, NaN and the infinities together take fewer places than this.
+_USUAL_PLACES = 12
 
 
 @dataclass(frozen=True)
@@ -69,6 +72,11 @@ class Tally:
         used = {value: lower | upper << _MASK_PLACES for value, (lower, upper) in masks.items()}
         return cls({value: [place for place in range(_DOWN + 1) if bits >> place & 1] for value, bits in used.items()})
 
+    @property
+    def is_wide(self) -> bool:
+        """Whether extreme values have added many places."""
+        return any(len(places) > _USUAL_PLACES for places in self.places.values())
+
     def widened(self, places: Mapping[str, Sequence[int]]) -> Tally:
         """This layout with room for ``places`` as well."""
         return Tally({value: sorted({*own, *places.get(value, ())}) for value, own in self.places.items()})
@@ -112,6 +120,24 @@ class Tally:
             total = f"if({up} > 0 OR {down} > 0, {unbounded}, {total})"
         return F.expr(total)
 
+    def total_of_arrays(
+        self, value: str, values: np.ndarray, add_up: Callable[[str, np.ndarray], np.ndarray | int]
+    ) -> np.ndarray | float:
+        """:meth:`total` inside a task. ``add_up`` gets each column's name and parts, and gives its sums."""
+        total, magnitudes = 0.0, np.abs(values)
+        for place in self._finite_places(value):
+            exponent = _LOWEST_BIT + place * _DIGIT_BITS
+            with np.errstate(over="ignore", invalid="ignore"):
+                weight, all_bits_above = np.ldexp(1.0, [exponent, exponent + _DIGIT_BITS + _MANTISSA_BITS])
+                uses_place, digits = (magnitudes >= weight) & (magnitudes < all_bits_above), np.zeros(len(values), int)
+                scaled = values[uses_place] / weight
+                digits[uses_place] = scaled - np.trunc(scaled / _BASE) * _BASE
+                total = total + add_up(f"_{value}_{place}", digits) * weight
+        if _UP not in self.places[value]:
+            return total
+        up, down = (add_up(f"_{value}_{place}", ~(x < np.inf)) > 0 for place, x in ((_UP, values), (_DOWN, -values)))
+        return np.select([up & down, up, down], [np.nan, np.inf, -np.inf], total)
+
     def exact_terms(self, value: str, prefix: str = "_") -> Column:
         """An array of doubles whose sum, in unlimited precision, is exactly the sum of the finite values."""
         digits = {place: f"`{prefix}{value}_{place}`" for place in self._finite_places(value)}

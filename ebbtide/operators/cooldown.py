@@ -36,7 +36,7 @@ def with_cooldown(rows: DataFrame, keys: Sequence[str], pause_ms: int, row_count
 
 
 def _taken(steps: DataFrame, slices: Slices, last_slice: int, pause_ms: int) -> DataFrame:
-    """The steps that the chain takes: each time the first whose ``_first_ms`` is a pause after the last ``_last_ms``."""
+    """The steps of the chain: each time the first whose ``_first_ms`` is a pause after the last ``_last_ms``."""
     if last_slice:
         hot = steps.where(f"{LAST_SLICE} > 0").select(*slices.group, LAST_SLICE, *slices.order, "_first_ms", "_last_ms")
         routes = map_slices(hot, slices, partial(_routes, pause_ms=pause_ms), hot.schema)

@@ -33,9 +33,8 @@ def window_totals(
         outline: If ``rows`` is costly to compute, the same rows without the costly columns. The scans
             that plan the work then read it instead.
     """
-    seen = profile(rows if outline is None else outline, values, clock)
-    sweep = Sweep(windows, seen.tally)
-    return sweep.over_rows(rows, seen, clock, outline).drop(*sweep.names())
+    sweep, totals = Sweep.over_rows(rows, windows, values, clock, outline, needs_tallies=False)
+    return totals.drop(*sweep.names())
 
 
 def window_mean(window: TtlWindow, value: str = "amount") -> Column:

@@ -13,7 +13,7 @@ The sample only steers where the cuts fall. Results are the same for any cuts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,14 +82,21 @@ class Slices:
         # Sampling more densely than the bound requires, while that is cheap, keeps a loose bound harmless.
         needed, finest = (_SAMPLES_PER_SLICE / _coarse_rows(spark, count) for count in (row_count, 0))
         rate = min(max(needed, _CHEAP_SAMPLE_ROWS / row_count), finest, 1.0)
-        sample = rows.sample(rate, seed=0).select(whole._key_hash(), *order).toArrow()
-        row_count = int(sample.num_rows / rate)
-        cuts = _pick_cuts(sample, stride=max(round(rate * _coarse_rows(spark, row_count)), 1))
-        planned = whole
-        if cuts.num_rows:
-            planned = cls(whole.keys, whole.order, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
-        slice_rows = _slice_rows(spark, row_count)
-        return planned if row_count <= MAX_SLICES * slice_rows else planned._refined(rows, slice_rows)
+        return whole._sampled(rows, rate)
+
+    @classmethod
+    def plan_beside(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: Callable[[], int]
+    ) -> Slices:
+        """Like :meth:`plan`, while the rows are still being counted; ``row_count`` waits for that.
+
+        The count only serves to thin out the sample. It isn't waited for if the densest sample stays within its
+        bound even at one row for each byte of the input.
+        """
+        densest = min(_SAMPLES_PER_SLICE / _slice_rows(rows.sparkSession, 0), 1.0)
+        if densest * rows._jdf.queryExecution().analyzed().stats().sizeInBytes() > _SAMPLES_PER_SLICE * MAX_SLICES:
+            return cls.plan(rows, keys, order, row_count())
+        return cls(tuple(keys), tuple(order))._sampled(rows, densest)
 
     @property
     def any_hot(self) -> bool:
@@ -139,9 +146,20 @@ class Slices:
 
     def attach(self, assigned: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Left-join a table that has at most one row per slice of a hot key."""
-        group = F.expr(f"struct({_quoted(self.group)}) AS _group")
-        per_slice = per_slice.select("*", group).drop(*self.group)
-        return assigned.select("*", group).join(self.shared(per_slice), "_group", "left").drop("_group")
+        group = f"struct({_quoted(self.group)}) AS _group"
+        per_slice = per_slice.selectExpr(f"* EXCEPT ({_quoted(self.group)})", group)
+        return assigned.selectExpr("*", group).join(self.shared(per_slice), "_group", "left").drop("_group")
+
+    def _sampled(self, rows: DataFrame, rate: float) -> Slices:
+        """These whole keys, cut by a sample that is collected."""
+        spark, planned = rows.sparkSession, self
+        sample = rows.sample(rate, seed=0).select(self._key_hash(), *self.order).toArrow()
+        row_count = int(sample.num_rows / rate)
+        cuts = _pick_cuts(sample, stride=max(round(rate * _coarse_rows(spark, row_count)), 1))
+        if cuts.num_rows:
+            planned = Slices(self.keys, self.order, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
+        slice_rows = _slice_rows(spark, row_count)
+        return planned if row_count <= MAX_SLICES * slice_rows else planned._refined(rows, slice_rows)
 
     def _refined(self, rows: DataFrame, slice_rows: float) -> Slices:
         """These slices, each cut again about every ``slice_rows`` rows by a sample that stays on the cluster."""

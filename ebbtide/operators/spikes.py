@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.amounts import cents
-from ebbtide.operators.profile import profile
 from ebbtide.operators.sweep import Sweep
 from ebbtide.window import TtlWindow
 
@@ -43,8 +42,6 @@ def with_cents(rows: DataFrame) -> DataFrame:
 
 def flag_spikes(rows: DataFrame, ttl_ms: int, rules: dict[str, SpikeRule]) -> DataFrame:
     """Add ``baseline_count``, ``baseline_cents`` and one boolean column per rule to finite rows."""
-    rows = with_cents(rows)
-    seen = profile(rows, ["cents"])
-    sweep = Sweep([baseline_window(ttl_ms)], seen.tally)
+    sweep, totals = Sweep.over_rows(with_cents(rows), [baseline_window(ttl_ms)], ["cents"])
     flags = {name: rule.matches(sweep) for name, rule in rules.items()}
-    return sweep.over_rows(rows, seen).withColumns(flags).drop(*sweep.names())
+    return totals.withColumns(flags).drop(*sweep.names())

@@ -8,16 +8,19 @@ however many rows the window holds and in whatever order late and future-stamped
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import EARLIEST_MS, LATEST_MS, instant, instant_sql
 from ebbtide.functions.tally import Tally
-from ebbtide.operators.profile import Profile
+from ebbtide.operators.profile import profile
 from ebbtide.operators.running import running_sum, with_running
 from ebbtide.operators.slices import IS_HOT, LAST_SLICE, Slices
+from ebbtide.operators.sparse_sums import sparse_totals
 from ebbtide.window import TtlWindow
 
 AT = "_at"
@@ -130,31 +133,56 @@ class Sweep:
     def changes(self, stored: bool = False) -> dict[str, Column]:
         """What an event adds to each tally column. See :meth:`Tally.parts` for ``stored``."""
         changes = {}
-        for code, window in zip(_departure_codes(self.windows), self.windows):
-            sign = f"if({EVENT} IN ({ARRIVAL}, {_REENTRY}), 1L, if({EVENT} = {code}, -1L, 0L))"
+        for window, sign in zip(self.windows, self._signs().values()):
             changes.update(self.tally.parts(self.prefix(window), sign, stored))
         return changes
 
+    @classmethod
     def over_rows(
-        self, rows: DataFrame, seen: Profile, clock: str = "arrival_ms", outline: DataFrame | None = None
-    ) -> DataFrame:
-        """The profiled ``rows``, with each window's tally, ``<name>_count`` and ``<name>_<value>`` sums."""
-        time_line = (self.windows, clock, seen.last_ms)
-        planned = window_events(rows if outline is None else outline, *time_line)
-        slices = Slices.plan(planned, self.keys, EVENT_ORDER, seen.row_count * (1 + len(self.windows)))
-        if self.keys:
+        cls,
+        rows: DataFrame,
+        windows: Sequence[TtlWindow],
+        values: Sequence[str],
+        clock: str = "arrival_ms",
+        outline: DataFrame | None = None,
+        needs_tallies: bool = True,
+    ) -> tuple[Sweep, DataFrame]:
+        """A sweep for ``values``, and ``rows`` with each window's tally, ``<name>_count`` and ``<name>_<value>``.
+
+        Unless the caller ``needs_tallies``, a wide one is summed sparsely and its columns are left out.
+        """
+        outlined = rows if outline is None else outline
+        with ThreadPoolExecutor(1) as pool:
+            seen = pool.submit(inheritable_thread_target(rows.sparkSession)(profile), outlined, values, clock).result
+            every_event = window_events(outlined, windows, clock)
+            slices = Slices.plan_beside(
+                every_event, windows[0].keys, EVENT_ORDER, lambda: seen().row_count * (1 + len(windows))
+            )
+        sweep, time_line = cls(windows, seen().tally), (windows, clock, seen().last_ms)
+        planned = every_event.where(f"{AT} <= {instant_sql(seen().last_ms or 0)}")
+        if sweep.tally.is_wide and not needs_tallies:
+            events, inclusive = window_events(rows, *time_line), windows[0].own_row != "never"
+            totals = sparse_totals(events, slices, sweep.tally, sweep._signs(), f"{EVENT} = {ARRIVAL}", inclusive)
+            return sweep, totals.drop(AT, PHASE, EVENT)
+        if sweep.keys:
             events, second_scan = _shuffled_events(rows, *time_line, slices), planned
         elif outline is None:
             events, second_scan = planned, None
         else:
             events, second_scan = window_events(rows, *time_line), planned
-        return self._totals_at_arrivals(events, slices, self.changes(), second_scan)
+        return sweep, sweep._totals_at_arrivals(events, slices, sweep.changes(), second_scan)
 
     def over_events(self, events: DataFrame, changes: dict[str, Column], event_count: int | None = None) -> DataFrame:
         """The same for the arrivals on a time line of the caller's own, whose events make the given ``changes``."""
         slices = Slices.plan(events, self.keys, EVENT_ORDER, event_count)
         return self._totals_at_arrivals(events, slices, changes)
 
+    def _signs(self) -> dict[str, str]:
+        return {
+            window.name: f"if({EVENT} IN ({ARRIVAL}, {_REENTRY}), 1L, if({EVENT} = {code}, -1L, 0L))"
+            for code, window in zip(_departure_codes(self.windows), self.windows)
+        }
+
     def _totals_at_arrivals(
         self, events: DataFrame, slices: Slices, changes: dict[str, Column], outline: DataFrame | None = None
     ) -> DataFrame:

@@ -57,7 +57,7 @@ def _members(payload: str) -> tuple | None:
 
 
 def _outermost(payload: str) -> object:
-    """The payload's value. Each nested array or object is checked as it closes and then emptied, so nothing recurses."""
+    """The payload's value. Each nested array or object is checked as it closes and emptied, so nothing recurses."""
     decode = json.JSONDecoder(parse_int=Decimal, parse_constant=_refuse).decode
     levels: list[list[str]] = [[]]
     for token in _TOKEN.findall(payload):

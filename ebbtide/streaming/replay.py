@@ -87,5 +87,5 @@ def replay_live(
         next_at = time.monotonic() + duration_ms / max(deliveries - 1, 1) / 1000
         job.catch_up(stream)
     if linger_ms:
-        end_ms = int(time.time() * 1000) + linger_ms
-        job.run(stream, until=lambda: time.time() * 1000 > end_ms and not job.has_timers_due(job.state.latest(), end_ms))
+        end = time.time() + linger_ms / 1000
+        job.run(stream, until=lambda: time.time() > end and not job.has_timers_due(job.state.latest(), int(end * 1000)))

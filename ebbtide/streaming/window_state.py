@@ -24,9 +24,6 @@ from ebbtide.storage.versions import Update, Version
 from ebbtide.streaming.clock import admit, clock_ms
 from ebbtide.window import TtlWindow
 
-# Amounts of everyday size, NaN and the infinities take about this many places. A wider layout is worth narrowing.
-_USUAL_PLACES = 8
-
 # A longer log says too little about how many of its rows a batch touches, so those are counted instead.
 _SHORT_LOG_ROWS = 2_000_000
 
@@ -145,7 +142,7 @@ class WindowState:
 
         if before.lifetimes != self._lifetimes or now_ms - before.rewritten_ms >= self._longest.lifetime_ms:
             state.replace("held", still_live(known))
-            if any(len(places) > _USUAL_PLACES for places in after.places.values()):
+            if sweep.tally.is_wide:
                 after.places = dict(profile(still_live(known), self.values, "ts_ms").tally.places)
         else:
             after.rewritten_ms = before.rewritten_ms

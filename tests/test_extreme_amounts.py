@@ -5,13 +5,14 @@ import sys
 
 import pytest
 
-from ebbtide import TtlWindow
+from ebbtide import TtlWindow, window_totals
 from ebbtide.operators.live import live_totals
 from ebbtide.operators.spread import rolling_spread
+from ebbtide.operators.sweep import Sweep
 from ebbtide.sources.saved_windows import audit_pieces, export_windows
-from tests.support.brute_force import window_of
-from tests.support.compare import assert_rows
-from tests.support.feeds import TTL_MS, Txn, frame
+from tests.support.brute_force import accepted, total, window_of
+from tests.support.compare import assert_rows, rows_of
+from tests.support.feeds import TTL_MS, Txn, frame, odd_feed
 
 
 def test_huge_amounts_that_cancel_leave_the_small_one(spark):
@@ -30,3 +31,27 @@ def test_a_standard_deviation_neither_overflows_nor_vanishes(spark, whole_and_sl
     window = TtlWindow(30)
     expected = [(row.seq, statistics.pstdev(other.amount for other in window_of(row, rows, window))) for row in rows]
     assert_rows(rolling_spread(frame(spark, rows), window).select("seq", "stddev_amount"), expected, tolerance=1e-9)
+
+
+@pytest.mark.parametrize(
+    "windows",
+    [
+        [TtlWindow(TTL_MS), TtlWindow(9 * TTL_MS, name="long")],
+        [TtlWindow(TTL_MS, own_row="never")],
+        [TtlWindow.all_users(TTL_MS)],
+    ],
+    ids=["two", "without own row", "all users"],
+)
+def test_a_few_extreme_amounts_widen_no_row_and_change_no_bit(spark, sliced, capsys, windows):
+    rows = accepted(odd_feed(151, dirty=True))
+    for n, amount in enumerate([5e-324, 1e-300, -1e-100, 1e50, 1e300, -1e300, 1e308]):
+        rows[100 + 3 * n] = rows[100 + 3 * n]._replace(user_id="busy", amount=amount)
+    totals = window_totals(frame(spark, rows), *windows)
+    totals.explain()
+    assert "_live_amount_" not in capsys.readouterr().out
+    found = rows_of(totals)
+    assert_rows([(row[0], row[6]) for row in found], [(r.seq, total(window_of(r, rows, windows[0]))) for r in rows])
+    spark.conf.unset("spark.ebbtide.hotKeyRows")
+    _, dense = Sweep.over_rows(frame(spark, rows), windows, ["amount"])
+    assert_rows(dense.select(*totals.columns), found, tolerance=0)
+    assert_rows(window_totals(frame(spark, rows), *windows), found, tolerance=0)

@@ -45,7 +45,7 @@ def test_ordinary_keys_stay_whole(skewed):
 
 
 @pytest.mark.parametrize(("keys", "most_slices"), [([], 100), (["user_id"], 2)])
-def test_slices_keep_their_size_and_broadcasts_their_bound_for_any_input(skewed, sliced, monkeypatch, keys, most_slices):
+def test_slices_keep_their_size_and_broadcasts_their_bound(skewed, sliced, monkeypatch, keys, most_slices):
     monkeypatch.setattr(slicing, "MAX_SLICES", most_slices)
     skewed.sparkSession.conf.set(slicing.HOT_KEY_ROWS_SETTING, "2000")
     slices = Slices.plan(skewed, keys, ["at_ms", "seq"])
