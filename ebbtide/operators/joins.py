@@ -28,7 +28,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_c
     return others.unionByName(rows.join(F.broadcast(hot_matches), list(keys)))
 
 
-def matching(history: DataFrame, batch: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:
+def matching(history: DataFrame, batch: DataFrame, key: str | list[str], batch_rows: int | None = None) -> DataFrame:
     """The rows of a long ``history`` whose ``key`` occurs in ``batch``.
 
     The batch is counted, unless a bound on its rows is given. If it is small the history is only scanned, and

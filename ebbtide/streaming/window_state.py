@@ -1,9 +1,9 @@
 """Rolling windows that continue from one batch to the next.
 
-Two state tables carry them. ``totals`` has one exact tally per key with live rows. ``held`` is a log of
-the rows themselves, sorted by stamp, from which a batch reads only those that expire during it. So a
-batch shuffles its own rows, the rows that expire and one row per key, never the week of history that
-its windows cover.
+Two state tables carry them. ``totals`` adds up to an exact tally per key with live rows. ``held`` is a log
+of the rows themselves, sorted by stamp, from which a batch reads only those that expire during it. So a
+small batch shuffles its own rows, the rows that expire and the tallies of their keys: neither idle keys,
+nor the week of history that its windows cover. Both tables are rewritten once per TTL.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.instants import EARLIEST_MS, instant, instant_sql
+from ebbtide.operators.joins import matching
 from ebbtide.operators.profile import Profile, profile
 from ebbtide.operators.rolling import to_averages
 from ebbtide.operators.sweep import AT, Sweep, as_opening, as_reentries, window_events
@@ -24,6 +25,9 @@ from ebbtide.storage.versions import Update, Version
 from ebbtide.streaming.clock import admit, clock_ms
 from ebbtide.window import TtlWindow
 
+# A batch with this many times fewer rows than the log touches few keys, and stores only its changes to their totals.
+_SMALL_BATCH_RATIO = 32
+
 # A longer log says too little about how many of its rows a batch touches, so those are counted instead.
 _SHORT_LOG_ROWS = 2_000_000
 
@@ -123,11 +127,21 @@ class WindowState:
         if held is not None:
             known = new.unionByName(held)
             events = events.unionByName(self._held_events(held, before, now_ms), allowMissingColumns=True)
-        if before.lifetimes == self._lifetimes:
-            events, changes = _with_opening_totals(events, changes, state.saved.read("totals"))
+        is_same_rule = before.lifetimes == self._lifetimes
+        rewrites = not is_same_rule or now_ms - before.rewritten_ms >= self._longest.lifetime_ms
+
+        def summed(part: DataFrame, amounts: dict[str, Column] | None = None) -> DataFrame:
+            sums = (F.sum(amounts[name] if amounts else name).alias(name) for name in sweep.names())
+            return part.groupBy(*sweep.keys).agg(*sums)
 
-        closing = events.groupBy(*sweep.keys).agg(*(F.sum(change).alias(name) for name, change in changes.items()))
-        state.replace("totals", closing.where(f"`{sweep.prefix(self._longest)}count` > 0"))
+        if sweep.keys and not rewrites and seen.row_count * _SMALL_BATCH_RATIO < before.logged_rows:
+            state.append("totals", summed(events, changes), summed)
+            touched = state.cache(matching(state.saved.read("totals"), events, list(sweep.keys)))
+            events, changes = _with_opening_totals(events, changes, touched)
+        else:
+            if is_same_rule:
+                events, changes = _with_opening_totals(events, changes, state.saved.read("totals"))
+            state.replace("totals", summed(events, changes).where(f"`{sweep.prefix(self._longest)}count` > 0"))
         after = _Progress(
             swept_ms=now_ms,
             oldest_live_ms=now_ms - self._longest.lifetime_ms + 1,
@@ -140,7 +154,7 @@ class WindowState:
         def still_live(part: DataFrame) -> DataFrame:
             return part.where(self._longest.is_live(now_ms)).sortWithinPartitions("ts_ms")
 
-        if before.lifetimes != self._lifetimes or now_ms - before.rewritten_ms >= self._longest.lifetime_ms:
+        if rewrites:
             state.replace("held", still_live(known))
             if sweep.tally.is_wide:
                 after.places = dict(profile(still_live(known), self.values, "ts_ms").tally.places)

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from ebbtide.functions.instants import WEEK_MS
-from ebbtide.streaming.averages import LatestAverageJob
+from ebbtide.streaming.averages import AverageTableJob, LatestAverageJob
 from ebbtide.streaming.bounded import BucketedAverageJob
 from ebbtide.streaming.lookups import LookupJob
 from ebbtide.streaming.repeats import MessageAverageJob
@@ -23,6 +23,7 @@ def with_lagging_request(row):
 
 
 JOBS = {
+    "table": (AverageTableJob, WEEK_MS, lambda row: [row]),
     "latest": (LatestAverageJob, TTL_MS, lambda row: [row]),
     "bucketed": (BucketedAverageJob, WEEK_MS, lambda row: [row]),
     "messages": (MessageAverageJob, TTL_MS, as_message),

@@ -1,9 +1,12 @@
 from functools import partial
 
+import pytest
+
 from ebbtide import TtlWindow, window_totals
 from ebbtide.sources.saved_windows import export_windows, saved_entries
 from ebbtide.storage import versions
 from ebbtide.storage.versions import VersionedTables
+from ebbtide.streaming import window_state
 from ebbtide.streaming.averages import AverageTableJob
 from ebbtide.streaming.window_state import WindowState
 from tests.support import brute_force
@@ -12,7 +15,9 @@ from tests.support.feeds import TTL_MS, Txn, frame, in_arrival_order, odd_feed
 from tests.support.jobs import run_in_batches
 
 
-def test_many_batches_equal_one_pass_to_the_bit_while_the_log_is_merged(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("small_ratio", [0, 4], ids=["totals appended", "totals rewritten at first"])
+def test_many_batches_equal_one_pass_to_the_bit_while_the_log_is_merged(spark, tmp_path, monkeypatch, small_ratio):
+    monkeypatch.setattr(window_state, "_SMALL_BATCH_RATIO", small_ratio)
     monkeypatch.setattr(versions, "_APPENDS_PER_MERGE", 2)
     rows = brute_force.accepted(odd_feed(81, dirty=True))
     windows = TtlWindow(rows[-1].arrival_ms * 2 // 3, name="long"), TtlWindow(TTL_MS, name="short")
