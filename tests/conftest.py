@@ -17,6 +17,12 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, far from UTC: no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # The tests run thousands of tiny jobs, whose time goes into planning and into creating files.
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = get_session("ebbtide tests", settings)
     session.sparkContext.setLogLevel("ERROR")
