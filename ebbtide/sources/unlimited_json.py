@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from ebbtide.operators.arrow import ship_with_tasks
 
 # A noncharacter, which Unicode reserves for such private use.
-ESCAPE = "￿"
+ESCAPE = "\uffff"
 
 _TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|[^"\[\]{}]+', re.DOTALL)
-_NEEDS_ESCAPE = re.compile("[\ud800-\udfff]|￿(?=d[89a-f][0-9a-f]{2}|ffff)")
+_NEEDS_ESCAPE = re.compile("[\ud800-\udfff]|\uffff(?=d[89a-f][0-9a-f]{2}|ffff)")
 
 
 def read_members(payload: Column) -> Column:
