@@ -2,11 +2,14 @@
 
 Each stage takes what the one before kept. All but the last return the columns of ``documents`` and drop any others.
 Null and empty texts pass every filter, and an empty table stays empty. ``sf_dir`` holds ``documents.parquet``,
-``labels.parquet`` and ``benchmark.parquet``.
+``labels.parquet`` and ``benchmark.parquet``. From a shell: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,10 @@ from ebbtide.llm.decontamination import drop_contaminated
 from ebbtide.llm.frames import whole_text
 from ebbtide.llm.line_dedup import LineIndex
 from ebbtide.llm.minhash import drop_near_duplicates
+from ebbtide.llm.packing import assemble_sequences
 from ebbtide.llm.queries import pack_with_checksums
 from ebbtide.llm.toxicity import ToxicityModel
+from ebbtide.session import get_session
 from ebbtide.sources.tables import read_table
 from ebbtide.storage.folder import Folder
 from ebbtide.storage.scratch import scratch_folder, write_table
@@ -82,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = write_table(stage(spark, docs, sf_dir), folder.child(f"stage-{number}"))
         folder.remove(f"stage-{number - 1}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    options = parser.parse_args(argv)
+    assemble_sequences(run(get_session("ebbtide corpus"), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
