@@ -63,7 +63,7 @@ def served_one_by_one(sizes, weights, window, packet):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer(spark, tokenizer_file, name):
     rng, file = random.Random(22), tokenizer_file.with_name(name)
-    atoms = [" ", " ", " ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "'s", "'", "ll", "The", "é", "à"]
+    atoms = [" ", " ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "'", "ll", "The", "é", "à"]
     atoms += ["слово", "字", "😀", "12", "...", "<|endoftext|>", "a" * 120, "\0"]
     texts = ["".join(rng.choices(atoms, k=rng.randrange(25))) for _ in range(3000)] + [prose(rng, 5000)]
     texts += [f"one a{chr(code)}b 1{chr(code)}2 .{chr(code)}'s {chr(code)}  end" for code in range(0x540)]

@@ -53,7 +53,8 @@ def test_each_stage_acts_on_what_the_last_one_kept_and_leaves_the_rest_alone(spa
 @pytest.mark.parametrize("rows", [[], [(1, "one", None, None, None)]], ids=["empty", "unlabelled"])
 def test_the_whole_run_needs_no_labels_items_or_documents(spark, tmp_path, rows):
     write_tables(spark, tmp_path, documents=rows)
-    assert [piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [row[0] for row in rows]
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/sequences").select("pieces.doc_id"), [([row[0]],) for row in rows])
 
 
 def test_a_quote_is_still_found_once_line_dedup_has_cut_its_inner_lines(spark, tmp_path):
