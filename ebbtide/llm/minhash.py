@@ -7,7 +7,7 @@ make 400 tables of six, which would take 2,400 if the tables were independent.
 No bucket is expanded into pairs. Equal sets are merged first. Each remaining set is then compared with its best
 connected bucket mate, and with a block of that one's other followers, which settles nearly all groups of copies in
 linear time. Whatever still shares a bucket without being connected is compared exhaustively, in tiles, after an
-exact bound has ruled out the documents that merely share a passage.
+exact bound has ruled out the documents that merely share a passage, and the copies that were edited too much.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.batches import map_chunks
@@ -29,6 +29,8 @@ from ebbtide.llm.shingles import overlaps, shingle_sets
 
 # A tile is two blocks. A block holds about this many documents, or fewer if they are long.
 BLOCK_DOCS = 64
+# Where all blocks meet each other, they grow by up to this factor once there are enough, so fewer texts are copied.
+_BLOCK_GROWTH, _ENOUGH_BLOCKS = 8, 32
 _BLOCK_SHINGLES = 500_000
 _HASH_SLAB = 2048
 
@@ -46,6 +48,10 @@ class MinHashSettings:
     hashes_per_half: int = 3
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100 or min(self.words, self.halves, self.hashes_per_half) < 1:
+            raise ValueError("percent must lie from 1 to 100, and the counts must be positive")
+
     def miss_probability(self, similarity: float) -> float:
         """The chance that two such documents meet in no table: by default 4e-5 at 0.75, and 1e-6 at 0.8."""
         return 1 - (1 - (1 - similarity**self.hashes_per_half) ** self.halves) ** 2
@@ -55,8 +61,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     """Per row: ``doc_id``, ``n_shingles``, the least id that links reach as ``component_id``, and if it is ``kept``.
 
     Every link is confirmed on the full sets. A text without words, or a null one, links with nothing. So does a
-    row without an id, which has a null component and is kept. Repeated rows each get the same result. Other
-    columns are ignored.
+    row without an id, which has a null component and is kept. Repeated rows each get the same result, and
+    different texts under one id pool their links. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     schema = "doc_id bigint, n_shingles bigint, digest binary, halves array<bigint>"
@@ -138,31 +144,37 @@ def _contested(sets: DataFrame) -> DataFrame:
     return store(contested.where("exists(halves, half -> half & 1 = 0) AND exists(halves, half -> half & 1 = 1)"))
 
 
-def _bucket_members(contested: DataFrame) -> DataFrame:
-    """One row per set and table in which it meets another component, with the leader of that bucket."""
+def _bucket_members(contested: DataFrame, *figures: str) -> DataFrame:
+    """One row per set and table in which it meets another component, with that bucket's leader and ``figures``."""
     members = contested.selectExpr("*", "explode(filter(halves, half -> half & 1 = 0)) AS even")
     members = members.selectExpr("*", "explode(halves) AS odd").where("odd & 1 = 1")
     members = members.withColumn("bucket", F.xxhash64("even", "odd"))
-    return _spanning(members, "bucket", "max_by(set_id, pull) AS leader", "max(pull) AS leader_pull")
+    return _spanning(members, "bucket", "max_by(set_id, pull) AS leader", *figures)
 
 
 def _best_leaders(contested: DataFrame) -> DataFrame:
     """Groups in which each set follows the strongest of its leaders. The leader alone is the group's core."""
-    followers = _bucket_members(contested).where("set_id != leader").groupBy("set_id", "n_shingles")
+    members = _bucket_members(contested, "max(pull) AS leader_pull")
+    followers = members.where("set_id != leader").groupBy("set_id", "n_shingles")
     followers = store(followers.agg(F.max_by("leader", "leader_pull").alias("leader"), F.lit(False).alias("is_core")))
     leaders = followers.selectExpr("leader", "leader AS set_id", "0L AS n_shingles", "true AS is_core")
     return followers.unionByName(leaders.distinct())
 
 
 def _all_leaders(contested: DataFrame) -> DataFrame:
-    """Groups that hold all members of all buckets of one leader. Those connected with it already are the core."""
-    followers = _bucket_members(contested).select("leader", "set_id", "n_shingles", "component").distinct()
+    """Groups of all that could still link in any bucket of one leader. Those connected with it already are the core."""
+    members = _bucket_members(contested, "min(n_shingles) AS smallest", "max(reach) AS farthest")
+    members = members.where("reach >= smallest AND n_shingles <= farthest OR set_id = leader")
+    followers = members.select("leader", "set_id", "n_shingles", "component").distinct()
     groups = followers.join(contested.selectExpr("set_id AS leader", "component AS home"), "leader")
     return store(groups.selectExpr("leader", "set_id", "n_shingles", "component = home AS is_core"))
 
 
 def _sharing_enough(suspects: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The suspects of whose shingles other components hold enough for a link to be possible at all."""
+    """The suspects of whose shingles other components hold enough for a link to be possible at all.
+
+    No intersection can exceed that number, which gives each its ``reach``: the largest set that it could link with.
+    """
 
     def spread(docs: pa.RecordBatch) -> pa.RecordBatch:
         sets = pa.array(shingle_sets(docs["text"], settings.words), pa.list_(pa.int64()))
@@ -172,7 +184,8 @@ def _sharing_enough(suspects: DataFrame, texts: DataFrame, settings: MinHashSett
     shingles = map_chunks(theirs, "text", spread, "set_id bigint, component bigint, shingles array<bigint>")
     shingles = shingles.select("set_id", "component", F.explode("shingles").alias("shingle"))
     shared = _spanning(shingles, "shingle").groupBy("set_id").agg(F.count("*").alias("n_shared"))
-    return store(suspects.join(shared, "set_id").where(f"100 * n_shared >= {settings.percent} * n_shingles"))
+    reach = f"{100 + settings.percent} * n_shared div {settings.percent} - n_shingles AS reach"
+    return store(suspects.join(shared, "set_id").selectExpr("*", reach).where("reach >= n_shared"))
 
 
 def _links(groups: DataFrame, texts: DataFrame, settings: MinHashSettings, exhaustive: bool) -> DataFrame:
@@ -181,10 +194,15 @@ def _links(groups: DataFrame, texts: DataFrame, settings: MinHashSettings, exhau
     A group's outer sets are dealt to blocks 0 and up, and its core to blocks -1 and down. Each outer block meets
     each core block in a tile, and if ``exhaustive`` each other outer block too.
     """
-    load = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCS))
-    sides = {"n_outer": ~F.col("is_core"), "n_core": F.col("is_core")}
-    counts = groups.groupBy("leader").agg(*(F.ceil(F.sum(F.when(on, load))).alias(n) for n, on in sides.items()))
-    dealt = groups.join(store(counts.dropna()), "leader").selectExpr(
+
+    def blocks_of(side: str) -> Column:
+        small, growth = f"count_if({side}) / {BLOCK_DOCS}", _BLOCK_GROWTH if exhaustive else 1
+        by_length = f"sum(if({side}, n_shingles, 0)) / {_BLOCK_SHINGLES}"
+        return F.expr(f"ceil(greatest(least({small}, {_ENOUGH_BLOCKS}), {small} / {growth}, {by_length}))")
+
+    counts = groups.groupBy("leader").agg(blocks_of("NOT is_core"), blocks_of("is_core"))
+    counts = store(counts.toDF("leader", "n_outer", "n_core").where("n_outer > 0"))
+    dealt = groups.join(counts, "leader").selectExpr(
         "*", "if(is_core, -1 - pmod(xxhash64(set_id), n_core), pmod(xxhash64(set_id), n_outer)) AS block"
     )
     last = "n_outer - 1" if exhaustive else "-1"

@@ -10,7 +10,7 @@ import xxhash
 
 from ebbtide.llm.batches import sorted_set
 
-_SLAB_COLUMNS = 1 << 15
+_SLAB_COLUMNS = 1 << 13
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, words: int) -> list[np.ndarray]:
