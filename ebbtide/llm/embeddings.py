@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ebbtide.llm.batches import binary_array
 from ebbtide.llm.components import components, united, with_component
 from ebbtide.llm.frames import store
 from ebbtide.operators.arrow import ship_with_tasks
@@ -69,7 +70,8 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, group: str
 
     A row links with nothing if its group or id is null, or its ``embedding`` is null, empty, zero or has a null or
     non-finite component. Without an id it has a null component and is kept. Vectors of different lengths never
-    link. Repeated rows count as copies of each other. Other columns are ignored.
+    link. Repeated rows count as copies of each other, and different vectors under one id pool their links into one
+    component. Other columns are ignored.
     """
     if not -1 < threshold < 1:
         raise ValueError("the threshold must lie strictly between -1 and 1")
@@ -78,17 +80,17 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, group: str
         "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0) "
         "AND forall(embedding, x -> abs(x) < double('Infinity'))"
     )
-    digest = F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding").alias(f"h{seed}") for seed in range(2)))
-    rows = rows.withColumn("digest", F.when(can_link, digest))
+    hashes = (F.lpad(F.hex(F.xxhash64(F.lit(seed), "label", "embedding")), 16, "0") for seed in range(2))
+    rows = rows.withColumn("digest", F.when(can_link, F.unhex(F.concat(*hashes))))
     firsts = (F.first(name).alias(name) for name in ("label", "embedding"))
     distinct = rows.where("digest IS NOT NULL").groupBy("digest")
     distinct = store(distinct.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), *firsts))
 
     ship_with_tasks()
     found = _recomputed(_screened(_blocks(distinct), threshold), distinct, threshold)
-    degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
+    degrees = found.groupBy("digest").agg(F.sum("links").alias("links"))
     links = found.where("id != root").selectExpr("id AS a", "root AS b")
-    verdicts = distinct.select("digest", "id", "copies").join(degrees, "id", "left")
+    verdicts = distinct.select("digest", "id", "copies").join(degrees, "digest", "left")
     verdicts = with_component(verdicts, "id", components(links))
     component = F.coalesce("component", "vec_id")
     return rows.join(verdicts, "digest", "left").select(
@@ -103,20 +105,19 @@ def _blocks(distinct: DataFrame) -> DataFrame:
     """One row per block of quantised vectors. A ``family`` is the vectors of one group and length."""
 
     def quantise(block: pa.Table) -> pa.Table:
-        codes, scales, margins = Quantised.of(_matrix(block))
-        arrays = {"ids": block["id"].to_numpy(), "codes": codes, "scales": scales, "margins": margins}
+        arrays = {name: [values.tobytes()] for name, values in Quantised.of(_matrix(block))._asdict().items()}
         place = {name: block[name][:1] for name in ("family", "blocks", "block")}
-        return pa.table(place | {name: [values.tobytes()] for name, values in arrays.items()})
+        return pa.table(place | {"digests": [b"".join(block["digest"].to_pylist())]} | arrays)
 
     sized = distinct.withColumn("width", F.size("embedding"))
     blocks = F.greatest(
         F.least(F.ceil(F.count("*") / SMALL_BLOCK_VECTORS), F.lit(_ENOUGH_BLOCKS)),
         F.ceil(F.sum("width") / _BLOCK_COMPONENTS),
     )
-    families = store(sized.groupBy("label", "width").agg(F.min("id").alias("family"), blocks.alias("blocks")))
+    families = store(sized.groupBy("label", "width").agg(F.min("digest").alias("family"), blocks.alias("blocks")))
     dealt = sized.join(families, ["label", "width"])
-    dealt = dealt.selectExpr("family", "blocks", "pmod(xxhash64(id), blocks) AS block", "id", "embedding")
-    schema = "family bigint, blocks bigint, block bigint, ids binary, codes binary, scales binary, margins binary"
+    dealt = dealt.selectExpr("family", "blocks", "pmod(xxhash64(digest), blocks) AS block", "digest", "embedding")
+    schema = "family binary, blocks bigint, block bigint, digests binary, codes binary, scales binary, margins binary"
     return dealt.groupBy("family", "block").applyInArrow(quantise, schema)
 
 
@@ -124,25 +125,26 @@ def _screened(blocks: DataFrame, threshold: float) -> DataFrame:
     """Per tile, the vectors that have a possible partner in it, and whether they lie in its higher block."""
 
     def unpack(block: dict) -> tuple[np.ndarray, Quantised]:
-        ids = np.frombuffer(block["ids"], np.int64)
-        codes = np.frombuffer(block["codes"], np.int8).reshape(len(ids), -1)
-        return ids, Quantised(codes, *(np.frombuffer(block[name], np.float32) for name in ("scales", "margins")))
+        digests = np.frombuffer(block["digests"], np.int64).reshape(-1, 2)
+        codes = np.frombuffer(block["codes"], np.int8).reshape(len(digests), -1)
+        return digests, Quantised(codes, *(np.frombuffer(block[name], np.float32) for name in ("scales", "margins")))
 
     def screen(tile: pa.Table) -> pa.Table:
         sides = {block["block"]: unpack(block) for block in tile.to_pylist()}
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        is_open = {number: np.zeros(len(ids), bool) for number, (ids, _) in sides.items()}
+        is_open = {number: np.zeros(len(digests), bool) for number, (digests, _) in sides.items()}
         if low in sides and high in sides:
             for left, right in sides[low][1].possible_pairs(sides[high][1], threshold):
                 is_open[low][left] = is_open[high][right] = True
-        ids = np.concatenate([sides[number][0][marks] for number, marks in is_open.items()])
+        digests = np.concatenate([sides[number][0][marks] for number, marks in is_open.items()])
         is_high = np.concatenate([np.full(marks.sum(), number > low) for number, marks in is_open.items()])
-        place = tile.select(["family", "low", "high"]).take(np.zeros(len(ids), np.int64))
-        return place.append_column("id", [ids]).append_column("is_high", [is_high])
+        place = tile.select(["family", "low", "high"]).take(np.zeros(len(digests), np.int64))
+        named = place.append_column("digest", binary_array(digests.ravel(), 2 * np.arange(len(digests) + 1)))
+        return named.append_column("is_high", [is_high])
 
     met = blocks.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     tiles = met.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-    schema = "family bigint, low bigint, high bigint, id bigint, is_high boolean"
+    schema = "family binary, low bigint, high bigint, digest binary, is_high boolean"
     return _by_tile(tiles).applyInArrow(screen, schema)
 
 
@@ -166,10 +168,10 @@ def _recomputed(screened: DataFrame, distinct: DataFrame, threshold: float) -> D
                 np.add.at(links, left, copies[right])
                 np.add.at(links, right, copies[left])
                 roots = united(roots, left, right)
-        return pa.table({"id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
+        return pa.table({"digest": tile["digest"], "id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
-    filled = screened.join(distinct.select("id", "copies", "embedding"), "id")
-    return store(_by_tile(filled).applyInArrow(recompute, "id bigint, links bigint, root bigint"))
+    filled = screened.join(distinct.select("digest", "id", "copies", "embedding"), "digest")
+    return store(_by_tile(filled).applyInArrow(recompute, "digest binary, id bigint, links bigint, root bigint"))
 
 
 def _by_tile(rows: DataFrame) -> GroupedData:

@@ -115,6 +115,7 @@ def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     alone = [(n, vector, 1) for n, vector in enumerate(unusable)]
     alone += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 1), (None, [1.0, 1.0], 1)]
+    alone += [(23, [1.0, -1.0], 1), (23, [1.0, -1.0], 2), (23, [1.0], 1)]
     linked = [(30, [1.0, 1.0], 1), (30, [1.0, 1.0], 1), (31, [1e300, 1e300], 1), (32, [1e-300, 1e-300], 1)]
     expected = [(n, 0, n, True) for n, *_ in alone] + [(n, 3, 30, n == 30) for n, *_ in linked]
     assert_rows(near_duplicate_vectors(with_clashing_columns(vectors(spark, alone + linked))), expected)
