@@ -11,6 +11,8 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ebbtide.llm.batches import chunks, map_chunks, once_per_worker, sorted_set, text_function
+from ebbtide.llm.batches import chunks, map_chunks, once_per_worker, text_function
 from ebbtide.llm.folding import Folded, fold
 from ebbtide.llm.frames import store, whole_text
 from ebbtide.operators.arrow import ship_with_tasks
@@ -67,7 +69,7 @@ class ToxicityModel:
         constant = cls([], [], [], math.log((toxic + 1) / (max(count, 1) - toxic + 1)))
         if toxic in (0, count):
             return constant
-        buckets, ratios = _telling_ngrams(_document_counts(examples), max_features)
+        buckets, ratios = _telling_ngrams(examples, max_features)
         return replace(constant, buckets=buckets, ratios=ratios)._fitted(examples, count) if buckets else constant
 
     @classmethod
@@ -148,46 +150,41 @@ def ngram_buckets(folded: Folded) -> Iterator[tuple[int, np.ndarray]]:
             yield size, hashes >> (32 - HASH_BITS)
 
 
-def _document_counts(examples: DataFrame) -> np.ndarray:
-    """For clean and for toxic examples, how many hold an n-gram of each bucket: a table of fixed size."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << HASH_BITS, np.int32)
-        for batch in (whole[part] for whole in batches for part in chunks(whole["text"])):
-            folded, labels = fold(batch["text"].to_pylist()), batch["label"].to_numpy().astype(np.int64)
-            rows = np.repeat(np.arange(batch.num_rows), np.diff(folded.bounds))
-            cells = [
-                (rows[: len(buckets)] << 32 | buckets)[rows[: len(buckets)] == rows[size - 1 :]]
-                for size, buckets in ngram_buckets(folded)
-            ]
-            cells = sorted_set(np.concatenate(cells))
-            np.add.at(counts, labels[cells >> 32] << HASH_BITS | cells & 0xFFFFFFFF, np.int32(1))
-        slabs = [pa.compress(slab, "zstd", asbytes=True) for slab in np.split(counts, _SLABS)]
-        yield pa.record_batch({"slab": np.arange(_SLABS), "counts": slabs})
-
-    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for part in (part for batch in parts for part in batch.to_pylist()):
-            counts = np.frombuffer(pa.decompress(part["counts"], (8 << HASH_BITS) // _SLABS, "zstd"), np.int32)
-            totals[part["slab"]] = totals.get(part["slab"], 0) + counts
-        for slab, counts in totals.items():
-            yield pa.record_batch({"slab": [slab], "counts": [counts.tobytes()]})
-
-    ship_with_tasks()
-    schema = "slab bigint, counts binary"
-    slabs = examples.mapInArrow(count, schema).repartition("slab").mapInArrow(add, schema).collect()
-    return np.frombuffer(b"".join(counts for _, counts in sorted(slabs)), np.int32).reshape(2, -1)
-
-
-def _telling_ngrams(counts: np.ndarray, max_features: int) -> tuple[list[int], list[float]]:
+def _telling_ngrams(examples: DataFrame, max_features: int) -> tuple[list[int], list[float]]:
     """The buckets whose counts differ most surely between the classes, and their log-count ratios."""
-    if not counts.any(axis=1).all():
-        return [], []
-    seen = np.flatnonzero(counts.any(axis=0))
-    shares = (counts.sum(axis=1, keepdims=True) / counts.sum()).astype(np.float32)
-    counts = counts[:, seen].astype(np.float32)
-    evidence = (counts * np.log(np.maximum(counts, 1) / (counts.sum(axis=0) * shares))).sum(axis=0)
-    wanted = min(max(int((evidence >= _MIN_EVIDENCE).sum()), _MIN_FEATURES), max_features)
-    best = np.argsort(-evidence, kind="stable")[:wanted]
-    clean, toxic = (counts[:, best] + _SMOOTHING * shares) / shares
-    return seen[best].tolist(), np.log(toxic / clean).tolist()
+    ship_with_tasks()
+    counted = examples.mapInArrow(_count_documents, "slab bigint, counts binary, totals array<bigint>")
+    by_slab = counted.repartition("slab").sortWithinPartitions("slab")
+    weighed = by_slab.mapInArrow(_weigh_buckets, "bucket bigint, evidence double, ratio double")
+    best = weighed.orderBy(F.desc("evidence"), "bucket").limit(max_features).collect()
+    kept = [row for rank, row in enumerate(best) if rank < _MIN_FEATURES or row.evidence >= _MIN_EVIDENCE]
+    return [row.bucket for row in kept], [row.ratio for row in kept]
+
+
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's clean and toxic examples hold an n-gram of each bucket, as one row per slab of buckets."""
+    counts = np.zeros((2, 1 << HASH_BITS), np.int32)
+    for batch in (whole[part] for whole in batches for part in chunks(whole["text"])):
+        folded = fold(batch["text"].to_pylist())
+        ngrams = list(ngram_buckets(folded))
+        for label, (start, stop) in zip(batch["label"].to_pylist(), pairwise(folded.bounds.tolist())):
+            own = [buckets[start : max(stop - size + 1, start)] for size, buckets in ngrams]
+            # A bucket that is indexed several times still goes up by one.
+            counts[int(label)][np.concatenate(own, dtype=np.intp)] += 1
+    slabs = [pa.compress(slab.tobytes(), "zstd", asbytes=True) for slab in np.split(counts, _SLABS, axis=1)]
+    yield pa.record_batch({"slab": np.arange(_SLABS), "counts": slabs, "totals": [counts.sum(axis=1)] * _SLABS})
+
+
+def _weigh_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each slab, and give each bucket that occurs its log-likelihood and log-count ratios."""
+    for slab, parts in groupby((part for batch in batches for part in batch.to_pylist()), itemgetter("slab")):
+        counts, totals = np.zeros((2, (1 << HASH_BITS) // _SLABS), np.int32), np.zeros(2, np.int64)
+        for part in parts:
+            counts += np.frombuffer(pa.decompress(part["counts"], counts.nbytes, "zstd"), np.int32).reshape(2, -1)
+            totals += part["totals"]
+        if totals.all():
+            seen, shares = np.flatnonzero(counts.any(axis=0)), (totals / totals.sum())[:, None]
+            buckets, counts = slab * counts.shape[1] + seen, counts[:, seen]
+            evidence = (counts * np.log(np.maximum(counts, 1) / (counts.sum(axis=0) * shares))).sum(axis=0)
+            clean, toxic = (counts + _SMOOTHING * shares) / shares
+            yield pa.record_batch({"bucket": buckets, "evidence": evidence, "ratio": np.log(toxic / clean)})
