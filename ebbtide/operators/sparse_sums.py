@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,49 +28,51 @@ def sparse_totals(
 
     ``signs`` has, for each name, SQL that says whether an event adds its values (1), takes them away (-1) or neither.
     """
-    signed = events.selectExpr("*", f"{emits} AS _emits", f"array({', '.join(signs.values())}) AS _signs")
+    sign_columns = {f"_sign{n}": F.expr(f"tinyint({sign})") for n, sign in enumerate(signs.values())}
+    signed = events.withColumns({"_emits": F.expr(emits), **sign_columns})
     assigned = slices.assign(signed)
     if slices.any_hot:
-        assigned = assigned.unionByName(_openings(signed, slices, tally), allowMissingColumns=True)
+        assigned = assigned.unionByName(_openings(signed, list(sign_columns), slices, tally), allowMissingColumns=True)
     types = {"count": "bigint", **dict.fromkeys(tally.places, "double")}
     added = ", ".join(f"`{name}_{figure}` {kind}" for name in signs for figure, kind in types.items())
     kernel = partial(_totals, columns=events.columns, tally=tally, names=list(signs), inclusive=inclusive)
     return map_slices(assigned, slices, kernel, extended_schema(events, added))
 
 
-def _openings(signed: DataFrame, slices: Slices, tally: Tally) -> DataFrame:
-    """Per slice of a hot key and per sum, a row with the tally of the earlier slices. Having no place, it is first."""
+def _openings(signed: DataFrame, signs: Sequence[str], slices: Slices, tally: Tally) -> DataFrame:
+    """Per slice of a hot key, a row for each sum and column that earlier slices leave non-zero. These sort first."""
     hot = slices.assign(signed, hot_only=True).withColumns(tally.parts())
-    subtotals = hot.groupBy(*slices.group, LAST_SLICE, "_signs").agg(*tally.sums())
-    per_sum = subtotals.selectExpr("*", "posexplode(_signs) AS (_sum, _sign)")
-    changes = {name: running_sum(change) for name, change in tally.parts(sign="_sign", stored=True).items()}
-    before = before_each_slice(per_sum, replace(slices, keys=(*slices.keys, "_sum")), changes)
-    return before.dropna(subset=tally.names()).select(*slices.group, "_sum", F.array(*tally.names()).alias("_opening"))
+    subtotals = hot.groupBy(*slices.group, LAST_SLICE, *signs).agg(*tally.sums())
+    per_sum = subtotals.select("*", F.posexplode(F.array(*signs)).alias("_sum", "_sign"))
+    per_column = per_sum.select("*", F.posexplode(F.array(*tally.names())).alias("_column", "_part"))
+    apart = replace(slices, keys=(*slices.keys, "_sum", "_column"))
+    before = before_each_slice(per_column, apart, {"_opening": running_sum(F.expr("_sign * _part"))})
+    return before.where("_opening != 0")
 
 
 def _totals(
     events: pa.Table, bounds: np.ndarray, columns: Sequence[str], tally: Tally, names: Sequence[str], inclusive: bool
 ) -> pa.Table:
-    emits, is_event = events["_emits"].fill_null(False).to_numpy(), events["_signs"].is_valid().to_numpy()
-    signs = np.zeros((len(names), len(emits)), np.int64)
-    signs[:, is_event] = pc.list_flatten(events["_signs"]).to_numpy().reshape(-1, len(names)).T
+    emits, is_opening = events["_emits"].fill_null(False).to_numpy(), events["_emits"].is_null().to_numpy()
+    signs = np.stack([events[f"_sign{n}"].fill_null(0).to_numpy() for n in range(len(names))])
     starts, stops = np.repeat(bounds[:-1], np.diff(bounds))[emits], np.flatnonzero(emits) + inclusive
-    opened, openings = (np.zeros(0, int),) * 2, np.zeros((0, len(tally.names())), np.int64)
-    if not is_event.all():
-        opened = events["_sum"].drop_null().to_numpy(), np.flatnonzero(~is_event)
-        openings = pc.list_flatten(events["_opening"]).to_numpy().reshape(-1, len(tally.names()))
+    openings = np.zeros((4, 0), np.int64)
+    if is_opening.any():
+        fields = (events[name].filter(is_opening).to_numpy() for name in ("_column", "_sum", "_opening"))
+        openings = np.stack([*fields, np.flatnonzero(is_opening)])
 
     def running(column: str, parts: np.ndarray) -> np.ndarray | int:
-        opening = openings[:, tally.names().index(column)]
-        if not (parts.any() or opening.any()):
+        _, sums, carried, positions = openings[:, openings[0] == tally.names().index(column)]
+        if not (parts.any() or carried.any()):
             return 0
-        changes = signs * parts
-        changes[opened] = opening
-        so_far = np.pad(changes.cumsum(axis=1), ((0, 0), (1, 0)))
-        return so_far[:, stops] - so_far[:, starts]
+        so_far = np.zeros((len(names), len(parts) + 1), np.int64)
+        so_far[:, 1:] = signs * parts
+        so_far[sums, positions + 1] = carried
+        np.cumsum(so_far, axis=1, out=so_far)
+        return so_far.take(stops, axis=1) - so_far.take(starts, axis=1)
 
     nothing = np.zeros((len(names), len(stops)), np.int64)
-    figures = {"count": nothing + running(tally.names()[0], is_event)}
+    figures = {"count": nothing + running(tally.names()[0], ~is_opening)}
     for value in tally.places:
         figures[value] = nothing + tally.total_of_arrays(value, events[value].fill_null(0).to_numpy(), running)
     added = {f"{name}_{figure}": own[n] for n, name in enumerate(names) for figure, own in figures.items()}
