@@ -39,7 +39,9 @@ def rows_shuffled_and_written(spark, group, work):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(done.shuffleWriteRecords() + done.outputRecords() for done in map(store.lastStageAttempt, stages))
+    # Spark soon forgets the stages that it skipped.
+    ran = [info.stageId for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    return sum(done.shuffleWriteRecords() + done.outputRecords() for done in map(store.lastStageAttempt, ran))
 
 
 @pytest.mark.parametrize("name", JOBS)
