@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.frames import unused_name
 
-_BUCKETS_PER_TASK = 8
+# A task takes a run of buckets. A window holds one bucket at a time in memory.
+_BUCKETS_PER_TASK = 4
 
 
 def seeded_fraction(seed: int, *columns: Column | str) -> Column:
@@ -22,9 +23,8 @@ def seeded_fraction(seed: int, *columns: Column | str) -> Column:
 
 
 def bucket_of(rows: DataFrame, fraction: str) -> Column:
-    """The bucket that :func:`with_offsets` gives a row. A group's rows of one bucket leave it in one partition."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.floor(F.col(fraction) * (_BUCKETS_PER_TASK * tasks))
+    """The bucket that :func:`with_offsets` gives a row. The rows of one bucket leave it in one partition."""
+    return F.floor(F.col(fraction) * (_BUCKETS_PER_TASK * _tasks(rows)))
 
 
 def with_offsets(
@@ -41,7 +41,7 @@ def with_offsets(
     The first column of ``order`` must be spread evenly over [0, 1]. Null is a group like any other. The rows are
     shuffled once, and scanned once more for the totals; ``outline`` may stand in for them in that scan.
     """
-    bucket, step, is_row = (unused_name(rows, hint) for hint in ("bucket", "step", "is_row"))
+    task, bucket, step, is_row = (unused_name(rows, hint) for hint in ("task", "bucket", "step", "is_row"))
     in_bucket = bucket_of(rows, order[0])
     sizes = (rows if outline is None else outline).groupBy(*groups, in_bucket.alias(bucket))
     buckets = Window.partitionBy(*groups).orderBy(bucket)
@@ -55,6 +55,13 @@ def with_offsets(
     )
     both = rows.withColumns({bucket: in_bucket, step: weight, is_row: F.lit(True)})
     both = both.unionByName(openings, allowMissingColumns=True)
-    before = Window.partitionBy(bucket, *groups).orderBy(is_row, *order).rowsBetween(Window.unboundedPreceding, -1)
+    # Buckets are equally full, so dealing them out in turn loads the tasks more evenly than a hash would.
+    both = both.withColumn(task, F.expr(f"int({bucket} div {_BUCKETS_PER_TASK})")).repartitionById(_tasks(rows), task)
+    before = Window.partitionBy(bucket, task, *groups).orderBy(is_row, *order)
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
     both = both.withColumns({offset: F.sum(step).over(before), total: F.max(total).over(before)})
-    return both.where(is_row).drop(bucket, step, is_row)
+    return both.where(is_row).drop(task, bucket, step, is_row)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,7 @@ from tests.support.feeds import frame
 # Names that the operators use for their results or while they work, and one that needs quoting.
 CLASHING = (
     "shard slot run score predicted label secrets pii n_lines n_dropped contaminated item_id start end ids tokens "
-    "queue component component_id kept digest set_id high low turns formatted id _record _bucket _step _is_row "
+    "queue component component_id kept digest set_id high low turns formatted id _record _bucket _step _is_row _task "
     "_fraction _place _count _draw _rank _size _owner _keys _candidate _matched _copy _summary _doc_id _text_hash a.b"
 ).split()
 

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -49,10 +50,11 @@ def test_written_runs_give_each_shard_in_slot_order(docs, tmp_path):
     assert written == [text for *_, text in placed]
 
 
-def test_no_python_runs_on_the_executors(docs, capsys):
+def test_no_python_runs_on_the_executors_and_no_window_shuffles_again(docs, capsys):
     assign_shards(docs, 8).explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "Broadcast"))
+    assert not re.search(r"hashpartitioning\([^)]*_task", plan)
 
 
 def test_odd_rows_each_get_a_slot(spark):
