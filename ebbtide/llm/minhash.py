@@ -158,7 +158,7 @@ def _best_leaders(contested: DataFrame) -> DataFrame:
     followers = members.where("set_id != leader").groupBy("set_id", "n_shingles")
     followers = store(followers.agg(F.max_by("leader", "leader_pull").alias("leader"), F.lit(False).alias("is_core")))
     leaders = followers.selectExpr("leader", "leader AS set_id", "0L AS n_shingles", "true AS is_core")
-    return followers.unionByName(leaders.distinct())
+    return followers.unionByName(leaders.distinct()).withColumn("component", F.col("set_id"))
 
 
 def _all_leaders(contested: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def _all_leaders(contested: DataFrame) -> DataFrame:
     members = members.where("reach >= smallest AND n_shingles <= farthest OR set_id = leader")
     followers = members.select("leader", "set_id", "n_shingles", "component").distinct()
     groups = followers.join(contested.selectExpr("set_id AS leader", "component AS home"), "leader")
-    return store(groups.selectExpr("leader", "set_id", "n_shingles", "component = home AS is_core"))
+    return store(groups.selectExpr("leader", "set_id", "n_shingles", "component", "component = home AS is_core"))
 
 
 def _sharing_enough(suspects: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -189,7 +189,7 @@ def _sharing_enough(suspects: DataFrame, texts: DataFrame, settings: MinHashSett
 
 
 def _links(groups: DataFrame, texts: DataFrame, settings: MinHashSettings, exhaustive: bool) -> DataFrame:
-    """Confirmed links within groups, enough to connect all that the compared pairs connect.
+    """Confirmed links between components, just enough to connect all that the compared pairs connect.
 
     A group's outer sets are dealt to blocks 0 and up, and its core to blocks -1 and down. Each outer block meets
     each core block in a tile, and if ``exhaustive`` each other outer block too.
@@ -208,7 +208,7 @@ def _links(groups: DataFrame, texts: DataFrame, settings: MinHashSettings, exhau
     last = "n_outer - 1" if exhaustive else "-1"
     met = dealt.selectExpr("*", f"explode(if(is_core, sequence(0, n_outer - 1), sequence(-n_core, {last}))) AS other")
     tiles = met.where("other != block").selectExpr(
-        "set_id", "leader", "least(block, other) AS low", "greatest(block, other) AS high"
+        "set_id", "component", "leader", "least(block, other) AS low", "greatest(block, other) AS high"
     )
     # Spreading a much-compared set's tiles over tasks lets Spark split the join that copies its text.
     filled = tiles.repartition("leader", "low", "high").join(texts, "set_id")
@@ -217,8 +217,8 @@ def _links(groups: DataFrame, texts: DataFrame, settings: MinHashSettings, exhau
         sets = shingle_sets(tile["text"], settings.words)
         common, sizes = overlaps(sets), np.array([len(shingles) for shingles in sets])
         is_linked = (100 * common >= settings.percent * (sizes[:, None] + sizes - common)) & (common > 0)
-        ids = tile["set_id"].to_numpy()
-        roots = ids[united(np.arange(len(sets)), *np.nonzero(is_linked))]
+        ids, homes = np.unique(tile["component"].to_numpy(), return_inverse=True)
+        roots = ids[united(np.arange(len(ids)), *(homes[side] for side in np.nonzero(is_linked)))]
         return pa.table({"a": ids[ids != roots], "b": roots[ids != roots]})
 
     return store(filled.groupBy("leader", "low", "high").applyInArrow(verify, "a bigint, b bigint"))
