@@ -23,6 +23,7 @@ def spark():
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.leafNodeDefaultParallelism": "3",
     }
     session = get_session("ebbtide tests", settings)
     session.sparkContext.setLogLevel("ERROR")
