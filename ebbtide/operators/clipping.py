@@ -25,6 +25,8 @@ from ebbtide.operators.spikes import with_cents
 from ebbtide.storage.scratch import materialize
 
 _RESULT = "user_id string, kept_count bigint, removed_count bigint, round_count int, baseline_average double"
+# The sums travel as decimal digits, since they can outgrow every numeric type.
+_SUMS = "user_id string, sums array<string>"
 
 
 @dataclass
@@ -77,7 +79,7 @@ def _clip_whole_users(histogram: pa.Table, bounds: np.ndarray, sigmas: int) -> p
 
 
 def _clip_hot_users(histogram: DataFrame, slices: Slices, sigmas: int) -> DataFrame:
-    """Histograms too large for one task stay in slices; each pass collects only three sums per slice."""
+    """Histograms too large for one task stay in slices; each pass collects only three sums per hot user."""
     bars = F.sort_array(F.collect_list(F.struct("cents", "count"))).alias("bars")
     pieces = slices.assign(histogram, hot_only=True).groupBy(*slices.group).agg(bars)
     pieces = materialize(pieces.select("user_id", "bars.cents", "bars.count"))
@@ -85,11 +87,9 @@ def _clip_hot_users(histogram: DataFrame, slices: Slices, sigmas: int) -> DataFr
     unsettled = clippers
     ship_with_tasks()
     while unsettled:
-        sums = {user: (0, 0, 0) for user in unsettled}
-        measured = pieces.mapInArrow(partial(_measure_pieces, clippers=unsettled), "user_id string, sums array<string>")
-        for user, piece_sums in measured.collect():
-            sums[user] = tuple(so_far + int(digits) for so_far, digits in zip(sums[user], piece_sums))
-        unsettled = {user: clipper for user, clipper in unsettled.items() if clipper.narrow(*sums[user])}
+        measured = pieces.mapInArrow(partial(_measure_pieces, clippers=unsettled), _SUMS)
+        sums = dict(measured.groupBy("user_id").applyInArrow(_add_up_pieces, _SUMS).collect())
+        unsettled = {user: clipper for user, clipper in unsettled.items() if clipper.narrow(*map(int, sums[user]))}
     return histogram.sparkSession.createDataFrame(_to_table(clippers), _RESULT)
 
 
@@ -102,6 +102,11 @@ def _measure_pieces(batches: Iterator[pa.RecordBatch], clippers: dict[str, _Clip
                 yield pa.record_batch({"user_id": [user], "sums": [list(map(str, sums))]})
 
 
+def _add_up_pieces(pieces: pa.Table) -> pa.Table:
+    sums = [str(sum(map(int, terms))) for terms in zip(*pieces["sums"].to_pylist())]
+    return pa.table({"user_id": pieces["user_id"][:1], "sums": [sums]})
+
+
 def _cumulative_moments(cents: np.ndarray, counts: np.ndarray) -> tuple[list[int], list[list[int]]]:
     """The cents as integers, and the prefix sums of rows, of cents and of squared cents."""
     cents, counts = list(map(int, cents.tolist())), counts.tolist()
