@@ -20,7 +20,7 @@ from ebbtide.llm.chat_layouts import canonical_turns
 from ebbtide.llm.chat_template import format_chats, parsed_turns, text_under_mask
 from ebbtide.llm.decontamination import flag_contaminated
 from ebbtide.llm.embeddings import near_duplicate_vectors
-from ebbtide.llm.frames import whole_text
+from ebbtide.llm.frames import broadcast_if_small, store, whole_text
 from ebbtide.llm.line_dedup import LineIndex
 from ebbtide.llm.minhash import near_duplicates
 from ebbtide.llm.packing import pack_documents
@@ -41,23 +41,24 @@ def chat_digests(records: DataFrame) -> DataFrame:
     """Format chat records (``conv_id``, ``part``, ``record``), read the output back, and digest it per conversation.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` the unescaped text
-    under the loss mask. A conversation's parts stream through the digests in order. Records that fit no layout
-    add nothing.
+    under the loss mask. Records that fit no layout add nothing, and those without a ``conv_id`` make one conversation.
+
+    A conversation of one record is digested where it lies. Only the texts of the others are shuffled, so that
+    their parts stream through the digests in order.
     """
-    chats = format_chats(canonical_turns(records))
-    formatted = F.coalesce("formatted", F.lit(""))
-    read_back = chats.select(
-        "conv_id",
-        "part",
-        parsed_turns(formatted).alias("turns"),
-        F.coalesce(text_under_mask(formatted, F.col("loss_spans")), F.lit("")).alias("loss"),
-        F.length(formatted).alias("chars"),
-    )
+    records = records.select("conv_id", "part", "record")
+    split = records.groupBy(F.col("conv_id").alias("split_id")).count().where("count > 1").drop("count")
+    split, is_split = broadcast_if_small(store(split)), F.expr("conv_id <=> split_id")
+    whole, parts = (_read_back(records.join(split, is_split, how)) for how in ("anti", "semi"))
+    spelled = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    turns_digest = F.sha2(F.array_join(spelled, ""), 256)
+    in_place = whole.select("conv_id", F.size("turns"), turns_digest, F.length("loss"), F.sha2("loss", 256), "chars")
     schema = (
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
         "formatted_chars bigint"
     )
-    return read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_digest_chats, schema)
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return ordered.mapInArrow(_digest_chats, schema).union(in_place)
 
 
 def stratified_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -208,6 +209,17 @@ def _listed(spans: Column) -> Column:
     return F.array_join(spelled, ",")
 
 
+def _read_back(records: DataFrame) -> DataFrame:
+    formatted = F.coalesce("formatted", F.lit(""))
+    return format_chats(canonical_turns(records)).select(
+        "conv_id",
+        "part",
+        parsed_turns(formatted).alias("turns"),
+        F.coalesce(text_under_mask(formatted, F.col("loss_spans")), F.lit("")).alias("loss"),
+        F.length(formatted).alias("chars"),
+    )
+
+
 def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for at in range(0, len(batch), 256) for part in batch[at : at + 256].to_pylist())
     digests = (_digest_chat(conv_id, own) for conv_id, own in groupby(parts, itemgetter("conv_id")))

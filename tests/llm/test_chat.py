@@ -4,8 +4,10 @@ import hashlib
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from ebbtide.llm import frames
 from ebbtide.llm.chat_layouts import Layout, Turns, canonical_turns, gather_messages, layout_census
 from ebbtide.llm.chat_template import TURN_END, TURN_START, format_chats, parsed_turns, text_under_mask
 from ebbtide.llm.queries import chat_digests
@@ -99,6 +101,26 @@ def test_digests_follow_turn_order_across_parts_ties_and_nulls(spark):
     assert_rows(chat_digests(parts.withColumn("record", F.struct("messages"))), expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [frames.BROADCAST_ROWS, 0])
+def test_digests_are_the_same_for_a_whole_conversation_and_for_its_parts(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    said = [("user", f"é{TURN_END}"), ("assistant", "😀<|"), ("assistant", None), (None, "")]
+    steps = {1: 1, 2: 4, None: 1}
+    turns = [(conv_id, n * step, *turn) for conv_id, step in steps.items() for n, turn in enumerate(said)]
+    parts = gather_messages(frame(spark, turns, TURN_ROWS), turns_per_part=4)
+    parts = parts.withColumns({"record": F.struct("messages"), "split_id": F.lit(1)})
+    digests = chat_digests(parts).collect()
+    assert len(digests) == 3 and {row.conv_id for row in digests} == set(steps)
+    assert len({row[1:] for row in digests}) == 1
+    assert (digests[0].n_turns, digests[0].loss_chars) == (4, 3)
+
+
+def test_a_record_that_fits_no_layout_is_an_empty_conversation(spark):
+    unfit = frame(spark, [(1, 0, None), (2, 0, "[]"), (2, 1, '{"x":1}')], "conv_id int, part int, record string")
+    nothing = hashlib.sha256().hexdigest()
+    assert_rows(chat_digests(unfit), [(conv_id, 0, nothing, 0, nothing, 0) for conv_id in (1, 2)])
+
+
 def test_empty_tables_and_clashing_columns(spark):
     nothing = gather_messages(frame(spark, [], TURN_ROWS)).withColumn("record", F.struct("messages"))
     assert chat_digests(nothing).collect() == []
