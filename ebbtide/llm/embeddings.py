@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ebbtide.llm.batches import binary_array
 from ebbtide.llm.components import components, united, with_component
 from ebbtide.llm.frames import store
-from ebbtide.operators.arrow import ship_with_tasks
+from ebbtide.operators.arrow import extended_schema, ship_with_tasks
 
 # Groups are cut into blocks of about this many vectors, until they have enough blocks to keep a cluster busy.
 SMALL_BLOCK_VECTORS = 512
@@ -30,6 +30,7 @@ _BLOCK_COMPONENTS = 1 << 20
 _SLAB_CELLS = 1 << 20
 # Covers the floating-point error of the bound itself, which is evaluated in single precision.
 _SAFETY_MARGIN = 1e-5
+_QUANTISED = "codes binary, scale float, margin float"
 
 
 class Quantised(NamedTuple):
@@ -101,24 +102,43 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.98, group: str
     )
 
 
+def _quantised(sized: DataFrame) -> DataFrame:
+    """Replace each row's ``embedding``, of the given ``width``, by its ``codes``, scale and margin."""
+
+    def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width in pc.unique(batch["width"]).to_pylist():
+                alike = pa.table(batch.filter(pc.equal(batch["width"], width)))
+                codes, scales, margins = Quantised.of(_matrix(alike))
+                codes = binary_array(codes.ravel(), width * np.arange(len(codes) + 1))
+                rest = alike.drop_columns("embedding").append_column("codes", codes)
+                yield from rest.append_column("scale", [scales]).append_column("margin", [margins]).to_batches()
+
+    return sized.mapInArrow(quantise, extended_schema(sized.drop("embedding"), _QUANTISED))
+
+
 def _blocks(distinct: DataFrame) -> DataFrame:
     """One row per block of quantised vectors. A ``family`` is the vectors of one group and length."""
 
-    def quantise(block: pa.Table) -> pa.Table:
-        arrays = {name: [values.tobytes()] for name, values in Quantised.of(_matrix(block))._asdict().items()}
-        place = {name: block[name][:1] for name in ("family", "blocks", "block")}
-        return pa.table(place | {"digests": [b"".join(block["digest"].to_pylist())]} | arrays)
+    def gather(block: pa.Table) -> pa.Table:
+        arrays = {
+            "digests": [b"".join(block["digest"].to_pylist())],
+            "codes": [b"".join(block["codes"].to_pylist())],
+            "scales": [block["scale"].to_numpy().tobytes()],
+            "margins": [block["margin"].to_numpy().tobytes()],
+        }
+        return pa.table({name: block[name][:1] for name in ("family", "blocks", "block")} | arrays)
 
-    sized = distinct.withColumn("width", F.size("embedding"))
+    sized = distinct.select("label", "digest", F.size("embedding").alias("width"), "embedding")
     blocks = F.greatest(
         F.least(F.ceil(F.count("*") / SMALL_BLOCK_VECTORS), F.lit(_ENOUGH_BLOCKS)),
         F.ceil(F.sum("width") / _BLOCK_COMPONENTS),
     )
     families = store(sized.groupBy("label", "width").agg(F.min("digest").alias("family"), blocks.alias("blocks")))
-    dealt = sized.join(families, ["label", "width"])
-    dealt = dealt.selectExpr("family", "blocks", "pmod(xxhash64(digest), blocks) AS block", "digest", "embedding")
+    dealt = _quantised(sized).join(families, ["label", "width"]).drop("label", "width")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
     schema = "family binary, blocks bigint, block bigint, digests binary, codes binary, scales binary, margins binary"
-    return dealt.groupBy("family", "block").applyInArrow(quantise, schema)
+    return dealt.groupBy("family", "block").applyInArrow(gather, schema)
 
 
 def _screened(blocks: DataFrame, threshold: float) -> DataFrame:
