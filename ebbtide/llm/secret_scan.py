@@ -18,22 +18,25 @@ from ebbtide.llm.trigrams import ANY_TEXT, build_index, search_index, trigram_qu
 class SecretRule(NamedTuple):
     """Each leftmost non-overlapping match of ``pattern`` is a secret if its ``group`` has ``min_chars`` or more.
 
-    The secret's span is that of the group. Patterns are Python's, and are read under ``re.ASCII``.
+    The secret's span is that of the group, unless the rule asks for the ``whole_match``. Patterns are Python's, and
+    are read under ``re.ASCII``.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
 
-# Assigned values, cloud access key ids and long hexadecimal strings.
+# Assignments, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
     SecretRule(
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_chars=6,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_chars=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
@@ -73,14 +76,16 @@ def scan_secrets(
     candidate, matched = unused_name(docs, "candidate"), unused_name(docs, "matched")
     candidates = broadcast_if_small(store(search_index(index, queries).toDF(candidate, matched)))
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
+    reported = [0 if rule.whole_match else rule.group for rule in rules]
 
     def secrets_of(text: str, numbers: list[int] | None) -> list[tuple[str, int, int]]:
         spans = sorted(
-            (match.start(rules[n].group), n, match.end(rules[n].group))
+            (match.start(reported[n]), n, match.end(reported[n]))
             for n in [*unindexed, *(numbers or [])]
             for match in patterns[n].finditer(text)
+            if len(match[rules[n].group] or "") >= rules[n].min_chars
         )
-        return [(rules[n].kind, start, end) for start, n, end in spans if end - start >= rules[n].min_chars]
+        return [(rules[n].kind, start, end) for start, n, end in spans]
 
     def verify(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})

@@ -22,7 +22,7 @@ ATOMS = [
 
 def scanned_in_full(text, rules=DEFAULT_RULES):
     spans = [
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), number, rule.kind, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
@@ -102,3 +102,11 @@ def test_the_query_lists_and_digests_the_spans(spark, data_dir):
         expected.append((doc_id, *counts, hashlib.sha256(listed[0].encode()).hexdigest(), listed[1]))
     assert any(row[-1] for row in expected)
     assert_rows(secret_spans(spark, tables), expected)
+
+
+def test_an_assignment_is_reported_from_its_name_on_but_measured_by_its_value(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"a" * 24}"'), (2, "password=abcde"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans, nothing = "assign:2:35,hex:11:35", hashlib.sha256(b"").hexdigest()
+    found = (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert_rows(secret_spans(spark, str(tmp_path)), [found, (2, 0, 0, 0, nothing, ""), (3, 0, 0, 0, nothing, "")])
