@@ -1,6 +1,7 @@
 """A micro-batch shuffles and writes what its own rows call for, however long the job has run."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -8,6 +9,7 @@ from ebbtide.functions.instants import WEEK_MS
 from ebbtide.streaming.averages import AverageTableJob, LatestAverageJob
 from ebbtide.streaming.bounded import BucketedAverageJob
 from ebbtide.streaming.lookups import LookupJob
+from ebbtide.streaming.printing import KeyedAverageJob
 from ebbtide.streaming.repeats import MessageAverageJob
 from tests.support.feeds import TTL_MS, Txn, frame
 
@@ -56,3 +58,11 @@ def test_a_one_row_batch_costs_the_same_after_a_long_history_as_after_a_short_on
         return rows_shuffled_and_written(spark, job.folder.path, lambda: job.apply_batch(batch, 1))
 
     assert 0 < cost_after(3000) <= cost_after(20) + 20
+
+
+def test_a_transcript_shuffles_fewer_rows_than_it_has_lines(spark, tmp_path):
+    batch = frame(spark, [Txn(n, f"user{n % 7}", 1.0, n * GAP_MS, n * GAP_MS) for n in range(300)])
+    jobs = [KeyedAverageJob(spark, tmp_path / str(transcript), transcript=transcript) for transcript in (False, True)]
+    plain, numbered = (rows_shuffled_and_written(spark, j.folder.path, partial(j.apply_batch, batch, 0)) for j in jobs)
+    written = jobs[1].read("transcript").count()
+    assert 0 < numbered - plain - written < written
