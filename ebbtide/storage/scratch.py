@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.storage.folder import Folder
 
+# Parquet options for a table that is worked on next. Tasks share a file only by its row groups, and with the default
+# size of those a single task would get millions of rows while the others idle.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder under ``spark.checkpoint.dir``, removed when the application ends."""

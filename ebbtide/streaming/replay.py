@@ -12,7 +12,7 @@ from ebbtide.functions.instants import ceil_div, elapsed, instant
 from ebbtide.operators.profile import profile
 from ebbtide.sources.tables import read_stream
 from ebbtide.storage.folder import Folder
-from ebbtide.storage.scratch import scratch_folder
+from ebbtide.storage.scratch import SMALL_ROW_GROUPS, scratch_folder
 from ebbtide.streaming.clock import on_wall_clock
 from ebbtide.streaming.job import MicroBatchJob, StreamingJob
 
@@ -33,7 +33,8 @@ class Inbox:
         self._waiting = list(range(len(cuts) + 1))
         cuts_passed = ceil_div(elapsed(instant(cuts.start), F.col(clock)), cuts.step)
         delivery = F.least(F.greatest(cuts_passed, F.lit(0)), F.lit(len(cuts)))
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._folder.child("waiting"))
+        writer = table.withColumn("delivery", delivery).write.options(**SMALL_ROW_GROUPS)
+        writer.partitionBy("delivery").parquet(self._folder.child("waiting"))
         self._folder.create("inbox")
         self.stream = read_stream(table.sparkSession, self._folder.child("inbox"), table.schema)
 
