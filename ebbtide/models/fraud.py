@@ -29,6 +29,7 @@ _FIGURES = (
     "sqrt(coalesce(usual_variance, 0))",
     f"pmod(arrival_ms, {DAY_MS}) / {HOUR_MS}",
 )
+_NAMES = tuple(f"_figure{n}" for n in range(len(_FIGURES)))
 # A figure's knots are these quantiles of it among the training examples.
 _KNOT_QUANTILES = (0.01, 0.1, 0.3, 0.5, 0.7, 0.9, 0.99)
 
@@ -43,8 +44,8 @@ class FraudModel:
     @classmethod
     def train(cls, figures: DataFrame, labels: DataFrame) -> FraudModel:
         """Fit on the rows of ``figures`` that have a label."""
-        labelled = materialize(figures.join(labels, "seq"))
-        quantiles = labelled.selectExpr(*(f"percentile_approx({x}, array{_KNOT_QUANTILES})" for x in _FIGURES)).first()
+        labelled = materialize(_with_figures(figures).select("seq", *_NAMES).join(labels, "seq"))
+        quantiles = labelled.selectExpr(*(f"percentile_approx({x}, array{_KNOT_QUANTILES})" for x in _NAMES)).first()
         knots = [sorted({round(value, 2) for value in values or ()}) for values in quantiles]
         knots = [own if len(own) > 1 else [0.0, 1.0] for own in knots]
         examples = labelled.select(_inputs(knots), F.col("is_fraud").cast("double").alias("label"))
@@ -65,8 +66,8 @@ class FraudModel:
 
     def score(self, figures: DataFrame) -> DataFrame:
         """Add ``fraud_score``, from 0 to 1."""
-        with_inputs = figures.withColumn("features", array_to_vector(_inputs(self.knots)))
-        return self.regression.transform(with_inputs).drop("features")
+        with_inputs = _with_figures(figures).withColumn("features", array_to_vector(_inputs(self.knots)))
+        return self.regression.transform(with_inputs).drop("features", *_NAMES)
 
 
 def train_and_score(rows: DataFrame, verdicts: DataFrame, cutoff_ms: int, folder: str | os.PathLike) -> Evaluation:
@@ -83,9 +84,14 @@ def train_and_score(rows: DataFrame, verdicts: DataFrame, cutoff_ms: int, folder
     return report(scores, ranking_quality(scores, "fraud_score", latest_labels(verdicts)), folder)
 
 
+def _with_figures(rows: DataFrame) -> DataFrame:
+    """Add each figure as a column, so that it is computed once and not for each of its ramps."""
+    return rows.withColumns(dict(zip(_NAMES, map(F.expr, _FIGURES))))
+
+
 def _inputs(knots: list[list[float]]) -> Column:
     """Each figure held between the ends of each of its ramps, and shifted so that a figure of 0 gives 0."""
-    ramps = [(figure, low, high) for figure, own in zip(_FIGURES, knots) for low, high in pairwise(own)]
+    ramps = [(figure, low, high) for figure, own in zip(_NAMES, knots) for low, high in pairwise(own)]
     figures = ", ".join(figure for figure, _, _ in ramps)
     ends = ", ".join(f"array({low}D, {high}D, {min(max(0, low), high)}D)" for _, low, high in ramps)
     ramp = "(figure, ends) -> least(greatest(figure, ends[0]), ends[1]) - ends[2]"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 import ebbtide
-from ebbtide.operators.slices import Slices
+from ebbtide.operators.slices import GROUP_HASH, Slices
 
 _CHUNK_ROWS = 200_000
 _OUTPUT_BATCH_ROWS = 10_000
@@ -39,7 +39,7 @@ def map_slices(assigned: DataFrame, slices: Slices, kernel: SliceKernel, schema:
             yield from kernel(table, bounds).to_batches(_OUTPUT_BATCH_ROWS)
 
     ship_with_tasks()
-    return slices.arrange(assigned).mapInArrow(run, schema)
+    return slices.arrange(assigned).drop(GROUP_HASH).mapInArrow(run, schema)
 
 
 def extended_schema(rows: DataFrame, added: str) -> StructType:

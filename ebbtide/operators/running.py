@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.operators.slices import LAST_SLICE, SLICE, Slices
+from ebbtide.operators.slices import GROUP_HASH, LAST_SLICE, SLICE, Slices
 
 
 class Running(NamedTuple):
@@ -49,11 +49,13 @@ def with_running(
     is costly to compute, pass the same rows without the costly columns as ``outline`` for that scan.
     With an outline, ``rows`` may also come with their slices already assigned.
     """
-    frame = Window.partitionBy(*slices.group).orderBy(*slices.order)
+    assigned = rows if SLICE in rows.columns else slices.assign(rows)
+    arranged = slices.arrange(assigned)
+    leading = [GROUP_HASH] if GROUP_HASH in arranged.columns else []
+    frame = Window.partitionBy(*leading, *slices.group).orderBy(*slices.order)
     frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     within = [spec.aggregate(spec.value).over(frame).alias(f"_within{n}") for n, spec in enumerate(columns.values())]
-    assigned = rows if SLICE in rows.columns else slices.assign(rows)
-    result = slices.arrange(assigned).select("*", *within)
+    result = arranged.select("*", *within)
     if slices.any_hot:
         carried = {f"_before{n}": spec for n, spec in enumerate(columns.values())}
         scanned = assigned if outline is None else slices.assign(outline)

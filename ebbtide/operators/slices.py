@@ -28,6 +28,7 @@ from ebbtide.storage.scratch import materialize
 SLICE = "_slice"
 LAST_SLICE = "_last_slice"
 IS_HOT = "_is_hot"
+GROUP_HASH = "_group_hash"
 
 HOT_KEY_ROWS_SETTING = "spark.ebbtide.hotKeyRows"
 
@@ -163,8 +164,15 @@ class Slices:
         """Shuffle assigned rows so that each slice lies in one partition, together and in order.
 
         Spark leaves out the shuffle if the rows come from :meth:`distribute`.
+
+        A sort is fast where the first eight bytes decide, and ids often share those. So if the first key is a
+        string, the column ``GROUP_HASH`` is added and leads the sort.
         """
-        return self.distribute(assigned).sortWithinPartitions(*self.group, *self.order)
+        rows, leading = self.distribute(assigned), []
+        if self.keys and (self.keys[0], "string") in assigned.dtypes:
+            hashed = [self.keys[0], SLICE] if self.any_hot else [self.keys[0]]
+            rows, leading = rows.withColumn(GROUP_HASH, F.xxhash64(*hashed)), [GROUP_HASH]
+        return rows.sortWithinPartitions(*leading, *self.group, *self.order)
 
     def attach(self, assigned: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Left-join a table that has at most one row per slice of a hot key."""

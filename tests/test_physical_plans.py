@@ -48,3 +48,7 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, explain, sliced, q
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert 0 < max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
+def test_text_keys_are_sorted_by_their_hash_first_and_only_once(explain):
+    assert re.findall(r"- Sort \[(\w+)", explain(rolling.rolling_avg_keyed)) == ["_group_hash"]
