@@ -41,10 +41,11 @@ from ebbtide.streaming.scoring import FraudScoringJob
 from ebbtide.streaming.timers import LiveSpellsJob, TimerExpiryJob
 from ebbtide.window import ALL_USER_TTL_MS, PER_USER_TTL_MS
 
+_PRINTING = {"transcript": False, "console": False, "plain_text": False}
 # Each streaming job, with the arguments that it takes from the command line and their defaults (None: required).
 _STREAMING_JOBS = {
-    "keyed": (KeyedAverageJob, {"ttl_ms": PER_USER_TTL_MS, "transcript": False, "console": False}),
-    "global": (GlobalAverageJob, {"ttl_ms": ALL_USER_TTL_MS, "transcript": False, "console": False}),
+    "keyed": (KeyedAverageJob, {"ttl_ms": PER_USER_TTL_MS, **_PRINTING}),
+    "global": (GlobalAverageJob, {"ttl_ms": ALL_USER_TTL_MS, **_PRINTING}),
     "table": (AverageTableJob, {"ttl_ms": WEEK_MS}),
     "latest": (LatestAverageJob, {"ttl_ms": PER_USER_TTL_MS}),
     "messages": (MessageAverageJob, {"ttl_ms": PER_USER_TTL_MS}),
@@ -67,6 +68,7 @@ _JOBS_THAT_HOLD_BACK = ("event-time", "timers", "lookups", "retract")
 _SWITCHES = {
     "transcript": "write the lines in print order, and number them in a table",
     "console": "like --transcript, and show every line on standard output",
+    "plain_text": "don't compress the lines of large batches",
 }
 
 

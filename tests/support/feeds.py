@@ -66,6 +66,13 @@ def odd_feed(seed: int, size: int = 400, step_ms: int = 500, dirty: bool = False
     return rows
 
 
+def large_feed(spark: SparkSession, size: int) -> DataFrame:
+    """Made-up rows of one day, all in one partition."""
+    return spark.range(size, numPartitions=1).selectExpr(
+        "id AS seq", "string(id % 5000) AS user_id", "sqrt(id) AS amount", "id AS ts_ms", "id AS arrival_ms"
+    )
+
+
 def in_arrival_order(rows: Iterable[Txn]) -> list[Txn]:
     return sorted(rows, key=lambda row: (row.arrival_ms, row.seq))
 

@@ -3,13 +3,7 @@
 from pyspark.sql import functions as F
 
 from ebbtide.streaming.replay import Inbox
-
-
-def large_feed(spark, size):
-    """Made-up rows of one day, all in one partition."""
-    return spark.range(size, numPartitions=1).selectExpr(
-        "id AS seq", "string(id % 5000) AS user_id", "sqrt(id) AS amount", "id AS ts_ms", "id AS arrival_ms"
-    )
+from tests.support.feeds import large_feed
 
 
 def task_sizes(rows):
