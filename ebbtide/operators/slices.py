@@ -42,6 +42,11 @@ _SLICES_PER_TASK = 8
 _LEAST_SLICES = 6
 _HOT_KEY_ROWS_RANGE = (50_000, 4_000_000)
 
+_USUAL_TASK_ROWS = 250_000
+_MOST_TASK_ROWS = 2_000_000
+# By default Spark shuffles to at most this many partitions without buffering the rows on the sending side.
+_CHEAP_TASKS = 200
+
 
 def hot_key_rows(spark: SparkSession, row_count: int) -> int:
     """The number of rows above which a key is hot: a task's fair share, unless the session sets it."""
@@ -64,12 +69,22 @@ def _tasks_at_once(spark: SparkSession) -> int:
     return min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _task_count(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks sort ``row_count`` rows in bounded memory; None if however many Spark picks will do."""
+    at_once = _tasks_at_once(spark)
+    waves = math.ceil(row_count / _USUAL_TASK_ROWS / at_once)
+    if waves <= 1:
+        return None
+    return at_once * max(min(waves, _CHEAP_TASKS // at_once), math.ceil(row_count / _MOST_TASK_ROWS / at_once))
+
+
 @dataclass(frozen=True)
 class Slices:
     """Where the hot keys are cut. ``cuts`` has one row per hot key, or is None if there is no such key.
 
     With ``coarse`` slices, ``cuts`` is a stored table with one row for each of those that belongs to a hot key.
-    ``joined`` is set by :meth:`consecutive`: so many neighbouring slices count as one.
+    ``joined`` is set by :meth:`consecutive`: so many neighbouring slices count as one. ``tasks`` is the number of
+    partitions for a large input; Spark would go by compressed bytes, which say little about the memory of a sort.
     """
 
     keys: tuple[str, ...]
@@ -78,6 +93,7 @@ class Slices:
     most_cuts: int = 0
     coarse: Slices | None = None
     joined: int | None = None
+    tasks: int | None = None
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Slices:
@@ -119,7 +135,8 @@ class Slices:
         """These slices of an order without keys, joined to one per task, so that the partitions too are in order."""
         if not self.any_hot:
             return self
-        return replace(self, joined=math.ceil((self.most_cuts + 1) / _tasks_at_once(self.cuts.sparkSession)))
+        tasks = self.tasks or _tasks_at_once(self.cuts.sparkSession)
+        return replace(self, joined=math.ceil((self.most_cuts + 1) / tasks))
 
     def assign(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
         """Add each row's slice number, and the last slice number of its key (0 unless the key is hot)."""
@@ -158,7 +175,7 @@ class Slices:
         """Shuffle assigned rows so that each slice lies in one partition."""
         if self.joined:
             return assigned.repartitionById(self.most_cuts // self.joined + 1, SLICE)
-        return assigned.repartition(*self.group)
+        return assigned.repartition(self.tasks, *self.group) if self.tasks else assigned.repartition(*self.group)
 
     def arrange(self, assigned: DataFrame) -> DataFrame:
         """Shuffle assigned rows so that each slice lies in one partition, together and in order.
@@ -189,7 +206,9 @@ class Slices:
         if cuts.num_rows:
             planned = Slices(self.keys, self.order, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
         slice_rows = _slice_rows(spark, row_count)
-        return planned if row_count <= MAX_SLICES * slice_rows else planned._refined(rows, slice_rows)
+        if row_count > MAX_SLICES * slice_rows:
+            planned = planned._refined(rows, slice_rows)
+        return replace(planned, tasks=_task_count(spark, row_count))
 
     def _refined(self, rows: DataFrame, slice_rows: float) -> Slices:
         """These slices, each cut again about every ``slice_rows`` rows by a sample that stays on the cluster."""

@@ -1,11 +1,21 @@
 """Large inputs are spread over many tasks, however they were stored and however few partitions are configured."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from ebbtide.operators.running import running_sum, with_running
+from ebbtide.operators.slices import Slices
+from ebbtide.session import overridden
 from ebbtide.streaming.replay import Inbox
 from tests.support.feeds import large_feed
 
 
+@pytest.fixture
+def two_partitions(spark):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def task_sizes(rows):
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
@@ -16,3 +26,10 @@ def test_a_delivery_from_one_file_is_read_by_several_tasks(spark, tmp_path):
     writer = inbox.stream.writeStream.foreachBatch(lambda batch, _: sizes.extend(task_sizes(batch)))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert max(sizes) < 350_000 and sum(sizes) == 500_000
+
+
+@pytest.mark.parametrize("size", [800_000, 1_600_000])
+def test_a_sorting_task_does_not_grow_with_the_input(spark, two_partitions, size):
+    rows = large_feed(spark, size)
+    sizes = task_sizes(with_running(rows, Slices.plan(rows, ["user_id"], ["seq"]), {"total": running_sum("seq")}))
+    assert max(sizes) < 300_000 and sum(sizes) == size
