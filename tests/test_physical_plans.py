@@ -2,7 +2,10 @@ import re
 
 import pytest
 
+from ebbtide import TtlWindow
+from ebbtide.operators.expiry import timer_firings
 from ebbtide.queries import rolling, windows
+from tests.support.feeds import TTL_MS, large_feed
 
 # The JVM does not compile a method above this many bytes, which makes a stage many times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -52,3 +55,9 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, explain, sliced, q
 
 def test_text_keys_are_sorted_by_their_hash_first_and_only_once(explain):
     assert re.findall(r"- Sort \[(\w+)", explain(rolling.rolling_avg_keyed)) == ["_group_hash"]
+
+
+@pytest.mark.parametrize("size", [1000, 1_500_000])
+def test_timer_firings_are_summed_after_their_only_shuffle(explain, size):
+    plan = explain(lambda spark, _: timer_firings(large_feed(spark, size), TtlWindow(TTL_MS), size))
+    assert plan.count("- Exchange ") == 1 and "Aggregate" not in plan.partition("- Exchange ")[2]
