@@ -80,6 +80,8 @@ def rolling_spread(rows: DataFrame, window: TtlWindow) -> DataFrame:
     assigned = slices.assign(events)
     if slices.any_hot:
         outlasting = _outlasting(events, window, slices, seen.last_ms)
+        # Spark takes quadratic time to hand a run of null lists to Arrow, but not one of empty lists.
+        assigned = assigned.withColumn("_summary", F.array().cast("array<double>"))
         assigned = assigned.unionByName(as_opening(outlasting), allowMissingColumns=True)
     kernel = partial(_spread, columns=rows.columns, skip_own=window.own_row == "never")
     added = "live_count bigint, min_amount double, max_amount double, stddev_amount double"

@@ -3,7 +3,7 @@ import statistics
 import pytest
 
 from ebbtide import TtlWindow
-from ebbtide.operators import arrow
+from ebbtide.operators import arrow, spread
 from ebbtide.operators.median import rolling_median
 from ebbtide.operators.spread import rolling_spread
 from tests.support import brute_force
@@ -69,3 +69,9 @@ def test_median_is_the_rounded_lower_median(spark, whole_and_sliced, name):
         live = expected[seq]
         assert count == len(live)
         assert median == (pytest.approx(statistics.median_low(live), rel=0.00501, abs=0.00501) if live else None)
+
+
+def test_the_spread_hands_no_null_lists_to_arrow(spark, sliced, monkeypatch):
+    monkeypatch.setattr(spread, "map_slices", lambda assigned, *_: assigned)
+    handed = rolling_spread(frame(spark, odd_feed(14)), WINDOWS["long"])
+    assert_rows(handed.selectExpr("array_size(_summary)").distinct(), [(0,), (5,)])
