@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from ebbtide.functions.instants import DAY_MS, arrival_day
 from ebbtide.storage.folder import Folder
-from ebbtide.storage.scratch import scratch_path
+from ebbtide.storage.scratch import SMALL_ROW_GROUPS, scratch_path
 
 
 def day_number(day: date) -> int:
@@ -25,7 +25,7 @@ def split_by_day(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """Each day with its rows, oldest first. They are split once, so that no day's work scans the other days."""
     spark = rows.sparkSession
     by_day = Folder(spark, scratch_path(spark, "days"))
-    rows.select("*", arrival_day()).write.partitionBy("arrival_day").parquet(by_day.path)
+    rows.select("*", arrival_day()).write.options(**SMALL_ROW_GROUPS).partitionBy("arrival_day").parquet(by_day.path)
     for partition in by_day.names():
         day = date.fromisoformat(partition.removeprefix("arrival_day="))
         yield day, spark.read.schema(rows.schema).parquet(by_day.child(partition))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.storage.folder import Folder
+from ebbtide.storage.scratch import SMALL_ROW_GROUPS
 
 _MANIFESTS = "versions"
 _VERSIONS_LEFT_FOR_READERS = 3
@@ -79,7 +80,7 @@ class Update:
         part = f"{name}-{self.number}-{uuid.uuid4().hex[:12]}"
         self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*keeping, part]}
         self.written.add(part)
-        self.submit(lambda: rows.write.parquet(self.saved.folder.child(part)))
+        self.submit(lambda: rows.write.options(**SMALL_ROW_GROUPS).parquet(self.saved.folder.child(part)))
 
     def append(self, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Add ``rows`` to a table. Now and then the latest parts are merged, and ``fold`` may then condense them."""

@@ -28,7 +28,7 @@ from ebbtide.window import TtlWindow
 # A batch with this many times fewer rows than the log touches few keys, and stores only its changes to their totals.
 _SMALL_BATCH_RATIO = 32
 
-# A longer log says too little about how many of its rows a batch touches, so those are counted instead.
+# A longer log says too little about how many of its rows a small batch touches, so those are counted instead.
 _SHORT_LOG_ROWS = 2_000_000
 
 
@@ -134,7 +134,8 @@ class WindowState:
             sums = (F.sum(amounts[name] if amounts else name).alias(name) for name in sweep.names())
             return part.groupBy(*sweep.keys).agg(*sums)
 
-        if sweep.keys and not rewrites and seen.row_count * _SMALL_BATCH_RATIO < before.logged_rows:
+        is_small = seen.row_count * _SMALL_BATCH_RATIO < before.logged_rows
+        if sweep.keys and not rewrites and is_small:
             state.append("totals", summed(events, changes), summed)
             touched = state.cache(matching(state.saved.read("totals"), events, list(sweep.keys)))
             events, changes = _with_opening_totals(events, changes, touched)
@@ -163,7 +164,8 @@ class WindowState:
             state.append("held", still_live(new), still_live)
         state.facts["windows"] = asdict(after)
 
-        most_events = after.logged_rows * (1 + len(self.windows)) if before.logged_rows <= _SHORT_LOG_ROWS else None
+        needs_count = is_small and before.logged_rows > _SHORT_LOG_ROWS
+        most_events = None if needs_count else after.logged_rows * (1 + len(self.windows))
         totals = sweep.over_events(events, changes, most_events).drop("_opening", "_held_at")
         return Advance(totals, known.where(self._longest.is_expired(now_ms)), seen.row_count, most_events, sweep)
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators.running import running_sum, with_running
 from ebbtide.operators.slices import Slices
+from ebbtide.plans.days import split_by_day
 from ebbtide.session import overridden
+from ebbtide.storage.versions import VersionedTables
 from ebbtide.streaming.replay import Inbox
 from tests.support.feeds import large_feed
 
@@ -33,3 +35,12 @@ def test_a_sorting_task_does_not_grow_with_the_input(spark, two_partitions, size
     rows = large_feed(spark, size)
     sizes = task_sizes(with_running(rows, Slices.plan(rows, ["user_id"], ["seq"]), {"total": running_sum("seq")}))
     assert max(sizes) < 300_000 and sum(sizes) == size
+
+
+def test_a_day_and_the_state_saved_for_it_are_read_by_several_tasks(spark, tmp_path):
+    rows, tables = large_feed(spark, 500_000), VersionedTables(spark, tmp_path)
+    [(_, day)] = split_by_day(rows)
+    with tables.update() as state:
+        state.replace("held", rows)
+    for sizes in map(task_sizes, (day, tables.read("held"))):
+        assert max(sizes) < 350_000 and sum(sizes) == 500_000

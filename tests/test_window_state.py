@@ -71,3 +71,12 @@ def test_the_state_narrows_again_once_extreme_amounts_have_expired(spark, tmp_pa
     job = run_in_batches(new_job, [[Txn(7, "a", 7.25, 200, 200)], [Txn(8, "a", 1.25, 201, 201)]], first_id=1)
     assert len(job.state.read("totals").columns) < 8
     assert_rows(job.read("averages").where("seq > 6").select("seq", "average_value"), [(7, 7.25), (8, 4.25)])
+
+
+def test_only_a_small_batch_on_a_long_log_needs_its_events_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(window_state, "_SHORT_LOG_ROWS", 10)
+    rows, tables, bounds = in_arrival_order(odd_feed(83, size=81)), VersionedTables(spark, tmp_path), []
+    for batch in (rows[:40], rows[40:80], rows[80:]):
+        with tables.update() as state:
+            bounds.append(WindowState(TtlWindow(TTL_MS)).advance(state, frame(spark, batch)).most_events)
+    assert bounds == [80, 160, None]
