@@ -25,15 +25,15 @@ class DedupAverageJob(PerUserJob):
     def process(self, step: Step) -> None:
         rows = finite(step.rows)
         seen = admit(step.state, rows, ["amount"])
+        live = rows.where(~self.window.is_stale())
         firsts = (
-            rows.where(~self.window.is_stale())
-            .groupBy(*_RECORD)
+            live.groupBy(*_RECORD)
             .agg(F.min(F.struct("arrival_ms", "seq")).alias("first"))
             .select(*_RECORD, "first.*")
         )
         held = self.windows.held(step.state.saved)
         if held is not None:
-            known = _possible_matches(step.state, held, rows, _RECORD, clock_ms(step.state.saved))
+            known = _possible_matches(step.state, held, live, _RECORD, clock_ms(step.state.saved))
             firsts = firsts.join(known, _RECORD, "left_anti")
         kept = step.state.cache(firsts.unionByName(rows.where(self.window.is_stale()).select(*firsts.columns)))
         advance = self.windows.advance_to(step.state, kept, seen, clock_ms(step.state))

@@ -6,11 +6,12 @@ from functools import partial
 import pytest
 
 from ebbtide.functions.instants import WEEK_MS
+from ebbtide.session import overridden
 from ebbtide.streaming.averages import AverageTableJob, LatestAverageJob
 from ebbtide.streaming.bounded import BucketedAverageJob
 from ebbtide.streaming.lookups import LookupJob
 from ebbtide.streaming.printing import KeyedAverageJob
-from ebbtide.streaming.repeats import MessageAverageJob
+from ebbtide.streaming.repeats import DedupAverageJob, MessageAverageJob
 from tests.support.feeds import TTL_MS, Txn, frame
 
 GAP_MS = 10_000
@@ -66,3 +67,11 @@ def test_a_transcript_shuffles_fewer_rows_than_it_has_lines(spark, tmp_path):
     plain, numbered = (rows_shuffled_and_written(spark, j.folder.path, partial(j.apply_batch, batch, 0)) for j in jobs)
     written = jobs[1].read("transcript").count()
     assert 0 < numbered - plain - written < written
+
+
+def test_a_stale_row_is_not_looked_up_among_the_earlier_records(spark, tmp_path):
+    job = DedupAverageJob(spark, tmp_path, WEEK_MS)
+    job.apply_batch(frame(spark, [Txn(n, "a", 1.0, n, n) for n in range(3000)]), 0)
+    batch = frame(spark, [Txn(3000, "a", 1.0, -WEEK_MS, 3000), Txn(3001, "a", 1.0, 3001, 3001)])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < rows_shuffled_and_written(spark, job.folder.path, lambda: job.apply_batch(batch, 1)) < 300
