@@ -79,12 +79,12 @@ def _shuffled_events(
 ) -> DataFrame:
     """:func:`window_events`, partitioned by slice. Unless its key is hot, a row is repeated only after the shuffle."""
     if not slices.any_hot:
-        return window_events(rows.repartition(*slices.group), windows, clock, until_ms)
+        return window_events(slices.distribute(rows), windows, clock, until_ms)
     all_events = _all_events_sql(windows)
     packed = slices.mark(rows).selectExpr("*", f"explode(if({IS_HOT}, {all_events}, array(NULL))) AS {EVENT}")
     packed = slices.assign(_positioned(packed, windows, clock, until_ms)).drop(AT, PHASE, IS_HOT, LAST_SLICE)
     unpacked = F.expr(f"explode(if({EVENT} IS NULL, {all_events}, array({EVENT})))")
-    return _positioned(packed.repartition(*slices.group).withColumn(EVENT, unpacked), windows, clock, until_ms)
+    return _positioned(slices.distribute(packed).withColumn(EVENT, unpacked), windows, clock, until_ms)
 
 
 def _all_events_sql(windows: Sequence[TtlWindow]) -> str:

@@ -1,11 +1,14 @@
 """Large inputs are spread over many tasks, however they were stored and however few partitions are configured."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.operators.running import running_sum, with_running
 from ebbtide.operators.slices import Slices
 from ebbtide.plans.days import split_by_day
+from ebbtide.reports.capacity import compare_ttls
 from ebbtide.session import overridden
 from ebbtide.storage.versions import VersionedTables
 from ebbtide.streaming.replay import Inbox
@@ -44,3 +47,8 @@ def test_a_day_and_the_state_saved_for_it_are_read_by_several_tasks(spark, tmp_p
         state.replace("held", rows)
     for sizes in map(task_sizes, (day, tables.read("held"))):
         assert max(sizes) < 350_000 and sum(sizes) == 500_000
+
+
+def test_rows_are_shuffled_once_to_as_many_tasks_as_their_events_need(spark, two_partitions, capsys):
+    compare_ttls(large_feed(spark, 200_000), [1, 10, 100, 1000, 2000, 3000]).explain()
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out) == ["6"]
